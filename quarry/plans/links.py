@@ -17,6 +17,12 @@ from quarry.sources.readers import read_table, split_dump_lines
 
 TABLE = "page_dump"
 
+# DuckDB statement over ``page_dump`` stating what read_page_dump returns.
+READ_PAGE_DUMP_SQL = """
+SELECT substr(line, 1, strpos(line, ':') - 1) AS name, substr(line, strpos(line, ':') + 1) AS html
+FROM page_dump WHERE strpos(line, ':') > 0
+"""
+
 
 def dump_records(spark: SparkSession, folder: str) -> DataFrame:
     """``(name, html)`` per dump line with a colon."""

@@ -31,14 +31,72 @@ SEED = 42
 CENTRE_INDEX = 1543
 CENTRE_THRESHOLD = 100.0
 
-# Repeatable split of patch ids, as a check of split_patches.
+# DuckDB statements over ``patches`` that state what the queries return.
 SPLIT_SQL = """
 SELECT patch_id,
        CASE WHEN u < 0.70 THEN 'train' WHEN u < 0.85 THEN 'validate' ELSE 'test' END AS split
-FROM (SELECT DISTINCT patch_id,
+FROM (SELECT patch_id,
              CAST(('0x' || substr(md5('42:' || CAST(patch_id AS VARCHAR)), 1, 8)) AS BIGINT)
                / 4294967296.0 AS u
-      FROM patches)
+      FROM (SELECT DISTINCT patch_id FROM patches))
+"""
+
+_ONE_PER_ID = """
+WITH p AS (SELECT DISTINCT ON (patch_id) patch_id, scan_id, features, label
+           FROM patches WHERE len(features) = 3087)
+"""
+
+VALID_PATCHES_SQL = _ONE_PER_ID + """
+SELECT patch_id, scan_id, features, label FROM p
+WHERE NOT list_bool_or(list_transform(features, lambda v: v IS NULL OR isnan(v)))
+"""
+
+EXPLODE_VOXELS_SQL = _ONE_PER_ID + """
+SELECT patch_id, CAST(i // 147 AS INTEGER) AS x, CAST((i % 147) // 7 AS INTEGER) AS y,
+       CAST(i % 7 AS INTEGER) AS z, value
+FROM (SELECT patch_id, generate_subscripts(features, 1) - 1 AS i, unnest(features) AS value
+      FROM p)
+"""
+
+
+def _image_sql(source: str) -> str:
+    """features read through ``source``, a flat 0-based index in x, y, z."""
+    cell = source.replace("x", "(i // 147)").replace("y", "((i % 147) // 7)").replace("z", "(i % 7)")
+    return f"list_transform(range(3087), lambda i: features[{cell} + 1])"
+
+
+_M = _image_sql("(20 - x) * 147 + y * 7 + z")
+_R = _image_sql("y * 147 + (20 - x) * 7 + z")
+
+MIRROR_PATCHES_SQL = _ONE_PER_ID + f"SELECT patch_id, {_M} AS features, label FROM p"
+
+MIRROR_ZERO_CENTER_SQL = _ONE_PER_ID + """
+SELECT patch_id, list_transform(range(3087), lambda i:
+         CASE WHEN i // 147 = 10 THEN 0.0 ELSE features[(20 - i // 147) * 147 + i % 147 + 1] END)
+       AS features, label FROM p
+"""
+
+ROTATE_PATCHES_SQL = _ONE_PER_ID + f"SELECT patch_id, {_R} AS features, label FROM p"
+
+EXPAND_SYMMETRIES_SQL = _ONE_PER_ID + "SELECT patch_id, flatten([" + ", ".join(
+    _image_sql(src) for src in [
+        "x * 147 + y * 7 + z", "(20 - x) * 147 + y * 7 + z",
+        "y * 147 + (20 - x) * 7 + z", "y * 147 + x * 7 + z",
+        "(20 - x) * 147 + (20 - y) * 7 + z", "x * 147 + (20 - y) * 7 + z",
+        "(20 - y) * 147 + x * 7 + z", "(20 - y) * 147 + (20 - x) * 7 + z"]) + \
+    "]) AS features, label FROM p"
+
+EVALUATE_THRESHOLD_SQL = """
+WITH s AS (SELECT label, CASE WHEN features[1544] > 100 THEN 1.0 ELSE 0.0 END AS prediction
+           FROM patches
+           WHERE len(features) = 3087 AND label IN (0.0, 1.0)
+             AND NOT list_bool_or(list_transform(features, lambda v: v IS NULL OR isnan(v))))
+SELECT count(*) AS n, count(*) FILTER (WHERE label <> prediction) AS errors,
+       count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+       count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+       count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+       count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn
+FROM s
 """
 
 

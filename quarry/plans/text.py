@@ -20,14 +20,25 @@ from quarry.sources.reports import word_count_lines, write_lines
 
 TABLE = "text_lines"
 
-# Word counts with the same separators, as a check of the report.
-WORD_COUNT_SQL = r"""
-SELECT word, count(*) AS n
-FROM (SELECT unnest(regexp_split_to_array(line, '[ \t\n\r\f]+')) AS word FROM text_lines)
-WHERE word <> ''
-GROUP BY word
+# DuckDB statements over ``text_lines`` that state what the queries return.
+_WORDS = r"""
+WITH w AS (
+  SELECT file, line_no,
+         list_filter(regexp_split_to_array(line, '[ \t\n\r\f]+'), lambda x: x <> '') AS ws
+  FROM text_lines)
 """
 
+TOKENIZE_SQL = _WORDS + """
+SELECT file, line_no, CAST(generate_subscripts(ws, 1) - 1 AS INTEGER) AS pos, unnest(ws) AS word
+FROM w
+"""
+
+WORD_COUNT_SQL = _WORDS + """
+SELECT word, count(*) AS n FROM (SELECT unnest(ws) AS word FROM w) GROUP BY word
+"""
+
+TOP_WORDS_SQL = WORD_COUNT_SQL.replace("GROUP BY word", "GROUP BY word ORDER BY n DESC, word LIMIT 100")
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)

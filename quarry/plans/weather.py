@@ -30,15 +30,83 @@ from quarry.sources.readers import read_observation_csv, read_table
 
 TABLE = "observations"
 
-# Per-station means straight from the raw rows, as a check of the report.
-STATION_MEANS_SQL = """
-SELECT station,
-       avg(CASE WHEN element = 'TMIN' THEN CAST(value AS BIGINT) END) AS mean_tmin,
-       avg(CASE WHEN element = 'TMAX' THEN CAST(value AS BIGINT) END) AS mean_tmax
+# DuckDB statements over the raw ``observations`` table that state what the
+# queries above return; tests compare each query with its statement.
+_TEMPS = """
+WITH temps AS (
+  SELECT station, TRY_CAST(substr(obs_date, 1, 4) AS INTEGER) AS year, element,
+         TRY_CAST(value AS BIGINT) AS value
+  FROM observations
+  WHERE element IN ('TMIN', 'TMAX') AND regexp_full_match(value, '-?[0-9]+')
+    AND TRY_CAST(value AS BIGINT) IS NOT NULL)
+"""
+
+READ_OBSERVATIONS_SQL = """
+SELECT station, obs_date, element, TRY_CAST(value AS BIGINT) AS value
 FROM observations
-WHERE element IN ('TMIN', 'TMAX') AND regexp_full_match(value, '-?[0-9]+')
+WHERE element IS NOT NULL AND regexp_full_match(value, '-?[0-9]+')
   AND TRY_CAST(value AS BIGINT) IS NOT NULL
-GROUP BY station
+"""
+
+OBSERVATION_QUARANTINE_SQL = """
+SELECT station, obs_date, element, value, source_file, received_at,
+       CASE WHEN element IS NULL THEN 'missing_element'
+            WHEN value IS NULL THEN 'missing_value' ELSE 'bad_value' END AS reason
+FROM observations
+WHERE element IS NULL OR value IS NULL OR NOT regexp_full_match(value, '-?[0-9]+')
+   OR TRY_CAST(value AS BIGINT) IS NULL
+"""
+
+SELECT_TEMPERATURES_SQL = _TEMPS + "SELECT station, year, element, value FROM temps"
+
+STATION_SUMMARY_SQL = _TEMPS + """
+SELECT station,
+       CAST(coalesce(sum(value) FILTER (WHERE element = 'TMIN'), 0) AS BIGINT) AS sum_tmin,
+       count(*) FILTER (WHERE element = 'TMIN') AS n_tmin,
+       CAST(coalesce(sum(value) FILTER (WHERE element = 'TMAX'), 0) AS BIGINT) AS sum_tmax,
+       count(*) FILTER (WHERE element = 'TMAX') AS n_tmax
+FROM temps GROUP BY station
+"""
+
+STATION_MEANS_SQL = _TEMPS + """
+SELECT station, avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+       avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+FROM temps GROUP BY station
+"""
+
+STATION_TMAX_MEANS_SQL = _TEMPS + """
+SELECT station, avg(value) AS mean_tmax FROM temps WHERE element = 'TMAX' GROUP BY station
+"""
+
+STATION_YEARLY_MEANS_SQL = _TEMPS + """
+SELECT station, year, avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+       avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+FROM temps GROUP BY station, year
+"""
+
+GLOBAL_MEANS_SQL = _TEMPS + """
+SELECT avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax,
+       avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin
+FROM temps
+"""
+
+GLOBAL_MEANS_TRUNCATED_SQL = _TEMPS + """
+SELECT CAST(sum(value) FILTER (WHERE element = 'TMAX')
+            // count(*) FILTER (WHERE element = 'TMAX') AS BIGINT) AS mean_tmax,
+       CAST(sum(value) FILTER (WHERE element = 'TMIN')
+            // count(*) FILTER (WHERE element = 'TMIN') AS BIGINT) AS mean_tmin
+FROM temps
+"""
+
+DISTINCT_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM observations"
+
+LATEST_OBSERVATIONS_SQL = """
+SELECT station, obs_date, element, value, source_file, received_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY station, obs_date, element
+        ORDER BY received_at DESC, value DESC NULLS LAST, source_file DESC) AS rn
+      FROM observations WHERE element IS NOT NULL)
+WHERE rn = 1
 """
 
 
