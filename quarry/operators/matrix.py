@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.pagerank import RankGraph, _partitions
-from quarry.session import materialize
+from quarry.session import bucketed, fresh_dir
 
 # Largest rank vector (rows) that is replicated to every task; beyond it the
 # product joins co-partitioned data instead.
@@ -91,6 +91,7 @@ def matrix_rank_graph(matrix: DataFrame, dictionary: DataFrame, layout: str = "r
     the matrix by column and joins it with the co-partitioned vector.
     """
     p = _partitions(matrix, partitions)
+    folder = fresh_dir(matrix.sparkSession, "matrix-ranks")
     sources = matrix.select(F.col("j").alias("id")).distinct().withColumn("_has_out", F.lit(True))
     verts = dictionary.select("id").join(sources, "id", "left")
     if dangling == "all":
@@ -99,15 +100,15 @@ def matrix_rank_graph(matrix: DataFrame, dictionary: DataFrame, layout: str = "r
         spread = F.lit(False)
     else:
         raise ValueError("matrix ranks spread all dangling mass or none")
-    verts = materialize(verts.select(F.col("id").alias("name"), spread.alias("spread"))
-                        .repartition(p, "name"))
+    verts = bucketed(verts.select(F.col("id").alias("name"), spread.alias("spread")),
+                     f"{folder}/vertices", "name", p)
     n = verts.count()
     verts = verts.withColumn("start", F.lit(1.0 / n))
     replicate = layout == "row" and n <= broadcast_rows
     key = "dst" if replicate else "src"
-    weights = materialize(matrix.select(F.col("j").alias("src"), F.col("i").alias("dst"), "w")
-                          .repartition(p, key))
-    return RankGraph(weights, verts, n, p, broadcast_ranks=replicate)
+    weights = bucketed(matrix.select(F.col("j").alias("src"), F.col("i").alias("dst"), "w"),
+                       f"{folder}/weights", key, p)
+    return RankGraph(weights, verts, n, p, folder, broadcast_ranks=replicate)
 
 
 def decode_ids(vector: DataFrame, dictionary: DataFrame) -> DataFrame:

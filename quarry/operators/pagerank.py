@@ -5,13 +5,14 @@ Damped form, per round: ``r'(v) = a/N + (1-a) * (S(v) + D/N)`` where
 to v, repeats adding up) and ``D`` is the score held by the vertices whose
 mass is spread evenly.
 
-Plan per round: the weighted edges are hash-partitioned by source once and
-checkpointed; the rank table is kept hash-partitioned by name with the same
-partition count. The edge-rank join is therefore a zip with no shuffle, the
-contributions are combined map-side before the one shuffle by target, and
-the new ranks come out partitioned by name again. Each round is checkpointed
-into the shared folder, so the plan stays the same size however many rounds
-run and a lost executor costs at most one round.
+Plan per round: the weighted edges are written once as a table bucketed by
+source, the vertices as a table bucketed by name, and every round's ranks as
+a table bucketed by name with the same bucket count. The edge-rank join is
+therefore bucket to bucket with no shuffle, the contributions are combined
+map-side before the one shuffle by target, and the join with the vertices
+reuses that shuffle's partitioning. Each round's table lives in the shared
+folder, so the plan stays the same size however many rounds run and a lost
+executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import edge_weights, vertex_table
-from quarry.session import materialize
+from quarry.session import bucketed, fresh_dir
 
 ALPHA = 0.15
 ROUNDS = 10
@@ -43,6 +44,7 @@ class RankGraph(NamedTuple):
     vertices: DataFrame
     n: int
     partitions: int
+    folder: str
     broadcast_ranks: bool = False
 
 
@@ -60,17 +62,18 @@ def prepare(crawled: DataFrame, edges: DataFrame, dangling: str = "all",
     only ``crawled`` pages (ghosts then start at 0).
     """
     p = _partitions(crawled, partitions)
+    folder = fresh_dir(crawled.sparkSession, "ranks")
     verts = vertex_table(crawled, edges)
     spread = {"all": F.col("kind") != "page", "ghosts": F.col("kind") == "ghost",
               "none": F.lit(False)}[dangling]
     counted = {"all": F.lit(True), "crawled": F.col("kind") != "ghost"}[universe]
-    verts = materialize(verts.select("name", spread.alias("spread"), counted.alias("_counted"))
-                        .repartition(p, "name"))
+    verts = bucketed(verts.select("name", spread.alias("spread"), counted.alias("_counted")),
+                     f"{folder}/vertices", "name", p)
     n = verts.where("_counted").count()
     verts = verts.select("name", "spread",
                          F.when(F.col("_counted"), F.lit(1.0 / n)).otherwise(F.lit(0.0)).alias("start"))
-    weights = materialize(edge_weights(edges).repartition(p, "src"))
-    return RankGraph(weights, verts, n, p)
+    weights = bucketed(edge_weights(edges), f"{folder}/weights", "src", p)
+    return RankGraph(weights, verts, n, p, folder)
 
 
 def start_ranks(graph: RankGraph) -> DataFrame:
@@ -104,14 +107,19 @@ def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int,
                step: Callable[[RankGraph, DataFrame], DataFrame] = damped_round,
                on_round: Callable[[int, DataFrame], None] | None = None,
                first_round: int = 1) -> DataFrame:
-    """Apply ``step`` ``rounds`` times, checkpointing every round."""
+    """Apply ``step`` ``rounds`` times, storing every round's ranks."""
     for k in range(first_round, first_round + rounds):
-        ranks = materialize(step(graph, ranks))
+        ranks = store_round(graph, step(graph, ranks), k)
         if on_round:
             on_round(k, ranks)
     return ranks
 
 
+def store_round(graph: RankGraph, ranks: DataFrame, k: int) -> DataFrame:
+    """Write one round's ranks bucketed like the vertices and read them back."""
+    return bucketed(ranks, f"{graph.folder}/round={k:04d}", "name", graph.partitions)
+
+
 def pagerank(crawled: DataFrame, edges: DataFrame, alpha: float = ALPHA,
              rounds: int = ROUNDS, dangling: str = "all", universe: str = "all",
              partitions: int | None = None) -> DataFrame:
@@ -145,7 +153,7 @@ def pagerank_until_converged(crawled: DataFrame, edges: DataFrame, alpha: float
     graph = prepare(crawled, edges, "all", "all", partitions)
     ranks = start_ranks(graph)
     for k in range(1, max_rounds + 1):
-        new = materialize(damped_round(graph, ranks, alpha))
+        new = store_round(graph, damped_round(graph, ranks, alpha), k)
         change = total_change(ranks, new)
         ranks = new
         if change < tolerance:

@@ -81,3 +81,18 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def bucketed(df, path: str, key: str, buckets: int):
+    """Write ``df`` as a table bucketed by ``key`` at ``path`` and read it back.
+
+    Joins and aggregations of two tables bucketed the same way on their keys
+    need no shuffle, so a table joined in every round of an iteration is
+    shuffled once, here. The data lands in the shared folder, which also cuts
+    the lineage and survives the loss of executors.
+    """
+    spark = df.sparkSession
+    name = "quarry_" + uuid.uuid4().hex
+    (df.repartition(buckets, key).write.mode("overwrite")
+     .bucketBy(buckets, key).option("path", path).saveAsTable(name))
+    return spark.table(name)
