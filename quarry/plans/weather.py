@@ -84,6 +84,17 @@ SELECT station, year, avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
 FROM temps GROUP BY station, year
 """
 
+STATION_SERIES_SQL = _TEMPS + """
+, yearly AS (
+  SELECT station, year, avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
+         avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
+  FROM temps GROUP BY station, year)
+SELECT station,
+       list(struct_pack(year := year, mean_tmin := mean_tmin, mean_tmax := mean_tmax)
+            ORDER BY year) AS series
+FROM yearly GROUP BY station
+"""
+
 GLOBAL_MEANS_SQL = _TEMPS + """
 SELECT avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax,
        avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin

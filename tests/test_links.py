@@ -160,3 +160,25 @@ def test_matvec_laws(spark, small_dir):
     assert abs(sum(r["value"] for r in rows) - with_edges / n) < 1e-12
     col = RK.matvec_by_column(spark, small_dir)
     assert col.count() == n
+
+
+def test_ranking_job_reads_bz2_dump(spark, small_dir, scratch):
+    import bz2
+    import os
+    lines = [line.replace("\n", " ").replace("\r", " ") for line in dump_lines(small_dir)]
+    src = os.path.join(scratch, "dump")
+    os.makedirs(src)
+    half = len(lines) // 2
+    with open(os.path.join(src, "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines[:half]) + "\n")
+    with bz2.open(os.path.join(src, "b.txt.bz2"), "wt", encoding="utf-8") as fh:
+        fh.write("\n".join(lines[half:]) + "\n")
+    crawled, edges = bf.link_graph(lines)
+    want = bf.pagerank(crawled, edges)
+    out = os.path.join(scratch, "out")
+    top = RK.run_rank_pages(spark, src, out).collect()
+    written = [r["value"] for r in spark.read.text(os.path.join(out, "ranking")).collect()]
+    assert [w.split("\t")[0] for w in written] == [r["name"] for r in top]
+    expect = sorted(want.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:100]
+    assert [r["name"] for r in top][:20] == [k for k, _ in expect][:20]
+    assert max(abs(r["score"] - want[r["name"]]) for r in top) < 1e-12
