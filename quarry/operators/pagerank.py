@@ -77,8 +77,12 @@ def prepare(crawled: DataFrame, edges: DataFrame, dangling: str = "all",
 
 
 def start_ranks(graph: RankGraph) -> DataFrame:
-    """``(name, score)`` of the starting vector."""
-    return graph.vertices.select("name", F.col("start").alias("score"))
+    """``(name, spread, score)`` of the starting vector.
+
+    Ranks carry the ``spread`` flag so that the dangling mass of a round is a
+    filter and a sum over the ranks alone, with no join.
+    """
+    return graph.vertices.select("name", "spread", F.col("start").alias("score"))
 
 
 def received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
@@ -92,15 +96,23 @@ def received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 
 
 def damped_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """One damped update of ``(name, score)`` ranks; every vertex keeps a row."""
+    """One damped update of ranks; every vertex keeps a row.
+
+    Takes ``(name, score)`` or ``(name, spread, score)`` ranks and returns
+    ``(name, spread, score)``.
+    """
     n = graph.n
-    mass = (ranks.join(graph.vertices.where("spread").select("name"), "name")
-            .agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d")))
-    return (graph.vertices.select("name")
+    if "spread" in ranks.columns:
+        held = ranks.where("spread")
+    else:
+        held = ranks.join(graph.vertices.where("spread").select("name"), "name")
+    mass = held.agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
+    return (graph.vertices.select("name", "spread")
             .join(received(graph, ranks), "name", "left")
             .crossJoin(F.broadcast(mass))
-            .select("name", (F.lit(alpha / n) + F.lit(1.0 - alpha) *
-                             (F.coalesce("s", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("score")))
+            .select("name", "spread",
+                    (F.lit(alpha / n) + F.lit(1.0 - alpha) *
+                     (F.coalesce("s", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("score")))
 
 
 def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int,
@@ -116,8 +128,14 @@ def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int,
 
 
 def store_round(graph: RankGraph, ranks: DataFrame, k: int) -> DataFrame:
-    """Write one round's ranks bucketed like the vertices and read them back."""
-    return bucketed(ranks, f"{graph.folder}/round={k:04d}", "name", graph.partitions)
+    """Write one round's ranks to the shared folder and read them back.
+
+    The ranks (one row per vertex) are the only table shuffled to meet the
+    bucketed edges in the next round; the edges themselves never move again.
+    """
+    path = f"{graph.folder}/round={k:04d}"
+    ranks.write.parquet(path)
+    return ranks.sparkSession.read.parquet(path)
 
 
 def pagerank(crawled: DataFrame, edges: DataFrame, alpha: float = ALPHA,
@@ -130,7 +148,7 @@ def pagerank(crawled: DataFrame, edges: DataFrame, alpha: float = ALPHA,
     """
     graph = prepare(crawled, edges, dangling, universe, partitions)
     return run_rounds(graph, start_ranks(graph),
-                      rounds, lambda g, r: damped_round(g, r, alpha))
+                      rounds, lambda g, r: damped_round(g, r, alpha)).select("name", "score")
 
 
 def total_change(before: DataFrame, after: DataFrame) -> float:
@@ -154,11 +172,11 @@ def pagerank_until_converged(crawled: DataFrame, edges: DataFrame, alpha: float
     ranks = start_ranks(graph)
     for k in range(1, max_rounds + 1):
         new = store_round(graph, damped_round(graph, ranks, alpha), k)
-        change = total_change(ranks, new)
+        change = total_change(ranks.select("name", "score"), new.select("name", "score"))
         ranks = new
         if change < tolerance:
-            return ranks, k
-    return ranks, max_rounds
+            return ranks.select("name", "score"), k
+    return ranks.select("name", "score"), max_rounds
 
 
 def undivided_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:

@@ -164,8 +164,8 @@ def _rounds_with_state(spark, state: DataFrame, state_path: str, done: int,
         stores.commit_version(spark, state_path, k,
                               {"state": links.join(r, "name").select("name", "score", "links")})
 
-    return R.run_rounds(graph, ranks, until - done,
-                        lambda gr, r: R.damped_round(gr, r, alpha), save, first_round=done + 1)
+    return R.run_rounds(graph, ranks, until - done, lambda gr, r: R.damped_round(gr, r, alpha),
+                        save, first_round=done + 1).select("name", "score")
 
 
 def start_pagerank(spark: SparkSession, graph: LinkGraph, state_path: str,
@@ -242,7 +242,7 @@ def rank_bundle(spark: SparkSession, path: str, layout: str = "rows",
     graph = M.matrix_rank_graph(flat, dictionary, "row" if layout == "rows" else "column")
     start = vector.select(F.col("id").alias("name"), "score")
     ranks = R.run_rounds(graph, start, rounds, lambda g, r: R.damped_round(g, r, alpha))
-    return M.decode_ids(ranks.withColumnRenamed("name", "id"), dictionary)
+    return M.decode_ids(ranks.select(F.col("name").alias("id"), "score"), dictionary)
 
 
 # ------------------------------------------------------------ whole jobs

@@ -73,14 +73,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quarry-work/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Checkpoint ``df`` reliably into the shared folder and cut its lineage.
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet into the shared folder and read it back.
 
-    The data survives the loss of any executor, and the result keeps its
-    partitioning, so later joins on the same key need no new shuffle.
+    This cuts the lineage (later steps never recompute the input, and a lost
+    executor only costs re-reading files) and gives the planner exact sizes.
+    Unlike an eager RDD checkpoint, the input is computed only once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def bucketed(df, path: str, key: str, buckets: int):
