@@ -31,9 +31,13 @@ cloudpickle.register_pickle_by_value(xhtml)
 
 
 class LinkGraph(NamedTuple):
-    """Crawled pages ``(name)`` and kept links ``(src, pos, dst)``."""
+    """Crawled pages ``(name)`` and kept links ``(src, pos, dst)``.
+
+    ``targets`` is the ``(name, targets)`` table both come from, when known.
+    """
     crawled: DataFrame
     edges: DataFrame
+    targets: DataFrame | None = None
 
 
 def valid_name(name: F.Column) -> F.Column:
@@ -97,4 +101,13 @@ def link_graph(dump: DataFrame, materialize: bool = False) -> LinkGraph:
     chosen = chosen_targets(valid_records(dump))
     if materialize:
         chosen = checkpoint_df(chosen)
-    return LinkGraph(chosen.select("name"), drop_self_links(link_targets_table(chosen)))
+    return LinkGraph(chosen.select("name"), drop_self_links(link_targets_table(chosen)), chosen)
+
+
+def adjacency_from_targets(chosen: DataFrame) -> DataFrame:
+    """``(name, links)``: each crawled page's targets without links to itself.
+
+    One row per page straight from its target list: no explode, shuffle or
+    join, and a sink keeps its empty list.
+    """
+    return chosen.select("name", F.filter("targets", lambda t: t != F.col("name")).alias("links"))

@@ -65,8 +65,8 @@ def page_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_of(spark, folder)
-    return G.adjacency_lists(g.crawled, g.edges)
+    """Each crawled page with its out-links in document order."""
+    return P.adjacency_from_targets(graph_of(spark, folder).targets)
 
 
 def inlink_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,17 +78,17 @@ def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_counts(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_of(spark, folder)
+    g = graph_of(spark, folder, materialize=True)
     return G.graph_counts(g.crawled, g.edges)
 
 
 def dangling_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_of(spark, folder)
+    g = graph_of(spark, folder, materialize=True)
     return G.dangling_vertices(g.crawled, g.edges)
 
 
 def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    g = graph_of(spark, folder)
+    g = graph_of(spark, folder, materialize=True)
     return G.graph_vertices(g.crawled, g.edges)
 
 

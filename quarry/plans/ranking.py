@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as G
 from quarry.operators import matrix as M
 from quarry.operators import pagerank as R
-from quarry.operators.pages import LinkGraph
+from quarry.operators.pages import LinkGraph, adjacency_from_targets
 from quarry.plans.links import graph_of, graph_of_files
 from quarry.session import build_session, fresh_dir, materialize
 from quarry.sources import stores
@@ -46,7 +46,7 @@ def _uniform(graph: LinkGraph) -> DataFrame:
 
 def uniform_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex at 1/N."""
-    return _uniform(graph_of(spark, folder))
+    return _uniform(graph_of(spark, folder, materialize=True))
 
 
 def link_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def merge_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex with its out-links and first-round incoming total."""
     g = graph_of(spark, folder, materialize=True)
     verts = G.graph_vertices(g.crawled, g.edges)
-    return R.merge_contributions(G.adjacency_lists(g.crawled, g.edges), verts,
+    return R.merge_contributions(adjacency_from_targets(g.targets), verts,
                                  R.link_contributions(g.edges, _uniform(g)))
 
 
@@ -115,7 +115,8 @@ def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
 def graph_state(graph: LinkGraph, ranks: DataFrame | None = None) -> DataFrame:
     """``(name, score, links)`` for every vertex; uniform scores by default."""
     verts = G.graph_vertices(graph.crawled, graph.edges)
-    adjacency = G.adjacency_lists(graph.crawled, graph.edges)
+    adjacency = adjacency_from_targets(graph.targets) if graph.targets is not None \
+        else G.adjacency_lists(graph.crawled, graph.edges)
     ranks = ranks if ranks is not None else _uniform(graph)
     return (verts.join(adjacency, "name", "left").join(ranks, "name")
             .select("name", "score",
