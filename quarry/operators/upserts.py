@@ -1,12 +1,17 @@
 """Keeping stored tables current as feed files arrive.
 
-Each merge reads the latest committed snapshot of a stored table and the
-ledger of feed files already merged, folds in the rows of files not yet in
+Station summaries: each merge reads the latest committed snapshot and the
+ledger of feed files already merged, adds the summaries of files not yet in
 the ledger, and commits table and ledger together as the next snapshot. A
-file is never merged twice: a rerun after a stop finds it in the ledger, and
-a stop before the commit leaves no trace. Both merge rules (sums, and "latest
-reading wins") are associative and commutative, so any batching of files
-gives the same table.
+file is never added twice: a rerun after a stop finds it in the ledger, and a
+stop before the commit leaves no trace. The table has one row per station.
+
+Current readings: the table can be as large as the feed, so it is stored
+partitioned by observation month and a merge rewrites only the months the
+new rows touch (dynamic partition overwrite); only the incoming rows and those
+months are shuffled. "Latest reading wins" is idempotent, so a stop between
+the rewrite and the ledger commit is harmless: the rerun merges the same
+files again and gets the same table.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators.observations import (LATEST_COLUMNS, add_summaries, latest_readings,
                                            select_temperatures, station_summary)
@@ -41,10 +47,7 @@ def merge_feed(spark: SparkSession, feed: DataFrame, store: str, table_schema: s
         if version is not None else spark.createDataFrame([], table_schema)
     ledger = read_version(spark, store, "files", version, LEDGER_SCHEMA) \
         if version is not None else empty_ledger
-    pending = feed.select("source_file").distinct().join(ledger, "source_file", "left_anti")
-    if max_files:
-        pending = pending.orderBy("source_file").limit(max_files)
-    pending = materialize(pending)
+    pending = _pending_files(spark, feed, ledger, max_files)
     n = pending.count()
     if n == 0:
         return 0
@@ -58,20 +61,63 @@ def _add_summary(table: DataFrame, rows: DataFrame) -> DataFrame:
     return add_summaries(table, station_summary(select_temperatures(rows)))
 
 
-def _keep_latest(table: DataFrame, rows: DataFrame) -> DataFrame:
-    return latest_readings(table.unionByName(rows.select(*LATEST_COLUMNS)))
-
-
 def upsert_station_summaries(spark: SparkSession, feed: DataFrame, store: str,
                              max_files: int | None = None) -> int:
     """Add the station summaries of unmerged feed files into the stored summary."""
     return merge_feed(spark, feed, store, SUMMARY_SCHEMA, _add_summary, max_files)
 
 
+MONTH = "obs_month"
+
+
+def _pending_files(spark: SparkSession, feed: DataFrame, ledger: DataFrame,
+                   max_files: int | None) -> DataFrame:
+    pending = feed.select("source_file").distinct().join(ledger, "source_file", "left_anti")
+    if max_files:
+        pending = pending.orderBy("source_file").limit(max_files)
+    return materialize(pending, "pending-files")
+
+
 def upsert_latest_observations(spark: SparkSession, feed: DataFrame, store: str,
                                max_files: int | None = None) -> int:
-    """Upsert unmerged feed files into the current-reading table."""
-    return merge_feed(spark, feed, store, LATEST_SCHEMA, _keep_latest, max_files)
+    """Upsert unmerged feed files into the current-reading table.
+
+    Layout: ``<store>/table`` partitioned by ``obs_month`` (first six
+    characters of obs_date) and ``<store>/ledger`` versioned. Returns the
+    number of files merged.
+    """
+    version = latest_version(spark, f"{store}/ledger")
+    ledger = read_version(spark, f"{store}/ledger", "files", version, LEDGER_SCHEMA) \
+        if version is not None else spark.createDataFrame([], LEDGER_SCHEMA)
+    pending = _pending_files(spark, feed, ledger, max_files)
+    n = pending.count()
+    if n == 0:
+        return 0
+    month = F.substring("obs_date", 1, 6)
+    incoming = materialize(latest_readings(feed.join(pending, "source_file", "left_semi"))
+                           .withColumn(MONTH, month), "incoming-readings")
+    table = f"{store}/table"
+    if version is not None:
+        touched = incoming.select(MONTH).distinct()
+        stored = (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(table)
+                  .join(F.broadcast(touched), MONTH, "left_semi"))
+        merged = materialize(latest_readings(stored.drop(MONTH).unionByName(
+            incoming.drop(MONTH))).withColumn(MONTH, month), "merged-readings")
+    else:
+        merged = incoming
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(table))
+    commit_version(spark, f"{store}/ledger", (version or 0) + 1,
+                   {"files": ledger.unionByName(pending)})
+    return n
+
+
+def current_readings(spark: SparkSession, store: str) -> DataFrame:
+    """The current-reading table of a store (empty before the first merge)."""
+    if latest_version(spark, f"{store}/ledger") is None:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    return (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(f"{store}/table")
+            .select(*LATEST_COLUMNS))
 
 
 def merge_all(merge: Callable[..., int], spark: SparkSession, feed: DataFrame, store: str,

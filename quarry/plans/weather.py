@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import strict_long
 from quarry.operators import observations as obs
-from quarry.operators.upserts import (LATEST_SCHEMA, SUMMARY_SCHEMA, merge_all, stored_table,
-                                      upsert_latest_observations, upsert_station_summaries)
+from quarry.operators.upserts import (SUMMARY_SCHEMA, current_readings, merge_all,
+                                      stored_table, upsert_latest_observations,
+                                      upsert_station_summaries)
 from quarry.session import build_session, fresh_dir
 from quarry.sources import reports
 from quarry.sources.readers import read_observation_csv, read_table
@@ -224,7 +225,7 @@ def latest_observations(spark: SparkSession, folder: str,
     """
     store = fresh_dir(spark, "latest-observations")
     merge_all(upsert_latest_observations, spark, _raw(spark, folder), store, files_per_commit)
-    return stored_table(spark, store, LATEST_SCHEMA)
+    return current_readings(spark, store)
 
 
 def station_summary_upsert(spark: SparkSession, folder: str,

@@ -100,7 +100,7 @@ def test_latest_merge_is_order_free(spark, small_dir, scratch):
     U.merge_all(U.upsert_latest_observations, spark, feed, store, 1500)
     again = U.upsert_latest_observations(spark, feed, store)
     assert again == 0
-    got = U.stored_table(spark, store, U.LATEST_SCHEMA)
+    got = U.current_readings(spark, store)
     want = W.latest_observations(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
