@@ -94,10 +94,11 @@ def upsert_latest_observations(spark: SparkSession, feed: DataFrame, store: str,
     if n == 0:
         return 0
     month = F.substring("obs_date", 1, 6)
-    incoming = materialize(latest_readings(feed.join(pending, "source_file", "left_semi"))
-                           .withColumn(MONTH, month), "incoming-readings")
+    incoming = (latest_readings(feed.join(pending, "source_file", "left_semi"))
+                .withColumn(MONTH, month))
     table = f"{store}/table"
     if version is not None:
+        incoming = materialize(incoming, "incoming-readings")
         touched = incoming.select(MONTH).distinct()
         stored = (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(table)
                   .join(F.broadcast(touched), MONTH, "left_semi"))
@@ -105,8 +106,10 @@ def upsert_latest_observations(spark: SparkSession, feed: DataFrame, store: str,
             incoming.drop(MONTH))).withColumn(MONTH, month), "merged-readings")
     else:
         merged = incoming
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(table))
+    # Rebalance clusters each month into few files while letting adaptive
+    # execution split a crowded month across several tasks.
+    (merged.hint("rebalance", MONTH).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table))
     commit_version(spark, f"{store}/ledger", (version or 0) + 1,
                    {"files": ledger.unionByName(pending)})
     return n
