@@ -93,34 +93,47 @@ def upsert_latest_observations(spark: SparkSession, feed: DataFrame, store: str,
     n = pending.count()
     if n == 0:
         return 0
+    merge_readings(spark, feed.join(pending, "source_file", "left_semi"), f"{store}/table",
+                   first=version is None)
+    commit_version(spark, f"{store}/ledger", (version or 0) + 1,
+                   {"files": ledger.unionByName(pending)})
+    return n
+
+
+def merge_readings(spark: SparkSession, rows: DataFrame, table: str, first: bool) -> None:
+    """Fold raw rows into the month-partitioned current-reading table.
+
+    Only the months present in ``rows`` are read, merged and rewritten. The
+    merge is idempotent, so repeating it with the same rows changes nothing.
+    """
     month = F.substring("obs_date", 1, 6)
-    incoming = (latest_readings(feed.join(pending, "source_file", "left_semi"))
-                .withColumn(MONTH, month))
-    table = f"{store}/table"
-    if version is not None:
+    incoming = latest_readings(rows).withColumn(MONTH, month)
+    if first:
+        merged = incoming
+    else:
         incoming = materialize(incoming, "incoming-readings")
         touched = incoming.select(MONTH).distinct()
         stored = (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(table)
                   .join(F.broadcast(touched), MONTH, "left_semi"))
         merged = materialize(latest_readings(stored.drop(MONTH).unionByName(
             incoming.drop(MONTH))).withColumn(MONTH, month), "merged-readings")
-    else:
-        merged = incoming
     # Rebalance clusters each month into few files while letting adaptive
     # execution split a crowded month across several tasks.
     (merged.hint("rebalance", MONTH).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table))
-    commit_version(spark, f"{store}/ledger", (version or 0) + 1,
-                   {"files": ledger.unionByName(pending)})
-    return n
+
+
+def read_readings(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of a month-partitioned current-reading table."""
+    return (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(table)
+            .select(*LATEST_COLUMNS))
 
 
 def current_readings(spark: SparkSession, store: str) -> DataFrame:
     """The current-reading table of a store (empty before the first merge)."""
     if latest_version(spark, f"{store}/ledger") is None:
         return spark.createDataFrame([], LATEST_SCHEMA)
-    return (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(f"{store}/table")
-            .select(*LATEST_COLUMNS))
+    return read_readings(spark, f"{store}/table")
 
 
 def merge_all(merge: Callable[..., int], spark: SparkSession, feed: DataFrame, store: str,

@@ -147,3 +147,19 @@ def test_streaming_resume(spark, small_dir, scratch):
 def test_observation_schema_matches_table(spark, small_dir):
     assert spark.read.parquet(f"{small_dir}/observations.parquet").schema.simpleString() == \
         OBSERVATION_SCHEMA.simpleString()
+
+
+def test_streaming_latest_in_batches(spark, small_dir, scratch):
+    from quarry.streaming import feeds as S
+    raw = spark.read.parquet(f"{small_dir}/observations.parquet")
+    src = os.path.join(scratch, "feed")
+    parts = raw.randomSplit([0.4, 0.3, 0.3], seed=11)
+    parts[0].write.parquet(os.path.join(src, "a"))
+    parts[1].write.parquet(os.path.join(src, "b"))
+    table, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    S.latest_observations_stream(spark, src + "/*", table, ckpt, files_per_batch=2)
+    parts[2].write.parquet(os.path.join(src, "c"))
+    S.latest_observations_stream(spark, src + "/*", table, ckpt, files_per_batch=2)
+    got = S.stored_readings(spark, table)
+    want = W.latest_observations(spark, small_dir)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
