@@ -57,7 +57,6 @@ def usable(patches: DataFrame, dims=DIMS) -> DataFrame:
 
 def explode_voxels(patches: DataFrame, dims=DIMS) -> DataFrame:
     """``(patch_id, x, y, z, value)`` per cell."""
-    n, m, d = dims
     cells = patches.select("patch_id", F.posexplode("features").alias("i", "value"))
     x, y, z = V.coords(F.col("i"), dims)
     return cells.select("patch_id", x.alias("x"), y.alias("y"), z.alias("z"), "value")

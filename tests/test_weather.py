@@ -163,3 +163,17 @@ def test_streaming_latest_in_batches(spark, small_dir, scratch):
     got = S.stored_readings(spark, table)
     want = W.latest_observations(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_report_jobs(spark, scratch, capsys):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "w") as fh:
+        fh.write("\n".join(LINES) + "\n")
+    W.run_station_tmax_means(spark, src, os.path.join(scratch, "tmax"))
+    assert [r["value"] for r in spark.read.text(os.path.join(scratch, "tmax")).collect()] == ["X\t25.5"]
+    W.run_station_series(spark, src, os.path.join(scratch, "series"))
+    lines = sorted(r["value"] for r in spark.read.text(os.path.join(scratch, "series")).collect())
+    assert lines == ["X\t(2001, -7.5, 20.0)(2003, NaN, 31.0)", "Y\t(2001, -2.0, NaN)"]
+    assert W.run_global_means(spark, src, truncate=True) == (25, -5)
+    assert "(25, -5)" in capsys.readouterr().out
