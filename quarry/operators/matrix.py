@@ -90,7 +90,7 @@ def matrix_rank_graph(matrix: DataFrame, dictionary: DataFrame, layout: str = "r
     row need no shuffle; ``layout='column'`` (or a larger vector) partitions
     the matrix by column and joins it with the co-partitioned vector.
     """
-    p = _partitions(matrix, partitions)
+    p = _partitions(matrix, partitions, None if partitions else matrix.count())
     folder = fresh_dir(matrix.sparkSession, "matrix-ranks")
     sources = matrix.select(F.col("j").alias("id")).distinct().withColumn("_has_out", F.lit(True))
     verts = dictionary.select("id").join(sources, "id", "left")

@@ -48,8 +48,19 @@ class RankGraph(NamedTuple):
     broadcast_ranks: bool = False
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Edge rows per bucket when the bucket count is derived from the data size.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def _partitions(df: DataFrame, partitions: int | None, rows: int | None = None) -> int:
+    """Bucket count: as given, else enough for ``rows`` at ``ROWS_PER_BUCKET``
+    each, never more than the session's shuffle partitions."""
+    if partitions:
+        return partitions
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if rows is None:
+        return most
+    return max(1, min(most, -(-rows // ROWS_PER_BUCKET)))
 
 
 def prepare(crawled: DataFrame, edges: DataFrame, dangling: str = "all",
@@ -61,7 +72,7 @@ def prepare(crawled: DataFrame, edges: DataFrame, dangling: str = "all",
     ``universe``: who counts in N and starts at 1/N -- ``all`` vertices or
     only ``crawled`` pages (ghosts then start at 0).
     """
-    p = _partitions(crawled, partitions)
+    p = _partitions(crawled, partitions, None if partitions else edges.count())
     folder = fresh_dir(crawled.sparkSession, "ranks")
     verts = vertex_table(crawled, edges)
     spread = {"all": F.col("kind") != "page", "ghosts": F.col("kind") == "ghost",
