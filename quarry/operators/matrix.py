@@ -20,9 +20,23 @@ from quarry.session import bucketed, fresh_dir
 BROADCAST_VECTOR_ROWS = 2_000_000
 
 
-def group_rows(matrix: DataFrame) -> DataFrame:
-    """``(i, entries array<struct<j, w>>)`` for every row with an entry."""
-    return matrix.groupBy("i").agg(
+# Most entries one stored row-group may hold; longer rows are split.
+ROW_CHUNK = 100_000
+
+
+def group_rows(matrix: DataFrame, chunk: int = ROW_CHUNK) -> DataFrame:
+    """``(i, part, entries array<struct<j, w>>)``: each row's entries, grouped.
+
+    A row with more than ``chunk`` entries (a hub that many pages link to) is
+    split into ``ceil(n / chunk)`` parts by a hash of ``j``, so no stored array
+    and no task holds a whole hub row. Row lengths come from a partially
+    aggregated count.
+    """
+    lengths = matrix.groupBy("i").agg(F.count("*").alias("_n"))
+    parts = F.ceil(F.col("_n") / F.lit(chunk))
+    keyed = matrix.join(lengths, "i").withColumn(
+        "part", F.pmod(F.xxhash64("j"), parts).cast("int"))
+    return keyed.groupBy("i", "part").agg(
         F.array_sort(F.collect_list(F.struct("j", "w"))).alias("entries"))
 
 

@@ -182,3 +182,13 @@ def test_ranking_job_reads_bz2_dump(spark, small_dir, scratch):
     expect = sorted(want.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:100]
     assert [r["name"] for r in top][:20] == [k for k, _ in expect][:20]
     assert max(abs(r["score"] - want[r["name"]]) for r in top) < 1e-12
+
+
+def test_long_matrix_rows_are_split(spark):
+    from quarry.operators import matrix as M
+    m = spark.range(0, 5000).selectExpr("CAST(id AS BIGINT) AS j", "CAST(7 AS BIGINT) AS i",
+                                        "1.0 / 5000 AS w")
+    grouped = M.group_rows(m, chunk=1000)
+    sizes = [len(r["entries"]) for r in grouped.collect()]
+    assert sum(sizes) == 5000 and len(sizes) >= 3 and max(sizes) < 2000
+    assert sorted(map(tuple, M.rows_to_flat(grouped).collect())) == sorted(map(tuple, m.select("i", "j", "w").collect()))
