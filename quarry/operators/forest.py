@@ -30,7 +30,13 @@ def train_forest(samples: DataFrame, **params) -> RandomForestClassificationMode
     """Two-class forest on ``(features array<double>, label double)`` rows."""
     settings = {**FOREST_PARAMS, **params}
     clf = RandomForestClassifier(featuresCol="vec", labelCol="label", **settings)
-    return clf.fit(as_vectors(samples.select("features", "label")))
+    rows = samples.select("features", "label")
+    # Wide rows make small inputs arrive in very few partitions; spread them so
+    # every core bins and grows trees in parallel.
+    cores = samples.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    return clf.fit(as_vectors(rows))
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
