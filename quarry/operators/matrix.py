@@ -128,3 +128,15 @@ def matrix_rank_graph(matrix: DataFrame, dictionary: DataFrame, layout: str = "r
 def decode_ids(vector: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(name, score)`` from ``(id, score)`` through the dictionary."""
     return vector.join(dictionary, "id").select("name", "score")
+
+
+def top_k_named(vector: DataFrame, dictionary: DataFrame, k: int) -> DataFrame:
+    """The k best ``(name, score)`` of an id-keyed vector, ties by name.
+
+    Only the ids scoring at least the k-th best score are looked up in the
+    dictionary, so the full vector is never joined with the names.
+    """
+    cutoff = vector.orderBy(F.desc("score")).limit(k).agg(F.min("score").alias("_cut"))
+    head = vector.crossJoin(F.broadcast(cutoff)).where(F.col("score") >= F.col("_cut"))
+    return decode_ids(head.select("id", "score"), dictionary) \
+        .orderBy(F.desc("score"), F.asc("name")).limit(k)

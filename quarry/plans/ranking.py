@@ -235,15 +235,25 @@ def matrix_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return flat.join(dst, "i").join(src, "j").join(start, "j").select("dst", "src", "w", "start")
 
 
-def rank_bundle(spark: SparkSession, path: str, layout: str = "rows",
-                alpha: float = R.ALPHA, rounds: int = R.ROUNDS) -> DataFrame:
-    """Damped rounds on integer ids from a stored bundle; ``(name, score)``."""
+def rank_bundle_ids(spark: SparkSession, path: str, layout: str = "rows",
+                    alpha: float = R.ALPHA, rounds: int = R.ROUNDS):
+    """Damped rounds on integer ids only, from a stored bundle.
+
+    Returns ``(id, score)`` and the bundle's dictionary.
+    """
     dictionary, grouped, vector = stores.read_matrix_bundle(spark, path, layout)
     flat = M.rows_to_flat(grouped) if layout == "rows" else M.columns_to_flat(grouped)
     graph = M.matrix_rank_graph(flat, dictionary, "row" if layout == "rows" else "column")
     start = vector.select(F.col("id").alias("name"), "score")
     ranks = R.run_rounds(graph, start, rounds, lambda g, r: R.damped_round(g, r, alpha))
-    return M.decode_ids(ranks.select(F.col("name").alias("id"), "score"), dictionary)
+    return ranks.select(F.col("name").alias("id"), "score"), dictionary
+
+
+def rank_bundle(spark: SparkSession, path: str, layout: str = "rows",
+                alpha: float = R.ALPHA, rounds: int = R.ROUNDS) -> DataFrame:
+    """Damped rounds on integer ids from a stored bundle; ``(name, score)``."""
+    ranks, dictionary = rank_bundle_ids(spark, path, layout, alpha, rounds)
+    return M.decode_ids(ranks, dictionary)
 
 
 # ------------------------------------------------------------ whole jobs
@@ -261,7 +271,8 @@ def rank_pages_unnormalized(spark: SparkSession, folder: str) -> DataFrame:
 def _rank_pages_matrix(spark: SparkSession, graph: LinkGraph, layout: str,
                        bundle: str) -> DataFrame:
     write_bundle(graph, bundle, layout)
-    return top_k(rank_bundle(spark, bundle, layout))
+    ranks, dictionary = rank_bundle_ids(spark, bundle, layout)
+    return M.top_k_named(ranks, dictionary, TOP_K)
 
 
 def rank_pages_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,7 +298,10 @@ def run_rank_pages(spark: SparkSession, dump_path: str, output_path: str,
     elif method in ("matrix-rows", "matrix-columns"):
         kind = method.split("-")[1]
         write_bundle(graph, f"{output_path}/bundle", kind)
-        ranks, layout = rank_bundle(spark, f"{output_path}/bundle", kind), "tab"
+        ranks, dictionary = rank_bundle_ids(spark, f"{output_path}/bundle", kind)
+        top = M.top_k_named(ranks, dictionary, k)
+        write_ranking(top, f"{output_path}/ranking", "tab")
+        return top
     else:
         raise ValueError(f"unknown method {method!r}")
     top = top_k(ranks, k)

@@ -192,3 +192,24 @@ def test_long_matrix_rows_are_split(spark):
     sizes = [len(r["entries"]) for r in grouped.collect()]
     assert sum(sizes) == 5000 and len(sizes) >= 3 and max(sizes) < 2000
     assert sorted(map(tuple, M.rows_to_flat(grouped).collect())) == sorted(map(tuple, m.select("i", "j", "w").collect()))
+
+
+def test_top_k_named_breaks_ties_by_name(spark):
+    from quarry.operators import matrix as M
+    vec = spark.createDataFrame([(0, 3.0), (1, 2.0), (2, 2.0), (3, 2.0), (4, 1.0)], "id long, score double")
+    names = spark.createDataFrame([(0, "e"), (1, "d"), (2, "b"), (3, "c"), (4, "a")], "id long, name string")
+    assert [tuple(r) for r in M.top_k_named(vec, names, 3).collect()] == [("e", 3.0), ("b", 2.0), ("c", 2.0)]
+
+
+def test_matrix_ranking_job(spark, tiny_dir, scratch):
+    import os
+    lines = [line.replace("\n", " ").replace("\r", " ") for line in dump_lines(tiny_dir)]
+    src = os.path.join(scratch, "dump")
+    os.makedirs(src)
+    with open(os.path.join(src, "d.txt"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    want = [tuple(r) for r in RK.rank_pages(spark, tiny_dir).collect()]
+    for method in ("matrix-rows", "matrix-columns"):
+        got = RK.run_rank_pages(spark, src, os.path.join(scratch, method), method).collect()
+        assert [r[0] for r in got] == [w[0] for w in want]
+        assert max(abs(a[1] - b[1]) for a, b in zip(got, want)) < 1e-12
