@@ -8,7 +8,6 @@ link graph. ``run_*`` jobs read dump files (plain or bz2) instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.operators import pages as P
@@ -70,43 +69,47 @@ def adjacency_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inlink_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Every linked vertex with the sorted list of pages linking to it."""
     return G.inlink_lists(graph_of(spark, folder).edges)
 
 
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges per page that has any, repeats counted."""
     return G.out_degrees(graph_of(spark, folder).edges)
 
 
 def graph_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: crawled pages, sinks and all vertices."""
     g = graph_of(spark, folder, materialize=True)
     return G.graph_counts(g.crawled, g.edges)
 
 
 def dangling_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Sinks and ghosts, labelled."""
     g = graph_of(spark, folder, materialize=True)
     return G.dangling_vertices(g.crawled, g.edges)
 
 
 def graph_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawled pages and every link target."""
     g = graph_of(spark, folder, materialize=True)
     return G.graph_vertices(g.crawled, g.edges)
 
 
 def vertex_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense ids 0..V-1 in first-seen order."""
     g = graph_of(spark, folder, materialize=True)
     return G.vertex_dictionary(g.crawled, g.edges)
 
 
 def encoded_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Edges with both endpoints as dictionary ids."""
     g = graph_of(spark, folder, materialize=True)
     return G.encode_edges(g.edges, G.vertex_dictionary(g.crawled, g.edges))
 
 
 def transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse column-stochastic matrix ``(i, j, w)`` on ids."""
     g = graph_of(spark, folder, materialize=True)
     return G.transition_matrix(g.edges, G.vertex_dictionary(g.crawled, g.edges))
 
-
-def vertex_count(crawled: DataFrame, edges: DataFrame) -> DataFrame:
-    """One row ``(n)``: the number of vertices."""
-    return G.graph_vertices(crawled, edges).agg(F.count("*").alias("n"))
