@@ -136,7 +136,7 @@ def top_k_named(vector: DataFrame, dictionary: DataFrame, k: int) -> DataFrame:
     Only the ids scoring at least the k-th best score are looked up in the
     dictionary, so the full vector is never joined with the names.
     """
-    cutoff = vector.orderBy(F.desc("score")).limit(k).agg(F.min("score").alias("_cut"))
-    head = vector.crossJoin(F.broadcast(cutoff)).where(F.col("score") >= F.col("_cut"))
+    cutoff = vector.orderBy(F.desc("score")).limit(k).agg(F.min("score").alias("c")).first()["c"]
+    head = vector if cutoff is None else vector.where(F.col("score") >= F.lit(cutoff))
     return decode_ids(head.select("id", "score"), dictionary) \
         .orderBy(F.desc("score"), F.asc("name")).limit(k)

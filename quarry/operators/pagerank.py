@@ -110,20 +110,20 @@ def damped_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA) -> Da
     """One damped update of ranks; every vertex keeps a row.
 
     Takes ``(name, score)`` or ``(name, spread, score)`` ranks and returns
-    ``(name, spread, score)``.
+    ``(name, spread, score)``. The dangling mass is one scalar aggregate over
+    the (stored) ranks, read before the round is planned.
     """
     n = graph.n
     if "spread" in ranks.columns:
         held = ranks.where("spread")
     else:
         held = ranks.join(graph.vertices.where("spread").select("name"), "name")
-    mass = held.agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("d"))
+    mass = held.agg(F.sum("score").alias("d")).first()["d"] or 0.0
     return (graph.vertices.select("name", "spread")
             .join(received(graph, ranks), "name", "left")
-            .crossJoin(F.broadcast(mass))
             .select("name", "spread",
-                    (F.lit(alpha / n) + F.lit(1.0 - alpha) *
-                     (F.coalesce("s", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("score")))
+                    (F.lit(alpha / n + (1.0 - alpha) * mass / n) +
+                     F.lit(1.0 - alpha) * F.coalesce("s", F.lit(0.0))).alias("score")))
 
 
 def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int,

@@ -40,8 +40,7 @@ def top_k(ranks: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def _uniform(graph: LinkGraph) -> DataFrame:
     verts = G.graph_vertices(graph.crawled, graph.edges)
-    n = verts.agg(F.count("*").alias("_n"))
-    return verts.crossJoin(F.broadcast(n)).select("name", (F.lit(1.0) / F.col("_n")).alias("score"))
+    return verts.select("name", F.lit(1.0 / verts.count()).alias("score"))
 
 
 def uniform_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,9 +193,7 @@ def _dictionary_and_matrix(graph: LinkGraph):
 
 
 def _uniform_vector(dictionary: DataFrame) -> DataFrame:
-    n = dictionary.agg(F.count("*").alias("_n"))
-    return dictionary.crossJoin(F.broadcast(n)).select(
-        "id", (F.lit(1.0) / F.col("_n")).alias("score"))
+    return dictionary.select("id", F.lit(1.0 / dictionary.count()).alias("score"))
 
 
 def matvec_by_row(spark: SparkSession, folder: str) -> DataFrame:
