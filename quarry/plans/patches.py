@@ -236,7 +236,7 @@ def classify_patches_expanded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
-    """Per tree of the trained forest: node count, leaf count and depth."""
+    """Per tree of the trained forest: its node and leaf counts."""
     _, path = _saved_forest(spark, folder)
     nodes = FO.describe_forest(spark, path)
     return nodes.groupBy("tree").agg(F.count("*").alias("nodes"),

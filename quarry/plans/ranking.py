@@ -1,7 +1,7 @@
 """PageRank jobs: from a page dump to scores and top-k rankings.
 
-The dump is parsed once per job and the graph checkpointed; every round then
-reads only the prepared graph. Query functions take ``(spark, folder)`` with
+The dump is parsed once per job and the graph written to the shared folder;
+every round then reads only the prepared, bucketed graph tables. Query functions take ``(spark, folder)`` with
 the ``page_dump`` table in ``folder``.
 
 Command line::
