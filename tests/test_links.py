@@ -213,3 +213,18 @@ def test_matrix_ranking_job(spark, tiny_dir, scratch):
         got = RK.run_rank_pages(spark, src, os.path.join(scratch, method), method).collect()
         assert [r[0] for r in got] == [w[0] for w in want]
         assert max(abs(a[1] - b[1]) for a, b in zip(got, want)) < 1e-12
+
+
+def test_matrix_bundle_text_keeps_empty_columns(spark, scratch):
+    import os
+    from quarry.operators import matrix as M
+    from quarry.sources import stores
+    ids = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "id long, name string")
+    flat = spark.createDataFrame([(1, 0, 0.5), (2, 0, 0.5), (0, 1, 1.0)], "i long, j long, w double")
+    cols = M.group_columns(flat, ids)
+    vector = spark.createDataFrame([(0, 1 / 3), (1, 1 / 3), (2, 1 / 3)], "id long, score double")
+    path = os.path.join(scratch, "bundle")
+    stores.matrix_bundle_text(ids, cols, vector, path, key="j", other="i")
+    lines = sorted(r["value"] for r in spark.read.text(f"{path}/matrix").collect())
+    assert lines == ["0:1,0.5|2,0.5", "1:0,1.0", "2:"]
+    assert sorted(r["value"] for r in spark.read.text(f"{path}/dictionary").collect()) == ["0:a", "1:b", "2:c"]
