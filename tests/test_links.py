@@ -228,3 +228,15 @@ def test_matrix_bundle_text_keeps_empty_columns(spark, scratch):
     lines = sorted(r["value"] for r in spark.read.text(f"{path}/matrix").collect())
     assert lines == ["0:1,0.5|2,0.5", "1:0,1.0", "2:"]
     assert sorted(r["value"] for r in spark.read.text(f"{path}/dictionary").collect()) == ["0:a", "1:b", "2:c"]
+
+
+def test_converged_ranks_are_stable(spark, tiny_dir):
+    from quarry.operators import pagerank as R
+    g = L.graph_of(spark, tiny_dir, materialize=True)
+    ranks, k = R.pagerank_until_converged(g.crawled, g.edges)
+    assert 1 <= k <= 200
+    graph = R.prepare(g.crawled, g.edges)
+    after = {r["name"]: r["score"] for r in R.damped_round(graph, ranks).collect()}
+    before = {r["name"]: r["score"] for r in ranks.collect()}
+    assert set(after) == set(before)
+    assert max(abs(after[v] - before[v]) for v in before) <= 1e-9
