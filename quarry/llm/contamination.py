@@ -78,7 +78,7 @@ class Embedding:
 class _Symbols(dict):
     """Numbers of the items' words by their written form; 0 for all other words."""
 
-    def __init__(self, known: dict[str, int], limit: int = 1_000_000):
+    def __init__(self, known: dict[str, int], limit: int = 300_000):
         super().__init__()
         self.known, self.limit = known, limit
 

@@ -28,7 +28,7 @@ EDGES = ".,;:!?\"'()[]*$%&#|"
 class _Buckets(dict):
     """Hash buckets of words by their written form."""
 
-    def __init__(self, buckets: int, limit: int = 1_000_000):
+    def __init__(self, buckets: int, limit: int = 300_000):
         super().__init__()
         self.buckets, self.limit = buckets, limit
 

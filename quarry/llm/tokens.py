@@ -68,7 +68,7 @@ class TextEncoder:
     vocabularies that split in another way, are encoded whole.
     """
 
-    def __init__(self, content: str, cached_words: int = 1_500_000):
+    def __init__(self, content: str, cached_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         parts = json.loads(content)
