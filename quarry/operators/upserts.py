@@ -6,19 +6,19 @@ the ledger, and commits table and ledger together as the next snapshot. A
 file is never added twice: a rerun after a stop finds it in the ledger, and a
 stop before the commit leaves no trace. The table has one row per station.
 
-Current readings: the table can be as large as the feed, so it is stored
-partitioned by observation month and a merge rewrites only the months the
-new rows touch (dynamic partition overwrite); only the incoming rows and those
-months are shuffled. "Latest reading wins" is idempotent, so a stop between
-the rewrite and the ledger commit is harmless: the rerun merges the same
-files again and gets the same table.
+Current readings: the table can be as large as the feed, so it is stored by
+observation month, and a merge writes only the months the new rows touch, each
+into a new folder. A list of months and folders is committed last, together with
+the ledger: readers see either the table before the merge or the one after it,
+and a stop in between loses nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.observations import (LATEST_COLUMNS, add_summaries, latest_readings,
@@ -68,6 +68,7 @@ def upsert_station_summaries(spark: SparkSession, feed: DataFrame, store: str,
 
 
 MONTH = "obs_month"
+MONTHS_SCHEMA = f"{MONTH} string, merge string"
 
 
 def _pending_files(spark: SparkSession, feed: DataFrame, ledger: DataFrame,
@@ -80,60 +81,65 @@ def _pending_files(spark: SparkSession, feed: DataFrame, ledger: DataFrame,
 
 def upsert_latest_observations(spark: SparkSession, feed: DataFrame, store: str,
                                max_files: int | None = None) -> int:
-    """Upsert unmerged feed files into the current-reading table.
+    """Upsert unmerged feed files into the current-reading table of ``store``.
 
-    Layout: ``<store>/table`` partitioned by ``obs_month`` (first six
-    characters of obs_date) and ``<store>/ledger`` versioned. Returns the
-    number of files merged.
+    Returns the number of files merged.
     """
-    version = latest_version(spark, f"{store}/ledger")
-    ledger = read_version(spark, f"{store}/ledger", "files", version, LEDGER_SCHEMA) \
+    version = latest_version(spark, store)
+    ledger = read_version(spark, store, "files", version, LEDGER_SCHEMA) \
         if version is not None else spark.createDataFrame([], LEDGER_SCHEMA)
     pending = _pending_files(spark, feed, ledger, max_files)
     n = pending.count()
-    if n == 0:
-        return 0
-    merge_readings(spark, feed.join(pending, "source_file", "left_semi"), f"{store}/table",
-                   first=version is None)
-    commit_version(spark, f"{store}/ledger", (version or 0) + 1,
-                   {"files": ledger.unionByName(pending)})
+    if n:
+        merge_readings(spark, feed.join(pending, "source_file", "left_semi"), store,
+                       (version or 0) + 1, {"files": ledger.unionByName(pending)})
     return n
 
 
-def merge_readings(spark: SparkSession, rows: DataFrame, table: str, first: bool) -> None:
-    """Fold raw rows into the month-partitioned current-reading table.
+def _month() -> Column:
+    """A reading's month as a folder name, which is never empty or null."""
+    return F.concat(F.lit("m"), F.coalesce(F.substring("obs_date", 1, 6), F.lit("")))
+
+
+def _stored_months(spark: SparkSession, store: str, months: DataFrame) -> DataFrame:
+    """Readings of the listed ``(obs_month, merge)``."""
+    merges = [row["merge"] for row in months.select("merge").distinct().collect()]
+    if not merges:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    base = f"{store}/readings"
+    rows = (spark.read.option("basePath", base).schema(f"{LATEST_SCHEMA}, {MONTHS_SCHEMA}")
+            .parquet(*[f"{base}/merge={merge}" for merge in merges]))
+    return rows.join(months, [MONTH, "merge"], "left_semi").select(*LATEST_COLUMNS)
+
+
+def merge_readings(spark: SparkSession, rows: DataFrame, store: str, version: int,
+                   parts: dict[str, DataFrame] | None = None) -> None:
+    """Fold raw rows into the current-reading table and commit it as ``version``.
 
-    Only the months present in ``rows`` are read, merged and rewritten. The
-    merge is idempotent, so repeating it with the same rows changes nothing.
+    Only the months present in ``rows`` are read and written anew. ``parts`` are
+    datasets to commit with the table.
     """
-    month = F.substring("obs_date", 1, 6)
-    incoming = latest_readings(rows).withColumn(MONTH, month)
-    if first:
-        merged = incoming
-    else:
-        incoming = materialize(incoming, "incoming-readings")
-        touched = incoming.select(MONTH).distinct()
-        stored = (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(table)
-                  .join(F.broadcast(touched), MONTH, "left_semi"))
-        merged = materialize(latest_readings(stored.drop(MONTH).unionByName(
-            incoming.drop(MONTH))).withColumn(MONTH, month), "merged-readings")
+    before = latest_version(spark, store)
+    months = read_version(spark, store, "months", before, MONTHS_SCHEMA) \
+        if before is not None else spark.createDataFrame([], MONTHS_SCHEMA)
+    incoming = materialize(latest_readings(rows).withColumn(MONTH, _month()), "incoming-readings")
+    touched = incoming.select(MONTH).distinct()
+    stored = _stored_months(spark, store, months.join(touched, MONTH, "left_semi"))
+    merged = latest_readings(stored.unionByName(incoming.drop(MONTH))).withColumn(MONTH, _month())
+    merge = uuid.uuid4().hex
     # Rebalance clusters each month into few files while letting adaptive
     # execution split a crowded month across several tasks.
-    (merged.hint("rebalance", MONTH).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(table))
-
-
-def read_readings(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of a month-partitioned current-reading table."""
-    return (spark.read.schema(LATEST_SCHEMA + f", {MONTH} string").parquet(table)
-            .select(*LATEST_COLUMNS))
+    merged.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(f"{store}/readings/merge={merge}")
+    kept = months.join(touched, MONTH, "left_anti").unionByName(
+        touched.withColumn("merge", F.lit(merge)))
+    commit_version(spark, store, version, {"months": kept, **(parts or {})})
 
 
 def current_readings(spark: SparkSession, store: str) -> DataFrame:
     """The current-reading table of a store (empty before the first merge)."""
-    if latest_version(spark, f"{store}/ledger") is None:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return read_readings(spark, f"{store}/table")
+    months = read_version(spark, store, "months", schema=MONTHS_SCHEMA)
+    return spark.createDataFrame([], LATEST_SCHEMA) if months is None \
+        else _stored_months(spark, store, months)
 
 
 def merge_all(merge: Callable[..., int], spark: SparkSession, feed: DataFrame, store: str,

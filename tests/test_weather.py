@@ -177,3 +177,26 @@ def test_report_jobs(spark, scratch, capsys):
     assert lines == ["X\t(2001, -7.5, 20.0)(2003, NaN, 31.0)", "Y\t(2001, -2.0, NaN)"]
     assert W.run_global_means(spark, src, truncate=True) == (25, -5)
     assert "(25, -5)" in capsys.readouterr().out
+
+
+def test_merging_file_by_file_keeps_readings_without_a_date(spark, scratch, monkeypatch):
+    rows = [("S1", date, "TMAX", str(i), f"file{i % 2}", f"2024-01-0{1 + i}") for i, date in enumerate(["20240101", "", "", "20240201"])]
+    feed = spark.createDataFrame([(s if i != 2 else "S2", *rest) for i, (s, *rest) in enumerate(rows)],
+                                 "station string, obs_date string, element string, value string, source_file string, received string")
+    feed = feed.withColumn("received_at", F.col("received").cast("timestamp_ntz"))
+    whole, parts = os.path.join(scratch, "whole"), os.path.join(scratch, "parts")
+    U.upsert_latest_observations(spark, feed, whole)
+    assert U.upsert_latest_observations(spark, feed, parts, max_files=1) == 1
+    before = sorted(map(str, U.current_readings(spark, parts).collect()))
+
+    def stop(*args):
+        raise RuntimeError("stopped before the table is published")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(U, "commit_version", stop)
+        with pytest.raises(RuntimeError):
+            U.upsert_latest_observations(spark, feed, parts, max_files=1)
+    assert sorted(map(str, U.current_readings(spark, parts).collect())) == before
+    assert U.upsert_latest_observations(spark, feed, parts, max_files=1) == 1
+    got = sorted(map(str, U.current_readings(spark, parts).collect()))
+    assert got == sorted(map(str, U.current_readings(spark, whole).collect())) and len(got) == 4
