@@ -54,7 +54,7 @@ def read_graph_state(spark: SparkSession, path: str, layout: str = "parquet") ->
         return spark.read.schema(GRAPH_STATE_SCHEMA).parquet(path)
     head = F.split(F.col("value"), "\t", 2)
     rest = F.split(head[1], r"\|", 2)
-    inner = F.regexp_extract(rest[1], r"^\[(.*)\]$", 1)
+    inner = F.regexp_extract(rest[1], r"(?s)\A\[(.*)\]\z", 1)
     links = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ", "))
     return spark.read.text(path).select(head[0].alias("name"),
                                         rest[0].cast("double").alias("score"),
@@ -101,13 +101,31 @@ def matrix_bundle_text(dictionary: DataFrame, grouped: DataFrame, vector: DataFr
         .write.mode("overwrite").text(f"{path}/vector")
 
 
+def read_matrix_bundle_text(spark: SparkSession, path: str, key: str = "i", other: str = "j"):
+    """``(dictionary, grouped matrix, vector)`` as written by ``matrix_bundle_text``."""
+    def parts(name: str) -> DataFrame:
+        value = F.split("value", ":", 2)
+        return spark.read.text(f"{path}/{name}").select(value[0].cast("long").alias("id"), value[1].alias("rest"))
+
+    def entry(text):
+        pair = F.split(text, ",")
+        return F.struct(pair[0].cast("long").alias(other), pair[1].cast("double").alias("w"))
+
+    entries = F.transform(F.filter(F.split("rest", r"\|"), lambda x: x != ""), entry)
+    return (parts("dictionary").withColumnRenamed("rest", "name"),
+            parts("matrix").select(F.col("id").alias(key), entries.alias("entries")),
+            parts("vector").select("id", F.col("rest").cast("double").alias("score")))
+
+
 # ---------------------------------------------------------------- versions
 
 def committed_versions(spark: SparkSession, path: str) -> DataFrame:
     """``(version)`` of every committed snapshot of a versioned table."""
     try:
         return spark.read.parquet(f"{path}/v=*/_commit").select("version")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], "version long")
 
 
