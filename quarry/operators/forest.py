@@ -26,16 +26,18 @@ def as_vectors(samples: DataFrame) -> DataFrame:
     return samples.withColumn("vec", array_to_vector("features"))
 
 
-def train_forest(samples: DataFrame, **params) -> RandomForestClassificationModel:
-    """Two-class forest on ``(features array<double>, label double)`` rows."""
+def train_forest(samples: DataFrame, partitions: int = 64, **params) -> RandomForestClassificationModel:
+    """Two-class forest on ``(features array<double>, label double)`` rows.
+
+    ``partitions`` is part of the model's definition, like its seed.
+    """
     settings = {**FOREST_PARAMS, **params}
     clf = RandomForestClassifier(featuresCol="vec", labelCol="label", **settings)
-    rows = samples.select("features", "label")
-    # Wide rows make small inputs arrive in very few partitions; spread them so
-    # every core bins and grows trees in parallel.
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        rows = rows.repartition(cores)
+    # Trees sample their rows by partition, so rows are dealt out and ordered by
+    # a hash: the same samples give the same forest on any number of cores.
+    place = F.xxhash64("features", "label")
+    rows = (samples.select("features", "label").repartition(partitions, place)
+            .sortWithinPartitions(place))
     return clf.fit(as_vectors(rows))
 
 
