@@ -12,32 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.pagerank import RankGraph, _partitions
+from quarry.operators.pagerank import RankGraph, bucket_count
 from quarry.session import bucketed, fresh_dir
 
-# Largest rank vector (rows) that is replicated to every task; beyond it the
-# product joins co-partitioned data instead.
-BROADCAST_VECTOR_ROWS = 2_000_000
+# Parts of every stored matrix row.
+ROW_PARTS = 32
 
 
-# Most entries one stored row-group may hold; longer rows are split.
-ROW_CHUNK = 100_000
-
-
-def group_rows(matrix: DataFrame, chunk: int = ROW_CHUNK) -> DataFrame:
+def group_rows(matrix: DataFrame, parts: int = ROW_PARTS) -> DataFrame:
     """``(i, part, entries array<struct<j, w>>)``: each row's entries, grouped.
 
-    A row with more than ``chunk`` entries (a hub that many pages link to) is
-    split into ``ceil(n / chunk)`` parts by a hash of ``j``, so no stored array
-    and no task holds a whole hub row. Row lengths come from a partially
-    aggregated count.
+    Every row is split into ``parts`` by a hash of ``j``, so a hub that many
+    pages link to is spread over as many tasks and arrays.
     """
-    lengths = matrix.groupBy("i").agg(F.count("*").alias("_n"))
-    parts = F.ceil(F.col("_n") / F.lit(chunk))
-    keyed = matrix.join(lengths, "i").withColumn(
-        "part", F.pmod(F.xxhash64("j"), parts).cast("int"))
-    return keyed.groupBy("i", "part").agg(
-        F.array_sort(F.collect_list(F.struct("j", "w"))).alias("entries"))
+    return (matrix.withColumn("part", F.pmod(F.xxhash64("j"), F.lit(parts)).cast("int"))
+            .groupBy("i", "part").agg(F.array_sort(F.collect_list(F.struct("j", "w"))).alias("entries")))
 
 
 def group_columns(matrix: DataFrame, ids: DataFrame) -> DataFrame:
@@ -60,18 +49,14 @@ def columns_to_flat(cols: DataFrame) -> DataFrame:
     return cols.select("j", F.inline("entries")).select("i", "j", "w")
 
 
-def matvec(matrix: DataFrame, vector: DataFrame, ids: DataFrame | None = None,
-           replicate: bool = False) -> DataFrame:
+def matvec(matrix: DataFrame, vector: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """``(id, value)`` = M * v for flat ``M(i, j, w)`` and ``v(id, score)``.
 
-    With ``replicate`` the vector is broadcast (row-wise dot products against
-    a replicated vector; the caller vouches for its size); otherwise it is a
-    shuffle join on ``j``. Every id of ``ids`` (default: the vector's ids)
+    The join is on ``j``, the link source, whose entries are bounded by the
+    length of one page. Every id of ``ids`` (default: the vector's ids)
     gets a row, 0.0 when its matrix row is empty.
     """
     v = vector.select(F.col("id").alias("j"), "score")
-    if replicate:
-        v = F.broadcast(v)
     sums = (matrix.join(v, "j").groupBy(F.col("i").alias("id"))
             .agg(F.sum(F.col("w") * F.col("score")).alias("value")))
     keys = (ids if ids is not None else vector).select("id")
@@ -94,17 +79,14 @@ def matvec_by_columns(cols: DataFrame, vector: DataFrame) -> DataFrame:
             .select("id", F.coalesce("value", F.lit(0.0)).alias("value")))
 
 
-def matrix_rank_graph(matrix: DataFrame, dictionary: DataFrame, layout: str = "row",
-                      dangling: str = "all", partitions: int | None = None,
-                      broadcast_rows: int = BROADCAST_VECTOR_ROWS) -> RankGraph:
+def matrix_rank_graph(matrix: DataFrame, dictionary: DataFrame, dangling: str = "all",
+                      partitions: int | None = None) -> RankGraph:
     """A rank graph on integer ids from a flat matrix and the dictionary.
 
-    ``layout='row'`` keeps the matrix partitioned by row and replicates the
-    rank vector when it has at most ``broadcast_rows`` entries, so the sums by
-    row need no shuffle; ``layout='column'`` (or a larger vector) partitions
-    the matrix by column and joins it with the co-partitioned vector.
+    The matrix is partitioned by column (link source) at every size: columns are
+    short, while a hub's row would fill one partition.
     """
-    p = _partitions(matrix, partitions, None if partitions else matrix.count())
+    p = bucket_count(matrix, partitions)
     folder = fresh_dir(matrix.sparkSession, "matrix-ranks")
     sources = matrix.select(F.col("j").alias("id")).distinct().withColumn("_has_out", F.lit(True))
     verts = dictionary.select("id").join(sources, "id", "left")
@@ -116,13 +98,11 @@ def matrix_rank_graph(matrix: DataFrame, dictionary: DataFrame, layout: str = "r
         raise ValueError("matrix ranks spread all dangling mass or none")
     verts = bucketed(verts.select(F.col("id").alias("name"), spread.alias("spread")),
                      f"{folder}/vertices", "name", p)
-    n = verts.count()
+    n = max(1, verts.count())
     verts = verts.withColumn("start", F.lit(1.0 / n))
-    replicate = layout == "row" and n <= broadcast_rows
-    key = "dst" if replicate else "src"
     weights = bucketed(matrix.select(F.col("j").alias("src"), F.col("i").alias("dst"), "w"),
-                       f"{folder}/weights", key, p)
-    return RankGraph(weights, verts, n, p, folder, broadcast_ranks=replicate)
+                       f"{folder}/weights", "src", p)
+    return RankGraph(weights, verts, n, p, folder)
 
 
 def decode_ids(vector: DataFrame, dictionary: DataFrame) -> DataFrame:

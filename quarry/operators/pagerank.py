@@ -6,13 +6,11 @@ to v, repeats adding up) and ``D`` is the score held by the vertices whose
 mass is spread evenly.
 
 Plan per round: the weighted edges are written once as a table bucketed by
-source, the vertices as a table bucketed by name, and every round's ranks as
-a table bucketed by name with the same bucket count. The edge-rank join is
-therefore bucket to bucket with no shuffle, the contributions are combined
-map-side before the one shuffle by target, and the join with the vertices
-reuses that shuffle's partitioning. Each round's table lives in the shared
-folder, so the plan stays the same size however many rounds run and a lost
-executor costs at most one round.
+source, the vertices as a table bucketed by name. Only the ranks, one row per
+vertex, are shuffled to meet the edges; contributions are combined map-side
+before the shuffle by target. Each round's ranks live in the shared folder, so
+the plan stays the same size however many rounds run and a lost executor costs
+at most one round.
 """
 
 from __future__ import annotations
@@ -36,31 +34,18 @@ class RankGraph(NamedTuple):
     ``weights``: ``(src, dst, w)`` partitioned by src. ``vertices``:
     ``(name, spread, start)`` partitioned by name, where ``spread`` marks the
     vertices whose score is spread evenly over all N and ``start`` is the
-    initial score. ``n``: the N of the formula. ``broadcast_ranks``: replicate
-    the rank vector to every task instead of joining co-partitioned data; only
-    set when the vector's row count is known to be small.
+    initial score. ``n``: the N of the formula, at least 1.
     """
     weights: DataFrame
     vertices: DataFrame
     n: int
     partitions: int
     folder: str
-    broadcast_ranks: bool = False
 
 
-# Edge rows per bucket when the bucket count is derived from the data size.
-ROWS_PER_BUCKET = 1_000_000
-
-
-def _partitions(df: DataFrame, partitions: int | None, rows: int | None = None) -> int:
-    """Bucket count: as given, else enough for ``rows`` at ``ROWS_PER_BUCKET``
-    each, never more than the session's shuffle partitions."""
-    if partitions:
-        return partitions
-    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if rows is None:
-        return most
-    return max(1, min(most, -(-rows // ROWS_PER_BUCKET)))
+def bucket_count(df: DataFrame, partitions: int | None) -> int:
+    """Buckets of the edge and vertex tables: as given, else the session's shuffle partitions."""
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def prepare(crawled: DataFrame, edges: DataFrame, dangling: str = "all",
@@ -72,7 +57,7 @@ def prepare(crawled: DataFrame, edges: DataFrame, dangling: str = "all",
     ``universe``: who counts in N and starts at 1/N -- ``all`` vertices or
     only ``crawled`` pages (ghosts then start at 0).
     """
-    p = _partitions(crawled, partitions, None if partitions else edges.count())
+    p = bucket_count(crawled, partitions)
     folder = fresh_dir(crawled.sparkSession, "ranks")
     verts = vertex_table(crawled, edges)
     spread = {"all": F.col("kind") != "page", "ghosts": F.col("kind") == "ghost",
@@ -80,7 +65,7 @@ def prepare(crawled: DataFrame, edges: DataFrame, dangling: str = "all",
     counted = {"all": F.lit(True), "crawled": F.col("kind") != "ghost"}[universe]
     verts = bucketed(verts.select("name", spread.alias("spread"), counted.alias("_counted")),
                      f"{folder}/vertices", "name", p)
-    n = verts.where("_counted").count()
+    n = max(1, verts.where("_counted").count())
     verts = verts.select("name", "spread",
                          F.when(F.col("_counted"), F.lit(1.0 / n)).otherwise(F.lit(0.0)).alias("start"))
     weights = bucketed(edge_weights(edges), f"{folder}/weights", "src", p)
@@ -99,8 +84,6 @@ def start_ranks(graph: RankGraph) -> DataFrame:
 def received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``(name, s)``: the sum each vertex receives from ``ranks`` along edges."""
     scores = ranks.select(F.col("name").alias("src"), "score")
-    if graph.broadcast_ranks:
-        scores = F.broadcast(scores)
     contrib = (graph.weights.join(scores, "src")
                .select(F.col("dst").alias("name"), (F.col("w") * F.col("score")).alias("c")))
     return contrib.groupBy("name").agg(F.sum("c").alias("s"))

@@ -6,7 +6,7 @@ the ``page_dump`` table in ``folder``.
 
 Command line::
 
-    python -m quarry.plans.ranking <method> <dump folder> <output folder>
+    python -m quarry.plans.ranking <method> <dump folder> <output folder> [rounds]
 
 with method ``damped`` (default form), ``unnormalized``, ``matrix-rows`` or
 ``matrix-columns``.
@@ -40,7 +40,7 @@ def top_k(ranks: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def _uniform(graph: LinkGraph) -> DataFrame:
     verts = G.graph_vertices(graph.crawled, graph.edges)
-    return verts.select("name", F.lit(1.0 / verts.count()).alias("score"))
+    return verts.select("name", F.lit(1.0 / max(1, verts.count())).alias("score"))
 
 
 def uniform_ranks(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,15 +193,13 @@ def _dictionary_and_matrix(graph: LinkGraph):
 
 
 def _uniform_vector(dictionary: DataFrame) -> DataFrame:
-    return dictionary.select("id", F.lit(1.0 / dictionary.count()).alias("score"))
+    return dictionary.select("id", F.lit(1.0 / max(1, dictionary.count())).alias("score"))
 
 
 def matvec_by_row(spark: SparkSession, folder: str) -> DataFrame:
     """Row-grouped transition matrix times the uniform vector."""
     dictionary, matrix = _dictionary_and_matrix(graph_of(spark, folder, materialize=True))
-    n = dictionary.count()
-    return M.matvec(M.rows_to_flat(M.group_rows(matrix)), _uniform_vector(dictionary),
-                    replicate=n <= M.BROADCAST_VECTOR_ROWS)
+    return M.matvec(M.rows_to_flat(M.group_rows(matrix)), _uniform_vector(dictionary))
 
 
 def matvec_by_column(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +238,7 @@ def rank_bundle_ids(spark: SparkSession, path: str, layout: str = "rows",
     """
     dictionary, grouped, vector = stores.read_matrix_bundle(spark, path, layout)
     flat = M.rows_to_flat(grouped) if layout == "rows" else M.columns_to_flat(grouped)
-    graph = M.matrix_rank_graph(flat, dictionary, "row" if layout == "rows" else "column")
+    graph = M.matrix_rank_graph(flat, dictionary)
     start = vector.select(F.col("id").alias("name"), "score")
     ranks = R.run_rounds(graph, start, rounds, lambda g, r: R.damped_round(g, r, alpha))
     return ranks.select(F.col("name").alias("id"), "score"), dictionary
@@ -285,17 +283,17 @@ def rank_pages_matrix_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rank_pages(spark: SparkSession, dump_path: str, output_path: str,
-                   method: str = "damped", k: int = TOP_K) -> DataFrame:
-    """Dump files in, top-k ranking file out (``<output>/ranking``)."""
+                   method: str = "damped", k: int = TOP_K, rounds: int = R.ROUNDS) -> DataFrame:
+    """Dump files in, top-k ranking file after ``rounds`` rounds out (``<output>/ranking``)."""
     graph = graph_of_files(spark, dump_path)
     if method == "damped":
-        ranks, layout = R.pagerank(graph.crawled, graph.edges), "tab"
+        ranks, layout = R.pagerank(graph.crawled, graph.edges, rounds=rounds), "tab"
     elif method == "unnormalized":
-        ranks, layout = R.pagerank_unnormalized(graph.crawled, graph.edges), "tuple"
+        ranks, layout = R.pagerank_unnormalized(graph.crawled, graph.edges, rounds=rounds), "tuple"
     elif method in ("matrix-rows", "matrix-columns"):
         kind = method.split("-")[1]
         write_bundle(graph, f"{output_path}/bundle", kind)
-        ranks, dictionary = rank_bundle_ids(spark, f"{output_path}/bundle", kind)
+        ranks, dictionary = rank_bundle_ids(spark, f"{output_path}/bundle", kind, rounds=rounds)
         top = M.top_k_named(ranks, dictionary, k)
         write_ranking(top, f"{output_path}/ranking", "tab")
         return top
@@ -307,11 +305,12 @@ def run_rank_pages(spark: SparkSession, dump_path: str, output_path: str,
 
 
 def main(argv: list[str]) -> int:
-    if len(argv) != 3:
+    if len(argv) not in (3, 4):
         print(__doc__)
         return 2
     spark = build_session("rank-pages")
-    for row in run_rank_pages(spark, argv[1], argv[2], argv[0]).collect():
+    rounds = int(argv[3]) if len(argv) == 4 else R.ROUNDS
+    for row in run_rank_pages(spark, argv[1], argv[2], argv[0], rounds=rounds).collect():
         print(f"{row['name']}\t{row['score']}")
     return 0
 

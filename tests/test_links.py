@@ -188,7 +188,7 @@ def test_long_matrix_rows_are_split(spark):
     from quarry.operators import matrix as M
     m = spark.range(0, 5000).selectExpr("CAST(id AS BIGINT) AS j", "CAST(7 AS BIGINT) AS i",
                                         "1.0 / 5000 AS w")
-    grouped = M.group_rows(m, chunk=1000)
+    grouped = M.group_rows(m, parts=5)
     sizes = [len(r["entries"]) for r in grouped.collect()]
     assert sum(sizes) == 5000 and len(sizes) >= 3 and max(sizes) < 2000
     assert sorted(map(tuple, M.rows_to_flat(grouped).collect())) == sorted(map(tuple, m.select("i", "j", "w").collect()))
@@ -240,3 +240,49 @@ def test_converged_ranks_are_stable(spark, tiny_dir):
     before = {r["name"]: r["score"] for r in ranks.collect()}
     assert set(after) == set(before)
     assert max(abs(after[v] - before[v]) for v in before) <= 1e-9
+
+
+def test_first_round_queries_match_plain_python(spark, case):
+    from collections import Counter, defaultdict
+    folder, crawled, edges = case
+    vertices = crawled | {d for _, _, d in edges}
+    out = Counter(s for s, _, _ in edges)
+    assert {r["name"]: r["out_degree"] for r in L.out_degrees(spark, folder).where("out_degree > 0").collect()} == out
+    start = {r["name"]: r["score"] for r in RK.uniform_ranks(spark, folder).collect()}
+    assert start == {v: pytest.approx(1 / len(vertices)) for v in vertices}
+    share = {v: 1 / len(vertices) / n for v, n in out.items()}
+    got = sorted(tuple(r) for r in RK.link_contributions(spark, folder).collect())
+    assert [r[:2] for r in got] == sorted((s, d) for s, _, d in edges)
+    assert all(abs(r[2] - share[r[0]]) < 1e-12 for r in got)
+    incoming = defaultdict(float)
+    for s, _, d in edges:
+        incoming[d] += share[s]
+    merged = {r["name"]: r for r in RK.merge_contributions(spark, folder).collect()}
+    assert merged.keys() == vertices
+    assert all(abs(r["incoming"] - incoming[v]) < 1e-12 and len(r["links"]) == out[v] for v, r in merged.items())
+    one = bf.pagerank(crawled, edges, rounds=1)
+    step = {r["name"]: r["score"] for r in RK.pagerank_step(spark, folder).collect()}
+    assert step == {v: pytest.approx(x, abs=1e-12) for v, x in one.items()}
+    ten = bf.pagerank(crawled, edges)
+    assert RK.dangling_mass(spark, folder).first()["mass"] == pytest.approx(sum(x for v, x in ten.items() if not out[v]))
+
+
+def test_dump_without_valid_pages_gives_empty_ranks(spark, scratch):
+    spark.createDataFrame([("no colon",), ("page:<broken",)], "line string").write.parquet(f"{scratch}/page_dump.parquet")
+    for query in (RK.uniform_ranks, RK.pagerank, RK.pagerank_unnormalized, RK.matvec_by_row, RK.rank_pages_matrix):
+        assert query(spark, scratch).count() == 0
+    assert RK.dangling_mass(spark, scratch).first()["mass"] == 0.0
+
+
+def test_text_layouts_restore_unusual_names(spark, scratch):
+    from quarry.sources import stores
+    names = ["a\u0085b", "c d", "e:f|g,h"]
+    state = spark.createDataFrame([(n, 0.5, names) for n in names] + [("sink", 1.0, [])], "name string, score double, links array<string>")
+    stores.write_graph_state(state, f"{scratch}/state", "text")
+    assert sorted(stores.read_graph_state(spark, f"{scratch}/state", "text").collect()) == sorted(state.collect())
+    dictionary = spark.createDataFrame([*enumerate(names)], "id long, name string")
+    grouped = spark.createDataFrame([(0, [(1, 0.25), (2, 0.75)]), (1, [])], "i long, entries array<struct<j:long,w:double>>")
+    vector = spark.createDataFrame([(0, 0.5)], "id long, score double")
+    stores.matrix_bundle_text(dictionary, grouped, vector, f"{scratch}/bundle")
+    for got, want in zip(stores.read_matrix_bundle_text(spark, f"{scratch}/bundle"), (dictionary, grouped, vector)):
+        assert sorted(got.collect()) == sorted(want.collect())
