@@ -68,8 +68,8 @@ def sign_codes(vectors: DataFrame, id_column: str, vector_column: str) -> DataFr
             .select(F.col(id_column).cast("long").alias("id"), F.unhex(code).alias("code")))
 
 
-def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, shards: int | None = None,
-                  block_queries: int = 100_000) -> DataFrame:
+def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, least_shards: int = 16,
+                  shard_codes: int = 2_000_000, block_queries: int = 100_000) -> DataFrame:
     """The ``k`` nearest of ``codes`` (id, code) for each of ``queries`` (id, code), by Hamming distance.
 
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``distance``; ties go to the smaller
@@ -77,17 +77,16 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, shards: int
     of the query's length are all returned.
 
     Equal codes are indexed once, with their ``k`` smallest ids: no others can be
-    among the nearest. Codes are spread over ``shards`` indexes (the session's shuffle
-    partitions by default), each searched for all queries in blocks of about
-    ``block_queries``, and the shards' answers are merged.
+    among the nearest. Codes are spread over indexes of about ``shard_codes``, but
+    ``least_shards`` at least; each is searched for all queries in blocks of about
+    ``block_queries``, and their answers are merged.
 
     Rows without id or code don't count; repeated rows count once.
     """
-    spark = codes.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_id = Window.partitionBy("code").orderBy("id")
     known = materialize(codes.dropna().distinct().withColumn("place", F.row_number().over(by_id)).filter(F.col("place") <= k)
                         .groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids")), "codes")
+    shards = max(least_shards, -(-known.count() // shard_codes))
     asked = materialize(queries.dropna().select("code").distinct(), "query-codes")
     blocks = max(1, -(-asked.count() // block_queries))
     block = F.pmod(F.xxhash64("code", F.lit(1)), F.lit(blocks))
@@ -114,6 +113,8 @@ def nearest_codes(queries: DataFrame, codes: DataFrame, k: int = 10, shards: int
         return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.binary(), pa.int32(), pa.int64()))], ["code", "distance", "id"])
 
     keys = ("shard", "block", "width")
+    # a stated number of partitions, because a search takes long however few bytes it reads
+    sent, index = (x.repartition(shards * blocks, *keys) for x in (sent, index))
     found = sent.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInArrow(search, "code binary, distance int, id long")
     nearest = Window.partitionBy("code").orderBy("distance", "id")
     merged = found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)

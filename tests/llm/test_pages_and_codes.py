@@ -74,7 +74,7 @@ def test_nearest_codes_equal_brute_force(spark):
     codes = binary_search.sign_codes(spark.createDataFrame(rows, "v long, e array<double>"), "v", "e")
     assert codes.count() == 500
     asked = codes.filter("id % 25 = 0")
-    for options in ({}, {"shards": 3, "block_queries": 7}):
+    for options in ({}, {"least_shards": 3, "shard_codes": 90, "block_queries": 7}):
         got = binary_search.nearest_codes(asked, codes.union(codes.limit(5)), 10, **options).toPandas().sort_values(["query_id", "rank"])
         for i in range(0, 500, 25):
             distance = (bits != bits[i]).sum(axis=1)
