@@ -2,8 +2,12 @@
 
 Documents are cut into chunks of lines where a rolling hash of the last lines
 says so. The places depend on the lines alone, so a passage is cut alike
-wherever it stands, whatever precedes it. Chunks that occur more than once are
-compared byte by byte with their first occurrence, and only that one stays.
+wherever it stands, whatever precedes it. Of chunks that occur more than once
+and are equal byte by byte, only the first stays.
+
+Hashes and places find the repeats. The texts themselves are shuffled once, to
+meet the list of repeated chunks in them; for the comparison, each task sends
+one copy of each repeated chunk that it has.
 """
 
 from __future__ import annotations
@@ -21,7 +25,8 @@ from xxhash import xxh3_64_intdigest
 from quarry.llm.files import slices
 from quarry.session import materialize
 
-CHUNK = "doc_id long, text_hash long, start long, stop long, hash long, lines string"
+CHUNK = "doc_id long, text_hash long, start long, stop long, hash long"
+PASSAGE = "doc_id long, text_hash long, start long, hash long, is_first boolean, lines string"
 
 
 def chunk_ends(hashes: list[int], window: int = 2, every: int = 2, shortest: int = 2) -> list[int]:
@@ -54,20 +59,37 @@ def _chunks(text: str) -> Iterator[tuple[int, int, bytes]]:
             start = stop
 
 
-def _chunk_rows(docs: DataFrame, with_lines: bool) -> DataFrame:
-    """The chunks of all documents; their lines only where asked for."""
+def _chunk_places(docs: DataFrame) -> DataFrame:
+    """Place and hash of each chunk of ``docs`` (doc_id, text_hash, text)."""
     def cut(batches):
         for batch in slices(batches):
-            rows = [(i, *x) for i, text in enumerate(batch.column(2).to_pylist()) for x in _chunks(text or "")]
-            at, start, stop, lines = zip(*rows) if rows else ((), (), (), ())
+            rows = [(i, start, stop, xxh3_64_intdigest(lines)) for i, text in enumerate(batch.column(2).to_pylist())
+                    for start, stop, lines in _chunks(text or "")]
+            at, start, stop, hashes = zip(*rows) if rows else ((), (), (), ())
             at = pa.array(at, pa.int64())
             yield pa.record_batch({
                 "doc_id": batch.column(0).take(at), "text_hash": batch.column(1).take(at),
                 "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64()),
-                "hash": np.array([xxh3_64_intdigest(x) for x in lines], "uint64").view("int64"),
-                "lines": pa.array(lines if with_lines else [None] * len(lines), pa.binary()).cast(pa.string())})
+                "hash": np.array(hashes, "uint64").view("int64")})
+
+    return docs.mapInArrow(cut, CHUNK)
+
+
+def _passages(marked: DataFrame) -> DataFrame:
+    """The lines of the marked chunks of ``marked`` (doc_id, text_hash, text, marks)."""
+    def read(batches):
+        for batch in slices(batches):
+            rows = []
+            for doc_id, text_hash, text, marks in zip(*[x.to_pylist() for x in batch.columns]):
+                lines = text.split("\n")
+                rows += [(doc_id, text_hash, x["start"], x["hash"], x["is_first"], "\n".join(lines[x["start"]:x["stop"]]))
+                         for x in marks]
+            types = [pa.int64()] * 4 + [pa.bool_(), pa.string()]
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.record_batch([pa.array(x, t) for x, t in zip(columns, types)],
+                                  ["doc_id", "text_hash", "start", "hash", "is_first", "lines"])
 
-    return docs.select("doc_id", "text_hash", "text").mapInArrow(cut, CHUNK)
+    return marked.mapInArrow(read, PASSAGE)
 
 
 @F.pandas_udf(StringType())
@@ -85,41 +107,56 @@ def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
     return pd.Series([cut(*x) for x in zip(text, cuts)], dtype=object)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that an earlier place already has.
+def _marked(rows: DataFrame) -> DataFrame:
+    """``rows`` (row, own_id, own_hash) with ``marks``, the chunks whose hash occurs more than once.
 
-    Returns ``doc_id``, ``text_hash``, ``start`` and ``stop`` (line numbers from 0, the
-    stop not included). Earlier means a smaller doc_id, then a smaller text_hash,
-    then a smaller line number.
+    A mark has the chunk's ``start``, ``stop`` and ``hash``, and ``is_first`` where no
+    earlier chunk has that hash.
     """
-    keyed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
     place = F.struct("doc_id", "text_hash", "start")
-    repeated = materialize(_chunk_rows(keyed, False).groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first"))
-                           .filter("places > 1").select("hash", "first"), "repeated-chunks")
-    copies = materialize(_chunk_rows(keyed, True).join(repeated, "hash").withColumn("is_first", place.eqNullSafe(F.col("first")))
-                         .drop("first"), "chunk-copies")
-    first = copies.filter("is_first").groupBy("hash").agg(F.first("lines").alias("first_lines"))
-    return (copies.filter("NOT is_first").join(first, "hash").filter("lines = first_lines")
-            .select("doc_id", "text_hash", "start", "stop"))
+    places = materialize(_chunk_places(rows.select("own_id", "own_hash", "row.text")), "chunk-places")
+    repeated = places.groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first")).filter("places > 1")
+    mark = F.struct("start", "stop", "hash", place.eqNullSafe(F.col("first")).alias("is_first"))
+    marks = places.join(repeated, "hash").groupBy("doc_id", "text_hash").agg(F.collect_set(mark).alias("marks"))
+    return rows.join(marks, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")),
+                     "left").select("row", "own_id", "own_hash", "marks")
+
+
+def _unlike_first(marked: DataFrame) -> DataFrame:
+    """Documents with ``spared``, the starts of marked chunks that no earlier chunk equals byte by byte.
+
+    First chunks of a hash aren't among them, so there are rows only where different
+    lines have the same hash.
+    """
+    passages = _passages(marked.filter("marks IS NOT NULL").select("own_id", "own_hash", "row.text", "marks"))
+    spared = (passages.groupBy("hash", "lines")
+              .agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("place"), F.max("is_first").alias("has_first"))
+              .filter("NOT has_first").select("place.*"))
+    return materialize(spared.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("spared")), "unlike-chunks")
 
 
 def remove_repeated_passages(docs: DataFrame, removed_lines: str | None = None) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without passages that an earlier place already has.
 
-    Only chunks with two or more lines that aren't blank count; single lines stay,
-    however common. ``removed_lines`` names a column to add with the number of lines
-    taken out. A document may lose all its lines; its text is then empty.
+    Earlier means a smaller doc_id, then a smaller hash of the text, then a smaller
+    line number. Only chunks with two or more lines that aren't blank count; single
+    lines stay, however common. ``removed_lines`` names a column to add with the
+    number of lines taken out. A document may lose all its lines; its text is then
+    empty.
 
     Null, empty and one-line texts stay as they are. Rows with the same doc_id and
     text are treated as one document and stay alike. A null doc_id is the smallest.
     """
-    cuts = (repeated_passages(docs).groupBy("doc_id", "text_hash")
-            .agg(F.collect_set(F.struct("start", "stop")).alias("cuts")))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("own_id"),
-                       F.xxhash64(F.col("text").cast("string")).alias("own_hash"))
-    joined = rows.join(cuts, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(_without("row.text", "cuts"))
-    columns = [text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    text = F.col("text").cast("string")
+    rows = docs.select(F.struct(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col("doc_id").cast("long").alias("own_id"), F.xxhash64(text).alias("own_hash"))
+    marked = materialize(_marked(rows), "marked-documents")
+    joined = marked.join(_unlike_first(marked), F.col("own_id").eqNullSafe(F.col("doc_id"))
+                         & (F.col("own_hash") == F.col("text_hash")), "left")
+    spared = F.coalesce("spared", F.array().cast("array<long>"))
+    cuts = F.filter("marks", lambda x: ~x["is_first"] & ~F.array_contains(spared, x["start"]))
+    joined = joined.select("row", cuts.alias("cuts"))
+    columns = [_without("row.text", "cuts").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     if removed_lines:
         lines = F.aggregate("cuts", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
         columns.append(F.coalesce(lines, F.lit(0)).alias(removed_lines))

@@ -147,6 +147,14 @@ def test_repeated_passages_go_but_for_the_first(spark, odd, none):
     assert repeated_lines.remove_repeated_passages(none).count() == 0
 
 
+def test_unlike_passages_with_one_hash_stay(spark):
+    texts = ["a\nb", "c\nd", "c\nd", "a\nb"]
+    rows = [((x,), i, i, [(0, 2, 7, i == 0)]) for i, x in enumerate(texts)]
+    marked = spark.createDataFrame(rows, "row struct<text string>, own_id long, own_hash long, "
+                                         "marks array<struct<start long, stop long, hash long, is_first boolean>>")
+    assert [(r.doc_id, r.spared) for r in repeated_lines._unlike_first(marked).collect()] == [(1, [0])]
+
+
 def test_benchmark_items_are_found_with_edits(spark, odd, none):
     pick = random.Random(5)
     words = [f"w{i}" for i in range(2000)]
