@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.functions.columns import strict_long, year_of
 
@@ -214,3 +215,27 @@ def latest_readings(rows: DataFrame) -> DataFrame:
             .select(*OBSERVATION_KEY, F.col("_b.value").alias("value"),
                     F.col("_b.source_file").alias("source_file"),
                     F.col("_b.received_at").alias("received_at")))
+
+
+def monthly_anomalies(raw: DataFrame) -> DataFrame:
+    """``(year, month, element, n_stations, anomaly)``: departures from what is usual, over all stations.
+
+    Uses the latest reading per station, day and element. A station's usual value is
+    its mean in that calendar month over all years; ``anomaly`` is the median of the
+    stations' departures from it, so a station counts once however often it reports.
+    Rows whose date isn't a real day or whose value isn't an integer are left out.
+    """
+    date = F.col("obs_date")
+    real_day = date.rlike(r"\A[0-9]{8}\z") & F.try_to_timestamp(date, F.lit("yyyyMMdd")).isNotNull()
+    readings = (latest_readings(raw.where(F.col("element").isin(*TEMPERATURE_ELEMENTS) & real_day))
+                .select("station", "element", F.substring(date, 1, 4).try_cast("int").alias("year"),
+                        F.substring(date, 5, 2).try_cast("int").alias("month"),
+                        strict_long(F.col("value")).cast("double").alias("value"))
+                .where(F.col("value").isNotNull()))
+    months = readings.groupBy("station", "element", "year", "month").agg(
+        F.sum("value").alias("total"), F.count("*").alias("n"))
+    years = Window.partitionBy("station", "element", "month")
+    usual = F.sum("total").over(years) / F.sum("n").over(years)
+    return (months.select("year", "month", "element", (F.col("total") / F.col("n") - usual).alias("departure"))
+            .groupBy("year", "month", "element")
+            .agg(F.count("*").alias("n_stations"), F.median("departure").alias("anomaly")))

@@ -133,13 +133,23 @@ def split_patches(spark: SparkSession, folder: str) -> DataFrame:
     return assign_split(_patches(spark, folder).select("patch_id").distinct())
 
 
-def write_splits(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write each set to its own folder (``split=train`` ...), replacing old output."""
-    writer = df.write.mode("overwrite").partitionBy("split")
-    if fmt == "parquet":
-        writer.parquet(path)
-    else:
-        raise ValueError(f"unknown format {fmt!r}")
+def write_patch_sets(patches: DataFrame, path: str) -> None:
+    """Write one row per sound patch to ``<path>/sets/split=<name>``, the others to ``<path>/quarantine``.
+
+    Earlier output there is replaced.
+    """
+    assign_split(VO.valid_patches(patches)).write.mode("overwrite").partitionBy("split").parquet(f"{path}/sets")
+    VO.patch_quarantine(patches).dropDuplicates(["patch_id"]).write.mode("overwrite").parquet(f"{path}/quarantine")
+
+
+def prepare_patch_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Patches written to their sets or set aside: where each went, and why if set aside."""
+    path = fresh_dir(spark, "patch-sets")
+    write_patch_sets(_patches(spark, folder), path)
+    reason = F.when(F.col("reason") == "nan", "NaN").otherwise("wrong length")
+    return (spark.read.parquet(f"{path}/sets")
+            .select("patch_id", F.col("split").alias("destination"), F.lit(None).cast("string").alias("reason"))
+            .union(spark.read.parquet(f"{path}/quarantine").select("patch_id", F.lit("quarantine"), reason)))
 
 
 def run_split(spark: SparkSession, input_path: str, output_path: str, seed: int = SEED) -> None:

@@ -14,9 +14,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import text as T
-from quarry.session import build_session
+from quarry.session import build_session, fresh_dir
 from quarry.sources.readers import read_lines, read_table
-from quarry.sources.reports import word_count_lines, write_lines
+from quarry.sources.reports import read_report, word_count_lines, write_lines
 
 TABLE = "text_lines"
 
@@ -40,6 +40,17 @@ SELECT word, count(*) AS n FROM (SELECT unnest(ws) AS word FROM w) GROUP BY word
 TOP_WORDS_SQL = WORD_COUNT_SQL.replace("GROUP BY word", "GROUP BY word ORDER BY n DESC, word LIMIT 100")
 
 
+FILE_WORD_WEIGHTS_SQL = _WORDS + """
+, counts AS (SELECT file, word, count(*) AS n FROM (SELECT file, unnest(ws) AS word FROM w) GROUP BY file, word)
+SELECT file, word, n, n_files, n * ln((SELECT count(DISTINCT file) FROM text_lines) / n_files) AS weight
+FROM counts JOIN (SELECT word, count(*) AS n_files FROM counts GROUP BY word) USING (word)
+"""
+
+WORD_COUNT_TEXT_SQL = _WORDS + """
+SELECT word || chr(9) || count(*) AS line FROM (SELECT unnest(ws) AS word FROM w) GROUP BY word
+"""
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
 
@@ -54,6 +65,18 @@ def word_count_report(spark: SparkSession, folder: str) -> DataFrame:
     return T.word_count(_lines(spark, folder))
 
 
+def word_count_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the word count report, read back from its files."""
+    path = fresh_dir(spark, "word-count-report")
+    write_lines(word_count_lines(word_count_report(spark, folder)), path)
+    return read_report(spark, path)
+
+
+def file_word_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file's words, weighted by how characteristic they are of it."""
+    return T.file_word_weights(_lines(spark, folder))
+
+
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 most frequent words."""
     return T.top_words(T.word_count(_lines(spark, folder)))

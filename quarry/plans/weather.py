@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import strict_long
 from quarry.operators import observations as obs
+from quarry.operators.feed_tables import load_feed, loaded_table
 from quarry.operators.upserts import (SUMMARY_SCHEMA, current_readings, merge_all,
                                       stored_table, upsert_latest_observations,
                                       upsert_station_summaries)
@@ -121,6 +122,33 @@ FROM (SELECT *, row_number() OVER (
 WHERE rn = 1
 """
 
+LOAD_FEED_SQL = """
+SELECT source_file, count(*) AS n_rows, count(*) FILTER (reason = 'good') AS n_good,
+       count(*) FILTER (reason = 'missing_element') AS n_missing_element,
+       count(*) FILTER (reason = 'missing_value') AS n_missing_value,
+       count(*) FILTER (reason = 'bad_value') AS n_bad_value
+FROM (SELECT source_file,
+             CASE WHEN element IS NULL THEN 'missing_element' WHEN value IS NULL THEN 'missing_value'
+                  WHEN regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL THEN 'good'
+                  ELSE 'bad_value' END AS reason
+      FROM observations)
+GROUP BY source_file
+"""
+
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH latest AS ({LATEST_OBSERVATIONS_SQL}),
+readings AS (
+  SELECT station, element, CAST(substr(obs_date, 1, 4) AS INTEGER) AS year,
+         CAST(substr(obs_date, 5, 2) AS INTEGER) AS month, TRY_CAST(value AS BIGINT) AS value
+  FROM latest
+  WHERE element IN ('TMIN', 'TMAX') AND regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+    AND regexp_full_match(obs_date, '[0-9]{{8}}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL),
+usual AS (SELECT station, element, month, avg(value) AS usual FROM readings GROUP BY ALL),
+monthly AS (SELECT station, element, year, month, avg(value) AS mean FROM readings GROUP BY ALL)
+SELECT year, month, element, count(*) AS n_stations, median(mean - usual) AS anomaly
+FROM monthly JOIN usual USING (station, element, month) GROUP BY year, month, element
+"""
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
@@ -186,6 +214,25 @@ def station_series_report(spark: SparkSession, folder: str) -> DataFrame:
     return obs.station_series(_temps(spark, folder))
 
 
+def station_series_report_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the yearly station report, read back from its files."""
+    path = fresh_dir(spark, "station-series-report")
+    reports.write_lines(reports.station_series_lines(station_series_report(spark, folder)), path)
+    return reports.read_report(spark, path)
+
+
+def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer or colder than usual each month was, over all stations."""
+    return obs.monthly_anomalies(_raw(spark, folder))
+
+
+def load_observation_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed loaded into tables of readings and of rows set aside; counts per feed file."""
+    store = fresh_dir(spark, "observation-feed")
+    load_feed(spark, _raw(spark, folder), store)
+    return loaded_table(spark, store, "files")
+
+
 def global_temperature_means(spark: SparkSession, folder: str) -> DataFrame:
     """Mean TMAX and mean TMIN over everything."""
     return obs.global_means(_temps(spark, folder))

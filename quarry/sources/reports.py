@@ -74,6 +74,5 @@ def write_ranking(ranks: DataFrame, path: str, layout: str = "tab") -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``key<TAB>value`` report back as ``(key, value)`` text."""
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(parts[0].alias("key"), parts[1].alias("value"))
+    """The lines of a report as ``line``; only a line feed ends one."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

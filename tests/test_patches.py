@@ -118,3 +118,14 @@ def test_csv_jobs(spark, small_dir, scratch):
     assert sum(counts.values()) == spark.read.text(csv).count()
     metrics = PT.run_classify(spark, out, os.path.join(scratch, "model-out")).first()
     assert metrics["n"] == counts["validate"]
+
+
+def test_every_patch_goes_to_one_set_or_is_set_aside(spark, odd_dir):
+    patches = spark.read.parquet(f"{odd_dir}/patches.parquet")
+    got = {row["patch_id"]: row for row in PT.prepare_patch_sets(spark, odd_dir).collect()}
+    sets = {row["patch_id"]: row["split"] for row in PT.split_patches(spark, odd_dir).collect()}
+    assert got.keys() == sets.keys() == {row["patch_id"] for row in patches.select("patch_id").collect()}
+    for row in patches.collect():
+        values, found = row["features"], got[row["patch_id"]]
+        reason = "wrong length" if len(values) != 3087 else "NaN" if any(x is None or x != x for x in values) else None
+        assert (found["destination"], found["reason"]) == ("quarantine" if reason else sets[row["patch_id"]], reason)

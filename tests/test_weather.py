@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import observations as obs
 from quarry.operators import upserts as U
+from quarry.operators.feed_tables import load_feed, loaded_table
 from quarry.plans import weather as W
 from quarry.sources.readers import OBSERVATION_SCHEMA, read_observation_csv
 from quarry.sources import reports
@@ -200,3 +202,35 @@ def test_merging_file_by_file_keeps_readings_without_a_date(spark, scratch, monk
     assert U.upsert_latest_observations(spark, feed, parts, max_files=1) == 1
     got = sorted(map(str, U.current_readings(spark, parts).collect()))
     assert got == sorted(map(str, U.current_readings(spark, whole).collect())) and len(got) == 4
+
+
+def test_loading_a_feed_file_again_replaces_its_rows(spark, odd_dir, scratch):
+    feed = spark.read.parquet(f"{odd_dir}/observations.parquet")
+    load_feed(spark, feed, scratch)
+    tables = ("readings", "quarantine", "files")
+    before = [sorted(map(str, loaded_table(spark, scratch, name).collect())) for name in tables]
+    assert len(before[0]) + len(before[1]) == feed.count() and before[1]
+    one = feed.where(F.col("source_file") == feed.first()["source_file"])
+    load_feed(spark, one, scratch)
+    assert [sorted(map(str, loaded_table(spark, scratch, name).collect())) for name in tables] == before
+    load_feed(spark, one.withColumn("value", F.lit("x")), scratch)
+    files = {r["source_file"]: r for r in loaded_table(spark, scratch, "files").collect()}
+    assert len(files) == len(before[2]) and files[one.first()["source_file"]]["n_good"] == 0
+
+
+def test_station_series_lines_are_written_in_the_shortest_digits(spark, small_dir):
+    def written(x):
+        if x != x or x == 0 or 1e-3 <= abs(x) < 1e7:
+            return "NaN" if x != x else repr(x)
+        sign, digits, exponent = Decimal(repr(x)).normalize().as_tuple()
+        first, *rest = map(str, digits)
+        return f"{'-' * sign}{first}.{''.join(rest) or 0}E{len(rest) + exponent}"
+
+    def line(row):
+        means = [[float("nan") if x is None else x for x in (y["mean_tmin"], y["mean_tmax"])] for y in row["series"]]
+        text = [written(x) for pair in means for x in pair]
+        return row["station"] + "\t" + "".join(
+            f"({y['year']}, {text[2 * i]}, {text[2 * i + 1]})" for i, y in enumerate(row["series"]))
+
+    got = [row["line"] for row in W.station_series_report_text(spark, small_dir).collect()]
+    assert sorted(got) == sorted(map(line, W.station_series_report(spark, small_dir).collect()))
