@@ -129,3 +129,22 @@ def test_every_patch_goes_to_one_set_or_is_set_aside(spark, odd_dir):
         values, found = row["features"], got[row["patch_id"]]
         reason = "wrong length" if len(values) != 3087 else "NaN" if any(x is None or x != x for x in values) else None
         assert (found["destination"], found["reason"]) == ("quarantine" if reason else sets[row["patch_id"]], reason)
+
+
+def test_forest_queries_agree_with_each_other(spark, small_dir):
+    valid = {row["patch_id"]: row["label"] for row in PT.valid_patches(spark, small_dir).select("patch_id", "label").collect()}
+    hard = {row["patch_id"]: row for row in PT.predict_patches(spark, small_dir).collect()}
+    assert hard.keys() == valid.keys()
+    assert all(row["prediction"] in (0.0, 1.0) for row in hard.values())
+    saved = PT.saved_model_roundtrip(spark, small_dir).collect()
+    assert {row["patch_id"] for row in saved} == valid.keys()
+    assert all(row["prediction"] == row["prediction_loaded"] == hard[row["patch_id"]]["prediction"] for row in saved)
+    unlabelled = {row["patch_id"]: row["prediction"] for row in PT.score_unlabelled_patches(spark, small_dir).collect()}
+    assert unlabelled == {i: hard[i]["prediction"] for i, label in valid.items() if label is None}
+
+
+def test_described_trees_have_one_leaf_more_than_splits(spark, small_dir):
+    trees = PT.train_forest(spark, small_dir).collect()
+    assert {row["tree"] for row in trees} == set(range(128))
+    assert all(row["nodes"] == 2 * row["leaves"] - 1 for row in trees)
+    assert PT.describe_forest(spark, small_dir).count() == sum(row["nodes"] for row in trees)
