@@ -1,70 +1,49 @@
 """Removal of multi-line passages that repeat across a collection.
 
-Documents are cut into chunks of lines where a rolling hash of the last lines
-says so. The places depend on the lines alone, so a passage is cut alike
-wherever it stands, whatever precedes it. Of chunks that occur more than once
-and are equal byte by byte, only the first stays.
+A passage of two or more lines repeats where each two neighbouring lines of it do.
+So every two neighbouring lines are looked up, blank lines not counted, and a line
+goes if it is in a pair that an earlier place has, byte by byte. Passages are found
+whole like this, whatever their length and whatever stands around them.
 
 Hashes and places find the repeats. The texts themselves are shuffled once, to
-meet the list of repeated chunks in them; for the comparison, each task sends
-one copy of each repeated chunk that it has.
+meet the list of repeated pairs in them; for the comparison, each task sends
+one copy of each repeated pair that it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from quarry.llm.files import slices
 from quarry.session import materialize
 
-CHUNK = "doc_id long, text_hash long, start long, stop long, hash long"
+PAIR = "doc_id long, text_hash long, start long, stop long, hash long"
 PASSAGE = "doc_id long, text_hash long, start long, hash long, is_first boolean, lines string"
 
 
-def chunk_ends(hashes: list[int], window: int = 2, every: int = 2, shortest: int = 2) -> list[int]:
-    """Ends of the chunks of a document with these line hashes.
+def _pairs(text: str) -> Iterator[tuple[int, int, bytes]]:
+    """First line, end and bytes of each two neighbouring lines that aren't blank, with the blank lines between them."""
+    lines = text.split("\n")
+    filled = [i for i, x in enumerate(lines) if x.strip()]
+    for start, last in pairwise(filled):
+        yield start, last + 1, "\n".join(lines[start:last + 1]).encode("utf-8", "surrogatepass")
 
-    A chunk ends after a line if the hash of the last ``window`` line hashes is
-    divisible by ``every``. Chunks have ``shortest`` lines at least; fewer lines at
-    the end of a document belong to the chunk before them.
-    """
-    ends, last = [], 0
-    for i in range(window, len(hashes) + 1):
-        if i - last >= shortest and i + shortest <= len(hashes):
-            rolled = 0
-            for x in hashes[i - window:i]:
-                rolled = (rolled * 0x9E3779B97F4A7C15 + x) & 0xFFFFFFFFFFFFFFFF
-            if (rolled >> 24) % every == 0:
-                ends.append(i)
-                last = i
-    return [*ends, len(hashes)]
-
-
-def _chunks(text: str) -> Iterator[tuple[int, int, bytes]]:
-    """First line, end and bytes of the chunks with two or more lines that aren't blank."""
-    lines = text.encode("utf-8", "surrogatepass").split(b"\n")
-    start = 0
-    if len(lines) > 1:
-        for stop in chunk_ends([xxh3_64_intdigest(x) for x in lines]):
-            if sum(1 for x in lines[start:stop] if x.strip()) > 1:
-                yield start, stop, b"\n".join(lines[start:stop])
-            start = stop
-
-
-def _chunk_places(docs: DataFrame) -> DataFrame:
-    """Place and hash of each chunk of ``docs`` (doc_id, text_hash, text)."""
+
+def _pair_places(docs: DataFrame) -> DataFrame:
+    """Place and hash of each pair of lines of ``docs`` (doc_id, text_hash, text)."""
     def cut(batches):
         for batch in slices(batches):
             rows = [(i, start, stop, xxh3_64_intdigest(lines)) for i, text in enumerate(batch.column(2).to_pylist())
-                    for start, stop, lines in _chunks(text or "")]
+                    for start, stop, lines in _pairs(text or "")]
             at, start, stop, hashes = zip(*rows) if rows else ((), (), (), ())
             at = pa.array(at, pa.int64())
             yield pa.record_batch({
@@ -72,11 +51,11 @@ def _chunk_places(docs: DataFrame) -> DataFrame:
                 "start": pa.array(start, pa.int64()), "stop": pa.array(stop, pa.int64()),
                 "hash": np.array(hashes, "uint64").view("int64")})
 
-    return docs.mapInArrow(cut, CHUNK)
+    return docs.mapInArrow(cut, PAIR)
 
 
 def _passages(marked: DataFrame) -> DataFrame:
-    """The lines of the marked chunks of ``marked`` (doc_id, text_hash, text, marks)."""
+    """The lines of the marked pairs of ``marked`` (doc_id, text_hash, text, marks)."""
     def read(batches):
         for batch in slices(batches):
             rows = []
@@ -92,29 +71,44 @@ def _passages(marked: DataFrame) -> DataFrame:
     return marked.mapInArrow(read, PASSAGE)
 
 
-@F.pandas_udf(StringType())
-def _without(text: pd.Series, cuts: pd.Series) -> pd.Series:
-    """Texts without the lines from each cut's start up to its stop."""
-    def cut(text, cuts):
-        if text is None or cuts is None:
-            return text
-        kept, at, lines = [], 0, text.split("\n")
-        for x in sorted(cuts, key=lambda x: x["start"]):
-            kept += lines[at:x["start"]]
-            at = x["stop"]
-        return "\n".join(kept + lines[at:])
+def cut(text: str, marks: Iterable[dict], spared: Iterable[int] = ()) -> tuple[str, int]:
+    """``text`` without the lines of its marked pairs that an earlier place has, and the number of lines taken out.
 
-    return pd.Series([cut(*x) for x in zip(text, cuts)], dtype=object)
+    Pairs that are first, or start at a line in ``spared``, stay. Where the same line
+    stands three times or more in a row, a pair may overlap the first one like it and
+    then loses only what lies behind that. Blank lines go with the line before them.
+    """
+    lines, spared = text.split("\n"), set(spared)
+    stays = {x["hash"]: x["stop"] for x in marks if x["is_first"] or x["start"] in spared}
+    gone = [False] * len(lines)
+    for x in marks:
+        if not x["is_first"] and x["start"] not in spared:
+            for i in range(max(x["start"], min(stays.get(x["hash"], 0), x["stop"])), x["stop"]):
+                gone[i] = True
+    for i in range(1, len(lines)):
+        gone[i] = gone[i] or gone[i - 1] and not lines[i].strip()
+    kept = [x for x, out in zip(lines, gone) if not out]
+    if any(gone) and not any(x.strip() for x in kept):
+        kept = []
+    return "\n".join(kept), len(lines) - len(kept)
+
+
+@F.pandas_udf(StructType([StructField("text", StringType()), StructField("removed", LongType())]))
+def _without(text: pd.Series, marks: pd.Series, spared: pd.Series) -> pd.DataFrame:
+    """Texts after ``cut``, and how many lines it took out."""
+    rows = [(x, 0) if x is None or own is None else cut(x, own, () if stay is None else stay)
+            for x, own, stay in zip(text, marks, spared)]
+    return pd.DataFrame({"text": pd.Series([x for x, _ in rows], dtype=object), "removed": pd.Series([n for _, n in rows], dtype="int64")})
 
 
 def _marked(rows: DataFrame) -> DataFrame:
-    """``rows`` (row, own_id, own_hash) with ``marks``, the chunks whose hash occurs more than once.
+    """``rows`` (row, own_id, own_hash) with ``marks``, the pairs whose hash occurs more than once.
 
-    A mark has the chunk's ``start``, ``stop`` and ``hash``, and ``is_first`` where no
-    earlier chunk has that hash.
+    A mark has the pair's ``start``, ``stop`` and ``hash``, and ``is_first`` where no
+    earlier pair has that hash.
     """
     place = F.struct("doc_id", "text_hash", "start")
-    places = materialize(_chunk_places(rows.select("own_id", "own_hash", "row.text")), "chunk-places")
+    places = materialize(_pair_places(rows.select("own_id", "own_hash", "row.text")), "pair-places")
     repeated = places.groupBy("hash").agg(F.count("*").alias("places"), F.min(place).alias("first")).filter("places > 1")
     mark = F.struct("start", "stop", "hash", place.eqNullSafe(F.col("first")).alias("is_first"))
     marks = places.join(repeated, "hash").groupBy("doc_id", "text_hash").agg(F.collect_set(mark).alias("marks"))
@@ -123,26 +117,26 @@ def _marked(rows: DataFrame) -> DataFrame:
 
 
 def _unlike_first(marked: DataFrame) -> DataFrame:
-    """Documents with ``spared``, the starts of marked chunks that no earlier chunk equals byte by byte.
+    """Documents with ``spared``, the starts of marked pairs that no earlier pair equals byte by byte.
 
-    First chunks of a hash aren't among them, so there are rows only where different
+    First pairs of a hash aren't among them, so there are rows only where different
     lines have the same hash.
     """
     passages = _passages(marked.filter("marks IS NOT NULL").select("own_id", "own_hash", "row.text", "marks"))
     spared = (passages.groupBy("hash", "lines")
               .agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("place"), F.max("is_first").alias("has_first"))
               .filter("NOT has_first").select("place.*"))
-    return materialize(spared.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("spared")), "unlike-chunks")
+    return materialize(spared.groupBy("doc_id", "text_hash").agg(F.collect_set("start").alias("spared")), "unlike-pairs")
 
 
 def remove_repeated_passages(docs: DataFrame, removed_lines: str | None = None) -> DataFrame:
     """``docs`` (doc_id, text and any other columns) without passages that an earlier place already has.
 
     Earlier means a smaller doc_id, then a smaller hash of the text, then a smaller
-    line number. Only chunks with two or more lines that aren't blank count; single
-    lines stay, however common. ``removed_lines`` names a column to add with the
-    number of lines taken out. A document may lose all its lines; its text is then
-    empty.
+    line number. A passage has two or more lines that aren't blank; single lines
+    stay, however common. Blank lines within a passage must be alike too.
+    ``removed_lines`` names a column to add with the number of lines taken out. A
+    document may lose all its lines; its text is then empty.
 
     Null, empty and one-line texts stay as they are. Rows with the same doc_id and
     text are treated as one document and stay alike. A null doc_id is the smallest.
@@ -153,11 +147,8 @@ def remove_repeated_passages(docs: DataFrame, removed_lines: str | None = None)
     marked = materialize(_marked(rows), "marked-documents")
     joined = marked.join(_unlike_first(marked), F.col("own_id").eqNullSafe(F.col("doc_id"))
                          & (F.col("own_hash") == F.col("text_hash")), "left")
-    spared = F.coalesce("spared", F.array().cast("array<long>"))
-    cuts = F.filter("marks", lambda x: ~x["is_first"] & ~F.array_contains(spared, x["start"]))
-    joined = joined.select("row", cuts.alias("cuts"))
-    columns = [_without("row.text", "cuts").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    joined = joined.select("row", _without("row.text", "marks", "spared").alias("left"))
+    columns = [F.col("left.text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
     if removed_lines:
-        lines = F.aggregate("cuts", F.lit(0).cast("long"), lambda n, x: n + x["stop"] - x["start"])
-        columns.append(F.coalesce(lines, F.lit(0)).alias(removed_lines))
+        columns.append(F.col("left.removed").alias(removed_lines))
     return joined.select(*columns)

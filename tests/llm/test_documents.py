@@ -147,6 +147,26 @@ def test_repeated_passages_go_but_for_the_first(spark, odd, none):
     assert repeated_lines.remove_repeated_passages(none).count() == 0
 
 
+def repeating(gap):
+    """Documents that share passages of several lengths, lines joined by ``gap``, and their texts without repeats."""
+    docs, want = [], []
+    for n in (2, 3, 4, 5, 40):
+        passage = gap.join(f"line {i} of {n} lines" for i in range(n))
+        for copy in range(2):
+            parts = [f"own start {len(docs)}", passage, f"own end {len(docs)}"]
+            docs.append((len(docs), gap.join(parts)))
+            want.append(gap.join(parts[::2] if copy else parts))
+    return docs, dict(enumerate(want))
+
+
+def test_short_passages_go_whole(spark):
+    docs, want = repeating("\n")
+    docs += [(100, "same\nsame\nsame"), (101, "x\nsame\nsame\nsame")]
+    got = repeated_lines.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), "gone").collect()
+    assert {r.doc_id: r.text for r in got} == want | {100: "same\nsame", 101: "x"}
+    assert {r.doc_id: r.gone for r in got if r.doc_id >= 100} == {100: 1, 101: 3}
+
+
 def test_unlike_passages_with_one_hash_stay(spark):
     texts = ["a\nb", "c\nd", "c\nd", "a\nb"]
     rows = [((x,), i, i, [(0, 2, 7, i == 0)]) for i, x in enumerate(texts)]
