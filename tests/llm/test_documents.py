@@ -167,6 +167,14 @@ def test_short_passages_go_whole(spark):
     assert {r.doc_id: r.gone for r in got if r.doc_id >= 100} == {100: 1, 101: 3}
 
 
+def test_passages_with_blank_lines_go_whole(spark):
+    docs, want = repeating("\n\n")
+    docs += [(100, "one\ntwo"), (101, "\n\none\ntwo\n\n")]
+    got = repeated_lines.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), "gone").collect()
+    assert {r.doc_id: r.text for r in got} == want | {100: "one\ntwo", 101: ""}
+    assert {r.doc_id: r.gone for r in got if r.doc_id >= 100} == {100: 0, 101: 6}
+
+
 def test_unlike_passages_with_one_hash_stay(spark):
     texts = ["a\nb", "c\nd", "c\nd", "a\nb"]
     rows = [((x,), i, i, [(0, 2, 7, i == 0)]) for i, x in enumerate(texts)]
