@@ -35,6 +35,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 #: Elements that end where another of their kind, or a block within a paragraph, begins.
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 UNWANTED = frozenset("nav footer aside form menu head dialog".split())
+#: Elements that hold a page or its article, so they are never part of a template or furniture.
+WHOLE = frozenset("html body main article".split())
 UNWANTED_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav
     navbar navigation breadcrumb breadcrumbs cookie cookies consent notice gdpr popup modal overlay newsletter subscribe signup login
     comment comments respond disqus share sharing social related recommended masthead footer header toolbar pagination pager search
@@ -45,7 +47,7 @@ BREAK = "\0"
 def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page and the hashes of its elements that hold text.
 
-    Elements whose hash is in ``template`` are left out of the text. If the page marks
+    Elements that hold the whole page or article have no hash there. Elements whose hash is in ``template`` are left out of the text. If the page marks
     articles (or a main part), only these count, else the whole body.
     """
     out, hashes, articles = [BREAK], set(), []
@@ -56,7 +58,8 @@ def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple
         name, unwanted, start, parts = stack.pop()
         if parts:
             own = xxh3_64_intdigest(name.encode() + np.array(parts, "<u8").tobytes())
-            hashes.add(own)
+            if name not in WHOLE:
+                hashes.add(own)
             stack[-1][3].append(own)
             unwanted = unwanted or own in template
         if unwanted:
@@ -110,7 +113,7 @@ def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple
             in_article = any(x[0] in ("article", "main") for x in stack)
             named = {w for x in NAMES.findall(rest) for w in re.split(r"[^a-z0-9]+", x.lower())} if rest else ()
             unwanted = (name in UNWANTED or name == "header" and not in_article or bool(rest and HIDDEN.search(rest))
-                        or name not in ("html", "body", "article", "main") and not UNWANTED_NAMES.isdisjoint(named))
+                        or name not in WHOLE and not UNWANTED_NAMES.isdisjoint(named))
             stack.append((name, unwanted, len(out), []))
     text(page[at:])
     while len(stack) > 1:
@@ -124,19 +127,24 @@ def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple
 def host_templates(pages: DataFrame, share: float = 0.5, fewest_pages: int = 10) -> DataFrame:
     """For each ``host`` of ``pages`` (host, html), the hashes of subtrees on over ``share`` of its pages.
 
-    Hosts with fewer than ``fewest_pages`` pages have no template. A host's template
+    Pages of a host with the same main text count as one, so an article that stands
+    on many pages isn't taken for the site's template. Hosts with fewer than
+    ``fewest_pages`` such pages have no template. A host's template
     has at most 1 / ``share`` times as many subtrees as its pages have on average.
     """
     def find(batches):
         for batch in slices(batches):
-            found = [list(read_page(x)[1]) for x in batch.column(1).to_pylist()]
-            host = np.repeat(np.arange(len(found)), [len(x) + 1 for x in found])
+            read = [read_page(x) for x in batch.column(1).to_pylist()]
+            found = [list(x) for _, x in read]
+            page = np.repeat(np.arange(len(found)), [len(x) + 1 for x in found])
+            content = np.array([xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) for x, _ in read], "uint64").view("int64")
             # each page also counts once as itself
             flat = [x for own in found for x in (None, *np.array(own, "uint64").view("int64").tolist())]
-            yield pa.record_batch({"host": batch.column(0).take(pa.array(host)), "subtree": pa.array(flat, pa.int64())})
+            yield pa.record_batch({"host": batch.column(0).take(pa.array(page)), "subtree": pa.array(flat, pa.int64()),
+                                   "content": pa.array(content[page])})
 
-    counts = (pages.filter("host != ''").select("host", "html").mapInArrow(find, "host string, subtree long")
-              .groupBy("host", "subtree").agg(F.count("*").alias("pages")).filter(F.col("pages") >= fewest_pages * share))
+    counts = (pages.filter("host != ''").select("host", "html").mapInArrow(find, "host string, subtree long, content long")
+              .groupBy("host", "subtree").agg(F.countDistinct("content").alias("pages")).filter(F.col("pages") >= fewest_pages * share))
     counts = materialize(counts, "subtree-counts")
     hosts = counts.filter("subtree IS NULL").select("host", F.col("pages").alias("all_pages")).filter(F.col("all_pages") >= fewest_pages)
     return (counts.filter("subtree IS NOT NULL").join(hosts, "host").filter(F.col("pages") > share * F.col("all_pages"))

@@ -28,6 +28,13 @@ def test_main_text_leaves_out_template_and_furniture(spark):
     assert templates.main_text(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    rows = [(i, f"https://site.example/{i}", PAGE % ((max(i, 20),) * 3)) for i in range(32)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in templates.main_text(pages).collect()}
+    assert got == {i: "Head&line {0}\n\nfirst part {0}\n\nsecond <part> {0}".format(max(i, 20)) for i in range(32)}
+
+
 def test_odd_markup_is_read():
     for page, text in {"<p>a<p>b</div>c": "a\n\nbc", "<ul><li>a<li>b</ul>": "a\n\nb", "<p>a<!-- <p>b --> c": "a c", "<div hidden>a</div>b": "b",
                        "<table><tr><td>a<td>b<tr><td>c</table>": "a b\n\nc", "a < b": "a < b", "<div>" * 5000 + "x": "x", "<header>h</header><p>x": "x"}.items():
