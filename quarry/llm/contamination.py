@@ -6,8 +6,9 @@ writes the current word and moves on or stays, as a hash of step and word says.
 After an edit, two walks soon meet again, so few edited words leave few differing
 places (the CGK embedding). A few places sampled from these strings then name a
 bucket; independent walks and samples are repeated until windows within the edit
-limit share a bucket with the item at the wanted recall. Pairs from the same
-bucket are verified by their exact edit distance.
+limit share a bucket with the item at the wanted recall. Where they do, the text
+around the window is searched for the passage nearest to the item, which may be
+longer or shorter than it.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from quarry.session import materialize
 
 MATCH = "doc_id long, item_id long, word long, words long, edits long"
 #: Places sampled for a bucket, and how many of all places agree at the edit limit, at least.
-SAMPLED, AGREEMENT = 3, 0.5
-#: A window's words after its last one.
+SAMPLED, AGREEMENT = 3, 0.4
+#: A window's or text's words after its last one.
 END = -1
 
 
@@ -35,20 +36,43 @@ def words_of(text: str | None) -> list[str]:
     return [w for w in (x.strip(".,;:!?\"'()[]").lower() for x in (text or "").split()) if w]
 
 
-def edit_distance(a: list[int], b: list[int], most: int) -> int:
-    """Edits of single words that turn ``a`` into ``b``, or ``most + 1`` if it takes more."""
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        low, high = max(1, i - most), min(len(b), i + most)
-        left, diagonal = (i if low == 1 else most + 1), row[low - 1]
-        row[low - 1] = left
-        for j in range(low, high + 1):
-            above = row[j] if j < i + most else most + 1
-            left = diagonal if x == b[j - 1] else 1 + min(left, above, diagonal)
-            diagonal, row[j] = row[j], left
-        if min(row[low - 1:high + 1]) > most:
-            return most + 1
-    return min(row[len(b)], most + 1)
+def _edits_by_end(item: list[int], text: list[int], anchored: bool) -> list[int]:
+    """For each word of ``text``, the fewest edits of single words between ``item`` and a passage that ends there.
+
+    Passages begin anywhere, or with the text if ``anchored``. A column of the table of
+    edit distances is held as bits: where it rises and where it falls (Myers' algorithm).
+    """
+    places: dict[int, int] = {}
+    for i, x in enumerate(item):
+        places[x] = places.get(x, 0) | 1 << i
+    every, last = (1 << len(item)) - 1, 1 << len(item) - 1
+    rises, falls, edits, found = every, 0, len(item), []
+    for x in text:
+        same = places.get(x, 0)
+        across = (((same & rises) + rises) ^ rises) | same
+        up, down = falls | every & ~(across | rises), rises & across
+        edits += bool(up & last) - bool(down & last)
+        up, down = up << 1 | anchored, down << 1
+        rises, falls = every & (down | ~(same | falls | up)), every & up & (same | falls)
+        found.append(edits)
+    return found
+
+
+def nearest_passage(item: list[int], text: list[int], most: int) -> tuple[int, int, int] | None:
+    """Edits, first word and number of words of the passage of ``text`` nearest to ``item``; None beyond ``most`` edits.
+
+    Of equally near ones, the one whose length is closest to the item's, then the first.
+    """
+    ends = _edits_by_end(item, text, False)
+    edits = min(ends, default=most + 1)
+    if edits > most:
+        return None
+    found = []
+    for end in (i + 1 for i, x in enumerate(ends) if x == edits):
+        back = _edits_by_end(item[::-1], text[max(0, end - len(item) - edits):end][::-1], True)
+        found += [(abs(n - len(item)), end - n, n) for n, x in enumerate(back, 1) if x == edits]
+    _, first, words = min(found)
+    return edits, first, words
 
 
 class Embedding:
@@ -123,41 +147,54 @@ class Finder:
         found = np.fromiter(map(self.symbols.__getitem__, (text or "").split()), "int64")
         return found[found >= 0]
 
+    def most_edits(self, length: int) -> int:
+        return int(self.edit_share * length)
+
     def windows(self, texts: list[np.ndarray]):
-        """Windows that could pass the edit check: (length, text number, first word, words).
+        """Windows that could hold an item: (length, text number, first word, words).
+
+        The words are those of the window and, on both sides, twice as many more as
+        edits are allowed; outside a text they are ``END``. Windows may reach beyond both
+        ends of a text by the number of edits, so one that lacks some of an item's
+        words has windows too.
 
         An edit changes two pairs of neighbouring words at most. Windows with fewer
         pairs from items of their length than that leaves can't pass and are skipped.
         """
-        every = np.concatenate([*texts, np.zeros(0, "int64")])
-        starts = np.cumsum([0, *map(len, texts)])
+        gap = np.full(3 * max(map(self.most_edits, self.plans), default=0), END)
+        every = np.concatenate([gap, *(part for x in texts for part in (x, gap))]).astype("int64")
+        starts = len(gap) + np.cumsum([0, *(len(x) + len(gap) for x in texts)])
         pairs = self._pairs(every)
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         at[self.pairs[at] != pairs] = 0
         for length, (of_items, _, _) in self.plans.items():
             if len(every) < length:
                 continue
+            most = self.most_edits(length)
             count = np.concatenate([[0], np.cumsum(of_items[at], dtype="int32")])
-            fewest = length - 1 - 2 * int(self.edit_share * length)
-            first = np.flatnonzero(count[length - 1:] - count[:len(count) - length + 1] >= fewest)
-            text = np.searchsorted(starts, first, "right") - 1
-            inside = first + length <= starts[text + 1]
+            first = np.flatnonzero(count[length - 1:] - count[:len(count) - length + 1] >= length - 1 - 2 * most)
+            text = np.searchsorted(starts - most, first, "right") - 1
+            inside = (text >= 0) & (first + length <= starts[np.minimum(text + 1, len(texts))] - len(gap) + most)
             first, text = first[inside], text[inside]
             if len(first):
-                yield length, text, first - starts[text], every[first[:, None] + np.arange(length)]
+                yield length, text, first - starts[text], every[first[:, None] + np.arange(-2 * most, length + 2 * most)]
+
+    def verify(self, length: int, rows: np.ndarray):
+        """(window number, item, edits, first word, words) of passages within the edit limit around windows in an item's bucket.
 
-    def verify(self, length: int, windows: np.ndarray):
-        """(window number, item, edits) of windows in an item's bucket that are within the edit limit."""
+        ``rows`` are words as from ``windows``; first words are counted from the window's.
+        """
         _, embedding, buckets = self.plans[length]
-        keys = embedding.keys(windows)
+        most = self.most_edits(length)
+        keys = embedding.keys(rows[:, 2 * most:2 * most + length])
         some = np.isin(keys, np.array([key for _, key in buckets], "uint64"))
         pairs = {(w, i) for repeat, w in np.argwhere(some).tolist() for i in buckets.get((repeat, int(keys[repeat, w])), ())}
-        most = int(self.edit_share * length)
         for w, i in sorted(pairs):
             item, words = self.by_length[length][i]
-            edits = edit_distance(windows[w].tolist(), words, most)
-            if edits <= most:
-                yield w, item, edits
+            inside = np.flatnonzero(rows[w] != END)
+            if found := nearest_passage(words, rows[w, inside].tolist(), most):
+                edits, first, n = found
+                yield w, item, edits, first + int(inside[0]) - 2 * most, n
 
 
 def _matches(docs: DataFrame, finder_of, held_windows: int = 20_000) -> DataFrame:
@@ -170,11 +207,11 @@ def _matches(docs: DataFrame, finder_of, held_windows: int = 20_000) -> DataFram
             for length, parts in waiting.items():
                 ids = [x for part in parts for x in part[0]]
                 first, rows = np.concatenate([x[1] for x in parts]), np.concatenate([x[2] for x in parts])
-                for w, item, edits in finder.verify(length, rows):
-                    key, found = (ids[w], item), (edits, int(first[w]), length)
+                for w, item, edits, start, words in finder.verify(length, rows):
+                    key, found = (ids[w], item), (edits, abs(words - length), int(first[w]) + start, words)
                     best[key] = min(best.get(key, found), found)
             waiting.clear()
-            columns = zip(*((*k, f, n, e) for k, (e, f, n) in best.items())) if best else [()] * 5
+            columns = zip(*((*k, f, n, e) for k, (e, _, f, n) in best.items())) if best else [()] * 5
             return pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["doc_id", "item_id", "word", "words", "edits"])
 
         for batch in slices(batches):
@@ -194,8 +231,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
                       fewest_words: int = 5, block_items: int = 20_000) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that match an item of ``benchmark`` (item_id, text).
 
-    A passage matches if edits of at most ``edit_share`` of the item's words turn it
-    into the item; case and punctuation around words don't count. Returns the best
+    A passage matches if changing, adding or leaving out at most ``edit_share`` of the
+    item's number of words turns it into the item; case and punctuation around words don't count. Returns the best
     passage for each document and item: its first word, number of words and edits.
 
     Items go to the tasks in blocks of ``block_items``, each with its own pass over

@@ -205,6 +205,35 @@ def test_benchmark_items_are_found_with_edits(spark, odd, none):
     assert contamination.benchmark_matches(none, benchmark).count() == 0 == contamination.benchmark_matches(frame, benchmark.limit(0)).count()
 
 
+def test_benchmark_items_are_found_with_added_and_missing_words(spark):
+    item = [f"w{i}" for i in range(20)]
+    around = [f"v{i}" for i in range(60)]
+    added = [*item[:5], "new", *item[5:10], "new", *item[10:15], "new", *item[15:]]
+    missing = [x for i, x in enumerate(item) if i not in (4, 9, 14)]
+    docs = [around[:30] + added + around[30:], around[:30] + missing + around[30:], item[:7] + item[8:], missing, added]
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: (r.word, r.words, r.edits) for r in contamination.benchmark_matches(frame, benchmark).collect()}
+    assert got == {0: (30, 23, 3), 1: (30, 17, 3), 2: (0, 19, 1), 3: (0, 17, 3), 4: (0, 23, 3)}
+
+
+def test_nearest_passage_equals_the_table_of_distances():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j - 1] + (x != y), above[j] + 1, row[-1] + 1))
+        return row[-1]
+
+    pick = random.Random(9)
+    for _ in range(300):
+        item, text = (pick.choices(range(1, 5), k=pick.randint(2, most)) for most in (8, 14))
+        edits, first, words = contamination.nearest_passage(item, text, 99)
+        passages = [text[i:j] for i in range(len(text)) for j in range(i + 1, len(text) + 1)]
+        assert edits == distance(item, text[first:first + words]) == min(distance(item, x) for x in passages)
+
+
 def test_quality_model_on_ratings_it_has_not_seen(spark, small_dir, none):
     docs, labels = (spark.read.parquet(f"{small_dir}/{x}.parquet") for x in ("documents", "labels"))
     grades = quality.document_grades(labels)
