@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.files import slices
-from quarry.session import materialize
+from quarry.session import materialize, with_row_key
 
 MATCH = "doc_id long, item_id long, word long, words long, edits long"
 #: Places sampled for a bucket, and how many of all places agree at the edit limit, at least.
@@ -256,6 +256,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without a benchmark passage; all columns stay."""
-    found = materialize(benchmark_matches(docs, benchmark, **options).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` without a benchmark passage, whatever their doc_id; all columns stay."""
+    keyed = with_row_key(docs, "row_key__")
+    matches = benchmark_matches(keyed.select(F.col("row_key__").alias("doc_id"), "text"), benchmark, **options)
+    found = materialize(matches.select(F.col("doc_id").alias("row_key__")).distinct(), "contaminated")
+    return keyed.join(found, "row_key__", "left_anti").drop("row_key__")

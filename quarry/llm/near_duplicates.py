@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from quarry.llm.files import slices
-from quarry.session import materialize
+from quarry.session import materialize, with_row_key
 
 #: Rows compared with one another at once, and the pairs looked at in one step.
 BLOCK_ROWS, STEP_PAIRS = 50_000, 4_000_000
@@ -187,7 +187,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` that name their group of near copies; all columns stay."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    dropped = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """The rows of ``docs`` with the smallest doc_id of their group of near copies; all columns stay.
+
+    One row of each group stays, also where rows have the same doc_id or none. A null
+    doc_id comes after all others.
+    """
+    keyed = with_row_key(docs, "row_key__")
+    groups = near_duplicates(keyed.select(F.col("row_key__").alias("doc_id"), "text"), shingle_words, radius)
+    members = materialize(groups.select(F.col("doc_id").alias("row_key__"), "component_id")
+                          .join(keyed.select("row_key__", "doc_id"), "row_key__"), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key__"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key__")
+    dropped = members.select("row_key__").join(kept, "row_key__", "left_anti")
+    return keyed.join(dropped, "row_key__", "left_anti").drop("row_key__")

@@ -276,6 +276,16 @@ def test_personal_data_gets_valid_linked_pseudonyms(spark, odd, none):
     assert pseudonyms.pseudonymize(none, "key", "n").count() == 0
 
 
+def test_one_row_of_a_group_stays_whatever_its_doc_id(spark):
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (None, "v w x y z"), (None, "v w x y z"), (None, "one of its own kind")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(str, left.collect())) == sorted(map(str, docs.distinct().filter("doc_id = 1 OR doc_id IS NULL").collect()))
+    benchmark = spark.createDataFrame([(7, "v w x y z")], "item_id long, text string")
+    assert [r.text for r in contamination.without_benchmark(docs, benchmark).filter("doc_id IS NULL").collect()] == ["one of its own kind"]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     choices = F.array(F.lit(5), F.lit(7), F.lit(4))
     rows = spark.range(140).select(F.array(F.col("id") % 5, F.floor(F.col("id") / 5) % 7, F.floor(F.col("id") / 35)).cast("array<int>").alias("x"))
