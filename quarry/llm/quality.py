@@ -67,6 +67,8 @@ class GradeModel:
 
     weights: np.ndarray
     thresholds: np.ndarray
+    #: Number of ratings it has learned from.
+    ratings: int = 0
 
     def tails(self, scores: np.ndarray) -> np.ndarray:
         """P(grade > k) for each score (rows) and threshold k."""
@@ -110,7 +112,7 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, buckets: int, epochs: int =
             thresholds = np.maximum.accumulate(thresholds - rate * shift / np.sqrt(moved))
     every = np.zeros(buckets, "float32")
     every[known] = weights
-    return GradeModel(every, thresholds)
+    return GradeModel(every, thresholds, len(grades))
 
 
 def train(docs: DataFrame, ratings: DataFrame, most_rated: int = 12_000, buckets: int = 2 ** 18) -> GradeModel:
@@ -163,5 +165,12 @@ def document_grades(labels: DataFrame) -> DataFrame:
 
 
 def select_good(docs: DataFrame, ratings: DataFrame, least_probability: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose probability of the highest grade is ``least_probability`` or more, with both figures."""
-    return grade(docs, train(docs, ratings)).filter(F.col("top_probability") >= least_probability)
+    """The rows of ``docs`` whose probability of the highest grade is ``least_probability`` or more, with both figures.
+
+    Raises a ValueError if there are documents but no rating of any of them, as there
+    is nothing to learn from then.
+    """
+    model = train(docs, ratings)
+    if not model.ratings and not docs.isEmpty():
+        raise ValueError("no document has a rating, so good ones can't be told")
+    return grade(docs, model).filter(F.col("top_probability") >= least_probability)

@@ -286,6 +286,14 @@ def test_one_row_of_a_group_stays_whatever_its_doc_id(spark):
     assert [r.text for r in contamination.without_benchmark(docs, benchmark).filter("doc_id IS NULL").collect()] == ["one of its own kind"]
 
 
+def test_good_documents_need_a_rating(odd, none):
+    ratings = odd.select((F.col("start") + 1000).alias("doc_id"), F.lit(2).alias("grade"))
+    for unknown in (ratings, ratings.limit(0)):
+        with pytest.raises(ValueError):
+            quality.select_good(odd, unknown)
+        assert quality.select_good(none, unknown).count() == 0
+
+
 def test_pseudonyms_are_a_permutation(spark):
     choices = F.array(F.lit(5), F.lit(7), F.lit(4))
     rows = spark.range(140).select(F.array(F.col("id") % 5, F.floor(F.col("id") / 5) % 7, F.floor(F.col("id") / 35)).cast("array<int>").alias("x"))
