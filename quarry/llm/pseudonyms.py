@@ -23,7 +23,7 @@ DOTTED_DATE = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\.?\d)"
 SLASHED_DATE = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?![\d-])"
-PHONE = r"(?<![\d+])(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\d-])"
+PHONE = r"(?<![\d+])(?:\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-])|\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\d-])"
 ABROAD = r"(?<![\d+])\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,5}\)?){2,5}(?!\d)"
 FORMS = [EMAIL, IP, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, CARD.replace(r"\1", r"[ -]").replace("([ -])", "[ -]"), PHONE, ABROAD]
 ANY = "|".join(FORMS)
@@ -114,14 +114,16 @@ def _card(text: Column, key: str) -> Column:
 
 
 def _phone(text: Column, key: str, abroad: bool) -> Column:
-    """Country codes stay; at home, area and exchange go on beginning with 2 to 9."""
+    """Country codes stay; at home, area and exchange go on beginning with 2 to 9, or an area with 0 or 1."""
     head = F.regexp_extract(text, r"^(\+[2-9]\d{0,2}|)" if abroad else r"^(\+1[ .-]?|)", 1)
     rest = F.substring(text, F.length(head) + 1, F.length(text))
-    low = (lambda i: F.lit(0)) if abroad else (lambda i: F.when(i.isin(0, 3), 2).otherwise(0))
 
     def mix(digits: Column) -> Column:
+        unassigned = F.get(digits, F.lit(0)) < 2
+        low = (lambda i: F.lit(0)) if abroad else (lambda i: F.when((i == 3) | (i == 0) & ~unassigned, 2).otherwise(0))
+        count = (lambda i: F.lit(10)) if abroad else (lambda i: F.when((i == 0) & unassigned, 2).otherwise(10 - low(i)))
         symbols = F.transform(digits, lambda d, i: d - low(i))
-        mixed = permute(symbols, F.transform(digits, lambda d, i: 10 - low(i)), key, "phone")
+        mixed = permute(symbols, F.transform(digits, lambda d, i: count(i)), key, "phone")
         return F.concat(head, _with(F.transform(mixed, lambda d, i: d + low(i)), lambda m: _fill(rest, m)))
 
     return _with(_digits(rest), mix)

@@ -294,6 +294,15 @@ def test_good_documents_need_a_rating(odd, none):
         assert quality.select_good(none, unknown).count() == 0
 
 
+def test_unassigned_area_codes_get_pseudonyms(spark):
+    """The numbers are made up."""
+    docs = spark.createDataFrame([(0, "+1 (017) 555-7713"), (1, "+1 117-555-7713"), (2, "(017) 555-7713")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymize(docs, "key").collect()}
+    assert re.fullmatch(r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}", got[0]) and got[0] != "+1 (017) 555-7713"
+    assert re.fullmatch(r"\+1 [01]\d\d-[2-9]\d\d-\d{4}", got[1]) and got[1] != "+1 117-555-7713"
+    assert got[2] == "(017) 555-7713"
+
+
 def test_pseudonyms_are_a_permutation(spark):
     choices = F.array(F.lit(5), F.lit(7), F.lit(4))
     rows = spark.range(140).select(F.array(F.col("id") % 5, F.floor(F.col("id") / 5) % 7, F.floor(F.col("id") / 35)).cast("array<int>").alias("x"))
