@@ -13,6 +13,9 @@ Each module holds one operator that takes and returns DataFrames:
 ``archives``        WARC archives in Zstandard frames with a dictionary
 ``token_files``     token ids in directly addressable files
 ``repeated_lines``  removal of multi-line passages that repeat
+``importance``      documents drawn to resemble a target collection
+``mixing``          sources interleaved at target weights
+``whitening``       embeddings on uncorrelated components of equal variance
 ==================  =========================================================
 
 ``queries`` applies them to the tables of a folder. Nothing else in the

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.files import slices
-from quarry.session import materialize, with_row_key
+from quarry.llm.rows import with_row_key
+from quarry.session import materialize
 
 MATCH = "doc_id long, item_id long, word long, words long, edits long"
 #: Places sampled for a bucket, and how many of all places agree at the edit limit, at least.
@@ -137,7 +138,16 @@ class Finder:
             for i, row in enumerate(embedding.keys(np.array([words for _, words in own])).T):
                 for repeat, key in enumerate(row.tolist()):
                     buckets[repeat, key].append(i)
-            self.plans[length] = of_items, embedding, buckets
+            owners = np.unique([(p, i) for i, (_, words) in enumerate(own) for p in self._pairs(np.array(words))], axis=0)
+            self.plans[length] = of_items, embedding, buckets, owners
+        self.reach = max(self.plans, default=0)
+
+        def foreign(part: int) -> int:
+            return max(2 * self.most_edits(n) // ((n - 1) // part) for n in self.plans)
+
+        parts = range(2, min(self.plans, default=0)) or [1]
+        self.part = min(parts, key=lambda x: foreign(x) / x if self.plans else 0)
+        self.foreign = foreign(self.part) if self.plans else 0
 
     def _pairs(self, words: np.ndarray) -> np.ndarray:
         """A number for each two neighbouring words; 0 if no item has one of them."""
@@ -150,6 +160,20 @@ class Finder:
     def most_edits(self, length: int) -> int:
         return int(self.edit_share * length)
 
+    def _near_items(self, known: np.ndarray) -> np.ndarray:
+        """The places around which an item of any length could stand; ``known`` marks pairs of words that items have.
+
+        The pairs of an item's place split into parts of equal length, and one part has no
+        more than its share of the foreign pairs. One pass for all lengths looks for
+        such parts; places are kept as far from them as the longest item reaches.
+        """
+        count = np.concatenate([[0], np.cumsum(known, dtype="int32")])
+        some = np.flatnonzero(count[self.part:] - count[:-self.part] >= self.part - self.foreign)
+        edges = np.zeros(len(known) + 2, "int32")
+        np.add.at(edges, np.maximum(some - self.reach, 0), 1)
+        np.add.at(edges, np.minimum(some + self.part + self.reach, len(known) + 1), -1)
+        return np.flatnonzero(np.cumsum(edges[:-1]) > 0)
+
     def windows(self, texts: list[np.ndarray]):
         """Windows that could hold an item: (length, text number, first word, words).
 
@@ -167,34 +191,57 @@ class Finder:
         pairs = self._pairs(every)
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         at[self.pairs[at] != pairs] = 0
-        for length, (of_items, _, _) in self.plans.items():
-            if len(every) < length:
+        near = self._near_items(at > 0)
+        at = at[near[:-1]]
+        for length, (of_items, *_) in self.plans.items():
+            if len(near) < length:
                 continue
             most = self.most_edits(length)
             count = np.concatenate([[0], np.cumsum(of_items[at], dtype="int32")])
-            first = np.flatnonzero(count[length - 1:] - count[:len(count) - length + 1] >= length - 1 - 2 * most)
+            enough = count[length - 1:] - count[:len(count) - length + 1] >= length - 1 - 2 * most
+            first = near[np.flatnonzero(enough & (near[length - 1:] - near[:len(near) - length + 1] == length - 1))]
             text = np.searchsorted(starts - most, first, "right") - 1
             inside = (text >= 0) & (first + length <= starts[np.minimum(text + 1, len(texts))] - len(gap) + most)
             first, text = first[inside], text[inside]
             if len(first):
                 yield length, text, first - starts[text], every[first[:, None] + np.arange(-2 * most, length + 2 * most)]
 
+    def _likely(self, length: int, windows: np.ndarray) -> np.ndarray:
+        """The ``windows`` that lack few enough of the different pairs of words that some item has."""
+        owners = self.plans[length][-1]
+        pairs = np.sort(self._pairs(windows.T).T, axis=1)
+        pairs[:, 1:][pairs[:, 1:] == pairs[:, :-1]] = 0
+        first, stop = (np.searchsorted(owners[:, 0], pairs, side) for side in ("left", "right"))
+        sizes = np.where(pairs > 0, stop - first, 0).ravel()
+        at = np.repeat(first.ravel() - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        window = np.repeat(np.repeat(np.arange(len(pairs)), length - 1), sizes)
+        found, count = np.unique(window * len(self.by_length[length]) + owners[at, 1], return_counts=True)
+        fewest = np.bincount(owners[:, 1], minlength=len(self.by_length[length])) - 2 * self.most_edits(length)
+        window, item = np.divmod(found, len(fewest))
+        return np.unique(window[count >= fewest[item]])
+
     def verify(self, length: int, rows: np.ndarray):
         """(window number, item, edits, first word, words) of passages within the edit limit around windows in an item's bucket.
 
         ``rows`` are words as from ``windows``; first words are counted from the window's.
         """
-        _, embedding, buckets = self.plans[length]
+        _, embedding, buckets, _ = self.plans[length]
         most = self.most_edits(length)
-        keys = embedding.keys(rows[:, 2 * most:2 * most + length])
+        # texts that repeat themselves or one another have many windows alike
+        rows, same = np.unique(rows, axis=0, return_inverse=True)
+        likely = self._likely(length, rows[:, 2 * most:2 * most + length])
+        order = np.argsort(same, kind="stable")
+        alike = np.split(order, np.cumsum(np.bincount(same))[:-1]) if len(order) else []
+        keys = embedding.keys(rows[likely, 2 * most:2 * most + length])
         some = np.isin(keys, np.array([key for _, key in buckets], "uint64"))
-        pairs = {(w, i) for repeat, w in np.argwhere(some).tolist() for i in buckets.get((repeat, int(keys[repeat, w])), ())}
+        pairs = {(int(likely[w]), i) for repeat, w in np.argwhere(some).tolist() for i in buckets.get((repeat, int(keys[repeat, w])), ())}
         for w, i in sorted(pairs):
             item, words = self.by_length[length][i]
             inside = np.flatnonzero(rows[w] != END)
             if found := nearest_passage(words, rows[w, inside].tolist(), most):
                 edits, first, n = found
-                yield w, item, edits, first + int(inside[0]) - 2 * most, n
+                for window in alike[w].tolist():
+                    yield window, item, edits, first + int(inside[0]) - 2 * most, n
 
 
 def _matches(docs: DataFrame, finder_of, held_windows: int = 20_000) -> DataFrame:
@@ -257,7 +304,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` without a benchmark passage, whatever their doc_id; all columns stay."""
-    keyed = with_row_key(docs, "row_key__")
-    matches = benchmark_matches(keyed.select(F.col("row_key__").alias("doc_id"), "text"), benchmark, **options)
-    found = materialize(matches.select(F.col("doc_id").alias("row_key__")).distinct(), "contaminated")
-    return keyed.join(found, "row_key__", "left_anti").drop("row_key__")
+    keyed, key = with_row_key(docs)
+    matches = benchmark_matches(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark, **options)
+    found = materialize(matches.select(F.col("doc_id").alias(key)).distinct(), "contaminated")
+    return keyed.join(found, key, "left_anti").drop(key)

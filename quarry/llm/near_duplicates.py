@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from quarry.llm.files import slices
-from quarry.session import materialize, with_row_key
+from quarry.llm.rows import with_row_key
+from quarry.session import materialize
 
 #: Rows compared with one another at once, and the pairs looked at in one step.
 BLOCK_ROWS, STEP_PAIRS = 50_000, 4_000_000
@@ -192,11 +193,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int
     One row of each group stays, also where rows have the same doc_id or none. A null
     doc_id comes after all others.
     """
-    keyed = with_row_key(docs, "row_key__")
-    groups = near_duplicates(keyed.select(F.col("row_key__").alias("doc_id"), "text"), shingle_words, radius)
-    members = materialize(groups.select(F.col("doc_id").alias("row_key__"), "component_id")
-                          .join(keyed.select("row_key__", "doc_id"), "row_key__"), "group-members")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key__"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key__")
-    dropped = members.select("row_key__").join(kept, "row_key__", "left_anti")
-    return keyed.join(dropped, "row_key__", "left_anti").drop("row_key__")
+    keyed, key = with_row_key(docs)
+    groups = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words, radius)
+    members = materialize(groups.select(F.col("doc_id").alias(key), "component_id").join(keyed.select(key, "doc_id"), key), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    # stored first, so that the join below is planned by the true size and texts stay where they are
+    dropped = materialize(members.select(key).join(kept, key, "left_anti"), "dropped-copies")
+    return keyed.join(dropped, key, "left_anti").drop(key)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import near_duplicates as near
-from quarry.llm import archives, binary_search, contamination, packing, pseudonyms, quality, repeated_lines, templates, token_files
+from quarry.llm import (archives, binary_search, contamination, importance, mixing, packing, pseudonyms, quality, repeated_lines, templates,
+                        token_files, whitening)
+from quarry.session import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +68,33 @@ def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "example
     """All documents with their personal data replaced by pseudonyms under ``key``."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymize(docs, key, "replaced")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents drawn so that their words resemble those of the benchmark; all documents have a row."""
+    return importance.importance(table(spark, folder, "documents"), table(spark, folder, "benchmark"), longest=1)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats counted."""
+    mix = mixing.mix_sources(table(spark, folder, "documents"))
+    return mix.groupBy("row", "doc_id", "size", "source_size", "target").agg(F.sum("length").alias("taken")).drop("row")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every sound embedding on the components of the largest variance, one row for each.
+
+    Entries are made whole numbers first, so that a vector's squared distance from the
+    mean (``deviation``, times the squared number of vectors) is exact.
+    """
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = materialize(whitening.sound_vectors(table(spark, folder, "embeddings"), "embedding")
+                          .select("vec_id", whole.alias("vector")), "vectors")
+    model = whitening.fit_whitening(vectors, components=components)
+    n, sums = F.lit(model.n).cast("long"), F.array(*[F.lit(int(x)).cast("long") for x in model.sums]).cast("array<long>")
+    squares = F.zip_with("vector", sums, lambda x, s: (n * x - s) * (n * x - s))
+    explained = F.array(*[F.lit(float(x)) for x in model.deviations ** 2 / (model.variance or 1)]).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).cast("int").alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(vectors, model)).alias("identity_error")))

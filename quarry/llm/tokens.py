@@ -64,14 +64,14 @@ class TextEncoder:
 
     A byte-level vocabulary splits a text at every first space after a word, so
     words can be encoded alone and kept: the tokenizer sees each word once per
-    worker instead of once per use. Texts with longer runs of white space, and
-    vocabularies that split in another way, are encoded whole.
+    worker instead of once per use. Texts with longer runs of white space or an
+    added token's text, and vocabularies that split in another way, are encoded whole.
     """
 
     def __init__(self, content: str, cached_words: int = 500_000):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
         parts = json.loads(content)
+        self.added = [x["content"] for x in parts.get("added_tokens") or []]
         split = parts.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                         and not split.get("add_prefix_space") and not parts.get("normalizer"))
@@ -81,7 +81,7 @@ class TextEncoder:
         """The ids of a text; a null text has none."""
         if not text:
             return b""
-        if not self.by_word or INNER_SPACE.search(text) and UNSAFE_SPACE.search(text):
+        if not self.by_word or any(x in text for x in self.added) or INNER_SPACE.search(text) and UNSAFE_SPACE.search(text):
             return self.words.encode(text)
         if len(self.words) > self.cached_words:
             self.words.clear()

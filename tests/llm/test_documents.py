@@ -35,7 +35,6 @@ def none(odd):
 @pytest.fixture(scope="module")
 def ids_of():
     tokenizer = Tokenizer.from_str(tokenizer_text())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -45,7 +44,7 @@ def checksum(ids):
 
 def test_encoder_equals_the_tokenizer_on_random_text(ids_of):
     pick, encode = random.Random(1), TextEncoder(tokenizer_text(), cached_words=50).encode
-    parts = ["a", "b's", " ", "\n", "\t", "　", "é", "1", "²", "!", ".)", "don't", "x̂", "\u0085"]
+    parts = ["<|endoftext|>", "a", "b's", " ", "\n", "\t", "　", "é", "1", "²", "!", ".)", "don't", "x̂", "\u0085"]
     for text in ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(3000)]:
         assert encode(text) == np.array(ids_of(text), "<u4").tobytes()
 
