@@ -14,7 +14,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -87,11 +86,6 @@ def materialize(df, label: str = "stage"):
     return spark.read.parquet(path)
 
 
-def with_row_key(df, name: str):
-    """``df`` with a column ``name`` that differs in all rows, written once so that it stays the same."""
-    return materialize(df.withColumn(name, F.monotonically_increasing_id()), "keyed-rows")
-
-
 def bucketed(df, path: str, key: str, buckets: int):
     """Write ``df`` as a table bucketed by ``key`` at ``path`` and read it back.
 
