@@ -6,8 +6,7 @@ keeps only the trees on the driver. Scoring supports two rules: Spark's own
 soft vote (mean of the trees' leaf class shares) and a hard vote (one vote
 per tree, ties to class 0). The hard vote reads each tree's leaf from
 ``leafCol`` and looks the leaf's class up in a small table built from the
-model itself, so scoring stays a JVM transform plus a broadcast join whose
-size is bounded by the number of tree nodes.
+model itself, so scoring stays a JVM transform and a join.
 """
 
 from __future__ import annotations
@@ -20,17 +19,23 @@ from pyspark.sql import functions as F
 FOREST_PARAMS = dict(numTrees=128, maxDepth=16, maxBins=128, impurity="gini",
                      featureSubsetStrategy="sqrt", seed=42)
 
+#: Parts that the training rows are dealt into by default.
+PARTITIONS = 16
+
 
 def as_vectors(samples: DataFrame) -> DataFrame:
     """Add the ML ``vec`` column from the ``features`` array."""
     return samples.withColumn("vec", array_to_vector("features"))
 
 
-def train_forest(samples: DataFrame, partitions: int = 64, **params) -> RandomForestClassificationModel:
+def train_forest(samples: DataFrame, partitions: int = PARTITIONS, **params) -> RandomForestClassificationModel:
     """Two-class forest on ``(features array<double>, label double)`` rows.
 
-    ``partitions`` is part of the model's definition, like its seed.
+    ``partitions`` is part of the model's definition, like its seed. It bounds the
+    number of tasks, so choose it by the size of the data and the cluster.
     """
+    if samples.isEmpty():
+        raise ValueError("there are no labelled patches of the right shape to train on")
     settings = {**FOREST_PARAMS, **params}
     clf = RandomForestClassifier(featuresCol="vec", labelCol="label", **settings)
     # Trees sample their rows by partition, so rows are dealt out and ordered by
@@ -107,7 +112,7 @@ def predict(model: RandomForestClassificationModel, samples: DataFrame,
               .select(*keep, "leaves", F.monotonically_increasing_id().alias("_row"))
               .select(*keep, "_row", F.posexplode(vector_to_array("leaves")).alias("tree", "leaf"))
               .withColumn("leaf", F.col("leaf").cast("int")))
-    tally = (leaves.join(F.broadcast(votes), ["tree", "leaf"])
+    tally = (leaves.join(votes, ["tree", "leaf"])
              .groupBy("_row", *keep).agg(F.sum("vote").alias("_ones")))
     share = F.col("_ones") / F.lit(float(n_trees))
     return tally.select(*keep, share.alias("probability"),

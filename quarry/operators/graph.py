@@ -4,7 +4,8 @@ Terms: a crawled page has a valid record; a ghost is a link target that was
 never crawled; a sink is a crawled page without edges. Ghosts and sinks are
 the dangling vertices. Out-degree is bounded by the length of one page, but
 in-degree is not (hub pages receive a large share of all links), so every
-aggregation keyed by link target relies on map-side partial aggregation.
+aggregation keyed by link target relies on map-side partial aggregation, and
+every join on the target sets the hubs apart.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quarry.operators.hubs import join_with_hubs
 from quarry.session import materialize
 
 
@@ -117,7 +119,7 @@ def encode_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(src_id, dst_id)`` per edge, repeats kept."""
     src = dictionary.select(F.col("name").alias("src"), F.col("id").alias("src_id"))
     dst = dictionary.select(F.col("name").alias("dst"), F.col("id").alias("dst_id"))
-    return edges.join(src, "src").join(dst, "dst").select("src_id", "dst_id")
+    return join_with_hubs(edges.select("src", "dst"), dst, "dst").join(src, "src").select("src_id", "dst_id")
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:
@@ -135,4 +137,5 @@ def transition_matrix(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     """
     src = dictionary.select(F.col("name").alias("src"), F.col("id").alias("j"))
     dst = dictionary.select(F.col("name").alias("dst"), F.col("id").alias("i"))
-    return edge_weights(edges).join(src, "src").join(dst, "dst").select("i", "j", "w")
+    weights = materialize(edge_weights(edges), "edge-weights")
+    return join_with_hubs(weights, dst, "dst").join(src, "src").select("i", "j", "w")

@@ -89,12 +89,13 @@ def received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     return contrib.groupBy("name").agg(F.sum("c").alias("s"))
 
 
-def damped_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:
+def damped_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA, keep_before: bool = False) -> DataFrame:
     """One damped update of ranks; every vertex keeps a row.
 
     Takes ``(name, score)`` or ``(name, spread, score)`` ranks and returns
     ``(name, spread, score)``. The dangling mass is one scalar aggregate over
-    the (stored) ranks, read before the round is planned.
+    the (stored) ranks, read before the round is planned. ``keep_before`` adds each
+    vertex's score from before the round as ``before``; the ranks need ``spread`` then.
     """
     n = graph.n
     if "spread" in ranks.columns:
@@ -102,9 +103,10 @@ def damped_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA) -> Da
     else:
         held = ranks.join(graph.vertices.where("spread").select("name"), "name")
     mass = held.agg(F.sum("score").alias("d")).first()["d"] or 0.0
-    return (graph.vertices.select("name", "spread")
-            .join(received(graph, ranks), "name", "left")
-            .select("name", "spread",
+    vertices = ranks.select("name", "spread", F.col("score").alias("before")) if keep_before \
+        else graph.vertices.select("name", "spread")
+    return (vertices.join(received(graph, ranks), "name", "left")
+            .select(*vertices.columns,
                     (F.lit(alpha / n + (1.0 - alpha) * mass / n) +
                      F.lit(1.0 - alpha) * F.coalesce("s", F.lit(0.0))).alias("score")))
 
@@ -145,13 +147,29 @@ def pagerank(crawled: DataFrame, edges: DataFrame, alpha: float = ALPHA,
                       rounds, lambda g, r: damped_round(g, r, alpha)).select("name", "score")
 
 
-def total_change(before: DataFrame, after: DataFrame) -> float:
-    """Sum over vertices of |after - before| (both keyed by name)."""
-    row = (after.join(before.withColumnRenamed("score", "_old"), "name", "full")
-           .agg(F.sum(F.abs(F.coalesce("score", F.lit(0.0)) -
-                            F.coalesce("_old", F.lit(0.0)))).alias("d"))
-           .first())
-    return float(row["d"] or 0.0)
+class RoundChange(NamedTuple):
+    """How far a round moved the scores, and the score that it spread evenly."""
+    change: float
+    largest_change: float
+    dangling: float
+
+
+def round_change(ranks: DataFrame) -> RoundChange:
+    """The change of a stored round that has its scores from ``before``: one pass, no join."""
+    moved = F.abs(F.col("score") - F.col("before"))
+    row = ranks.agg(F.sum(moved), F.max(moved), F.sum(F.when(F.col("spread"), F.col("before")))).first()
+    return RoundChange(*[float(x or 0.0) for x in row])
+
+
+def pagerank_with_changes(crawled: DataFrame, edges: DataFrame, rounds: int = ROUNDS, alpha: float = ALPHA,
+                          partitions: int | None = None) -> tuple[DataFrame, list[RoundChange]]:
+    """Ranks after ``rounds`` damped rounds, and the change of each round."""
+    graph = prepare(crawled, edges, "all", "all", partitions)
+    ranks, changes = start_ranks(graph), []
+    for k in range(1, rounds + 1):
+        ranks = store_round(graph, damped_round(graph, ranks, alpha, keep_before=True), k)
+        changes.append(round_change(ranks))
+    return ranks.select("name", "score"), changes
 
 
 def pagerank_until_converged(crawled: DataFrame, edges: DataFrame, alpha: float = ALPHA,
@@ -160,15 +178,13 @@ def pagerank_until_converged(crawled: DataFrame, edges: DataFrame, alpha: float
     """Damped rounds until the L1 change of a round is below ``tolerance``.
 
     Returns the ranks and the number of rounds run (at most ``max_rounds``).
-    The change is one aggregate over two co-partitioned checkpoints per round.
+    Each round's rows carry the score from before, so its change is one aggregate.
     """
     graph = prepare(crawled, edges, "all", "all", partitions)
     ranks = start_ranks(graph)
     for k in range(1, max_rounds + 1):
-        new = store_round(graph, damped_round(graph, ranks, alpha), k)
-        change = total_change(ranks.select("name", "score"), new.select("name", "score"))
-        ranks = new
-        if change < tolerance:
+        ranks = store_round(graph, damped_round(graph, ranks, alpha, keep_before=True), k)
+        if round_change(ranks).change < tolerance:
             return ranks.select("name", "score"), k
     return ranks.select("name", "score"), max_rounds
 

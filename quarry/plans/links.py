@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as G
 from quarry.operators import pages as P
+from quarry.operators import distances, related
 from quarry.sources.readers import read_page_dump as read_dump_files
 from quarry.sources.readers import read_table, split_dump_lines
 
@@ -113,3 +114,13 @@ def transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
     g = graph_of(spark, folder, materialize=True)
     return G.transition_matrix(g.edges, G.vertex_dictionary(g.crawled, g.edges))
 
+
+def click_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest clicks from the most linked page to every other."""
+    g = graph_of(spark, folder, materialize=True)
+    return distances.click_distances(g.crawled, g.edges)
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages most often linked together with each page."""
+    return related.related_pages(graph_of(spark, folder, materialize=True).edges)

@@ -147,7 +147,7 @@ def prepare_patch_sets(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "patch-sets")
     write_patch_sets(_patches(spark, folder), path)
     reason = F.when(F.col("reason") == "nan", "NaN").otherwise("wrong length")
-    return (spark.read.parquet(f"{path}/sets")
+    return (spark.read.schema("patch_id long, split string").parquet(f"{path}/sets")
             .select("patch_id", F.col("split").alias("destination"), F.lit(None).cast("string").alias("reason"))
             .union(spark.read.parquet(f"{path}/quarantine").select("patch_id", F.lit("quarantine"), reason)))
 
@@ -245,6 +245,43 @@ def classify_patches_expanded(spark: SparkSession, folder: str) -> DataFrame:
     return classify(spark, folder, expand=True)
 
 
+def choose_model(patches: DataFrame, path: str, **params) -> DataFrame:
+    """Choose between forests on plain and on symmetry-expanded patches; report the chosen one's errors on the test set.
+
+    The three sets are written to folders of their own below ``path``. Both forests are
+    trained on the train set and score the validate set; fewer errors decide, a tie
+    goes to the plain form. The test set is read only then, by the chosen forest alone,
+    so its error is that of data which nothing was decided on. That forest is saved
+    at ``<path>/<form>``.
+    """
+    spark = patches.sparkSession
+    assign_split(VO.usable(patches)).write.partitionBy("split").parquet(f"{path}/sets")
+
+    def rows(name: str, expand: bool) -> DataFrame:
+        found = spark.read.schema(VO.usable(patches).schema).parquet(f"{path}/sets/split={name}")
+        return _expanded(found, expand)
+
+    def errors(form: str, model, name: str) -> tuple[int, int]:
+        votes = FO.leaf_votes(spark, f"{path}/{form}")
+        scored = VO.evaluate(FO.predict(model, rows(name, form == "expanded"), "hard", votes, keep=("patch_id", "label"))).first()
+        return scored["n"], scored["errors"]
+
+    models, found = {}, {}
+    for form in ("plain", "expanded"):
+        models[form] = FO.train_forest(rows("train", form == "expanded"), **params)
+        FO.save_model(models[form], f"{path}/{form}")
+        found[form] = errors(form, models[form], "validate")
+    chosen = min(found, key=lambda form: found[form][1])
+    test = errors(chosen, FO.load_model(f"{path}/{chosen}"), "test")
+    return spark.createDataFrame([(form, *found[form], form == chosen, *(test if form == chosen else (None, None))) for form in found],
+                                 "form string, n_validate long, errors_validate long, chosen boolean, n_test long, errors_test long")
+
+
+def choose_patch_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether symmetry expansion helps, decided on the validate set, and the chosen forest's errors on the test set."""
+    return choose_model(_patches(spark, folder), fresh_dir(spark, "model-choice"))
+
+
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Per tree of the trained forest: its node and leaf counts."""
     _, path = _saved_forest(spark, folder)
@@ -304,13 +341,13 @@ def score_unlabelled_patches(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- CSV job
 
 def run_classify(spark: SparkSession, data_path: str, output_path: str,
-                 expand: bool = False) -> DataFrame:
-    """Train on ``<data>/train``, evaluate on ``<data>/validate``, save the model."""
+                 expand: bool = False, partitions: int = FO.PARTITIONS) -> DataFrame:
+    """Train on ``<data>/train`` in ``partitions`` parts, evaluate on ``<data>/validate``, save the model."""
     def load(name):
         rows = read_labeled_vectors(spark, f"{data_path}/{name}")
         return _expanded(VO.usable(rows.withColumn("patch_id", F.lit(None).cast("long"))), expand)
 
-    model = FO.train_forest(load("train"))
+    model = FO.train_forest(load("train"), partitions)
     FO.save_model(model, f"{output_path}/model")
     votes = FO.leaf_votes(spark, f"{output_path}/model")
     metrics = VO.evaluate(FO.predict(model, load("validate"), "hard", votes))
@@ -334,7 +371,8 @@ def main(argv: list[str]) -> int:
     if argv[0] == "split":
         run_split(spark, argv[1], argv[2], int(argv[3]) if len(argv) > 3 else SEED)
     elif argv[0] == "classify":
-        run_classify(spark, argv[1], argv[2], expand=len(argv) > 3 and argv[3] == "y")
+        run_classify(spark, argv[1], argv[2], expand=len(argv) > 3 and argv[3] == "y",
+                     partitions=int(argv[4]) if len(argv) > 4 else FO.PARTITIONS)
     else:
         print(__doc__)
         return 2

@@ -8,13 +8,21 @@ Command line::
 
     python -m quarry.plans.ranking <method> <dump folder> <output folder> [rounds]
 
-with method ``damped`` (default form), ``unnormalized``, ``matrix-rows`` or
-``matrix-columns``.
+with method ``damped`` (default form), ``unnormalized``, ``matrix-rows``,
+``matrix-columns``, or ``report``, which also prints how far each round moved the
+scores. A ranking can be split into a job that saves its state as text files and
+one that reads only these::
+
+    python -m quarry.plans.ranking save-bundle <dump folder> <bundle folder>
+    python -m quarry.plans.ranking rank-bundle <bundle folder> <output folder> [rounds]
+    python -m quarry.plans.ranking save-state <dump folder> <state folder> [rounds]
+    python -m quarry.plans.ranking rank-state <state folder> <output folder> [more rounds]
 """
 
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +30,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as G
 from quarry.operators import matrix as M
 from quarry.operators import pagerank as R
+from quarry.operators.hubs import join_with_hubs
 from quarry.operators.pages import LinkGraph, adjacency_from_targets
 from quarry.plans.links import graph_of, graph_of_files
 from quarry.session import build_session, fresh_dir, materialize
@@ -137,44 +146,35 @@ def graph_state_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_pagerank(spark: SparkSession, state_path: str, total_rounds: int = R.ROUNDS,
-                    alpha: float = R.ALPHA) -> DataFrame:
-    """Continue damped rounds from the last complete saved state.
+                    alpha: float = R.ALPHA, from_round: int | None = None) -> DataFrame:
+    """Continue damped rounds from a saved state, the last complete one by default.
 
-    States live at ``<state_path>/round=<k>``; the newest committed one is the
-    starting point, and every further round is saved the same way, so a stop
-    at any point loses at most the round in progress.
+    Every further round is saved the same way, so a stop at any point loses at most
+    the round in progress. With ``from_round`` the rounds after it are run again, and
+    what is saved stays as it is.
     """
-    done = stores.latest_version(spark, state_path)
+    done = stores.latest_version(spark, state_path) if from_round is None else from_round
     if done is None:
         raise ValueError(f"no saved state under {state_path}")
-    state = stores.read_version(spark, state_path, "state", done, stores.GRAPH_STATE_SCHEMA)
+    scores = stores.read_version(spark, state_path, "scores", done, "name string, score double")
     if done >= total_rounds:
-        return state.select("name", "score")
-    return _rounds_with_state(spark, state, state_path, done, total_rounds, alpha)
-
-
-def _rounds_with_state(spark, state: DataFrame, state_path: str, done: int,
-                       until: int, alpha: float) -> DataFrame:
-    links = materialize(state.select("name", "links"))
-    g = state_graph(links.select("name", "links"))
-    graph = R.prepare(g.crawled, g.edges)
-    ranks = state.select("name", "score")
+        return scores
+    links = stores.read_version(spark, state_path, "links", 0, "name string, links array<string>")
+    graph = R.prepare(*state_graph(links)[:2])
 
     def save(k: int, r: DataFrame) -> None:
-        stores.commit_version(spark, state_path, k,
-                              {"state": links.join(r, "name").select("name", "score", "links")})
+        stores.commit_version(spark, state_path, k, {"scores": r.select("name", "score")})
 
-    return R.run_rounds(graph, ranks, until - done, lambda gr, r: R.damped_round(gr, r, alpha),
-                        save, first_round=done + 1).select("name", "score")
+    return R.run_rounds(graph, scores, total_rounds - done, lambda gr, r: R.damped_round(gr, r, alpha),
+                        save if from_round is None else None, first_round=done + 1).select("name", "score")
 
 
 def start_pagerank(spark: SparkSession, graph: LinkGraph, state_path: str,
                    stop_after: int, alpha: float = R.ALPHA) -> None:
-    """Run rounds 1..stop_after from the uniform start, saving each round."""
+    """Run rounds 1..stop_after from the uniform start, saving the links once and each round's scores."""
     state = graph_state(graph)
-    stores.commit_version(spark, state_path, 0, {"state": state})
-    saved = stores.read_version(spark, state_path, "state", 0, stores.GRAPH_STATE_SCHEMA)
-    _rounds_with_state(spark, saved, state_path, 0, stop_after, alpha)
+    stores.commit_version(spark, state_path, 0, {"links": state.select("name", "links"), "scores": state.select("name", "score")})
+    resume_pagerank(spark, state_path, stop_after, alpha)
 
 
 def pagerank_resume(spark: SparkSession, folder: str, stop_after: int = 4) -> DataFrame:
@@ -184,6 +184,37 @@ def pagerank_resume(spark: SparkSession, folder: str, stop_after: int = 4) -> Da
     return resume_pagerank(spark, path)
 
 
+def pagerank_resume_any_round(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking finished from the state saved after each round but the last: ``(stop_round, name, score)``."""
+    path = fresh_dir(spark, "pagerank-state")
+    start_pagerank(spark, graph_of(spark, folder, materialize=True), path, R.ROUNDS - 1)
+    finished = [resume_pagerank(spark, path, from_round=k).select(F.lit(k).alias("stop_round"), "name", "score")
+                for k in range(1, R.ROUNDS)]
+    return reduce(DataFrame.unionByName, finished)
+
+
+def write_text_state(graph: LinkGraph, path: str, rounds: int = R.ROUNDS) -> None:
+    """Rank the graph and save every vertex with its score and links as a line of text."""
+    ranks = R.pagerank(graph.crawled, graph.edges, rounds=rounds)
+    stores.write_graph_state(graph_state(graph, ranks), path, "text")
+
+
+def rank_text_state(spark: SparkSession, path: str, rounds: int = R.ROUNDS, alpha: float = R.ALPHA) -> DataFrame:
+    """``rounds`` more damped rounds from the lines of ``write_text_state``; nothing else is read."""
+    state = materialize(stores.read_graph_state(spark, path, "text"), "graph-state")
+    saved = state_graph(state)
+    graph = R.prepare(saved.crawled, saved.edges)
+    return R.run_rounds(graph, state.select("name", "score"), rounds,
+                        lambda g, r: R.damped_round(g, r, alpha)).select("name", "score")
+
+
+def rank_from_text_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a ranking of ten rounds as text, then take it up for ten more."""
+    path = fresh_dir(spark, "text-state")
+    write_text_state(graph_of(spark, folder, materialize=True), path)
+    return rank_text_state(spark, path)
+
+
 # ------------------------------------------------------------ matrix form
 
 def _dictionary_and_matrix(graph: LinkGraph):
@@ -218,6 +249,27 @@ def write_bundle(graph: LinkGraph, path: str, layout: str = "rows") -> None:
     stores.write_matrix_bundle(dictionary, grouped, _uniform_vector(dictionary), path, layout)
 
 
+def write_text_bundle(graph: LinkGraph, path: str) -> None:
+    """Dictionary, matrix rows and 1/N start scores as three folders of text lines."""
+    dictionary, matrix = _dictionary_and_matrix(graph)
+    stores.matrix_bundle_text(dictionary, M.group_rows(matrix), _uniform_vector(dictionary), path)
+
+
+def rank_text_bundle(spark: SparkSession, path: str, alpha: float = R.ALPHA, rounds: int = R.ROUNDS) -> DataFrame:
+    """``(id, name, score)`` after damped rounds from the text files of ``write_text_bundle``; nothing else is read."""
+    dictionary, rows, vector = stores.read_matrix_bundle_text(spark, path)
+    dictionary = materialize(dictionary, "dictionary")
+    ranks = _rank_ids(dictionary, M.rows_to_flat(rows), vector, alpha, rounds)
+    return dictionary.join(ranks, "id").select("id", "name", "score")
+
+
+def rank_from_text_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the link matrix as text files in one job, rank all vertices from them in another."""
+    path = fresh_dir(spark, "text-bundle")
+    write_text_bundle(graph_of(spark, folder, materialize=True), path)
+    return rank_text_bundle(spark, path)
+
+
 def matrix_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the bundle, read it back and show the matrix on names."""
     path = fresh_dir(spark, "matrix-bundle")
@@ -227,7 +279,15 @@ def matrix_bundle_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     dst = dictionary.select(F.col("id").alias("i"), F.col("name").alias("dst"))
     src = dictionary.select(F.col("id").alias("j"), F.col("name").alias("src"))
     start = vector.select(F.col("id").alias("j"), F.col("score").alias("start"))
-    return flat.join(dst, "i").join(src, "j").join(start, "j").select("dst", "src", "w", "start")
+    return join_with_hubs(flat, dst, "i").join(src, "j").join(start, "j").select("dst", "src", "w", "start")
+
+
+def _rank_ids(dictionary: DataFrame, matrix: DataFrame, vector: DataFrame, alpha: float, rounds: int) -> DataFrame:
+    """``(id, score)`` after damped rounds over the flat ``matrix``, beginning with ``vector``."""
+    graph = M.matrix_rank_graph(matrix, dictionary)
+    start = vector.select(F.col("id").alias("name"), "score")
+    ranks = R.run_rounds(graph, start, rounds, lambda g, r: R.damped_round(g, r, alpha))
+    return ranks.select(F.col("name").alias("id"), "score")
 
 
 def rank_bundle_ids(spark: SparkSession, path: str, layout: str = "rows",
@@ -238,10 +298,7 @@ def rank_bundle_ids(spark: SparkSession, path: str, layout: str = "rows",
     """
     dictionary, grouped, vector = stores.read_matrix_bundle(spark, path, layout)
     flat = M.rows_to_flat(grouped) if layout == "rows" else M.columns_to_flat(grouped)
-    graph = M.matrix_rank_graph(flat, dictionary)
-    start = vector.select(F.col("id").alias("name"), "score")
-    ranks = R.run_rounds(graph, start, rounds, lambda g, r: R.damped_round(g, r, alpha))
-    return ranks.select(F.col("name").alias("id"), "score"), dictionary
+    return _rank_ids(dictionary, flat, vector, alpha, rounds), dictionary
 
 
 def rank_bundle(spark: SparkSession, path: str, layout: str = "rows",
@@ -282,6 +339,23 @@ def rank_pages_matrix_columns(spark: SparkSession, folder: str) -> DataFrame:
                               fresh_dir(spark, "bundle-columns"))
 
 
+def rank_with_report(graph: LinkGraph, output_path: str, rounds: int = R.ROUNDS, k: int = TOP_K) -> DataFrame:
+    """Write the top ``k`` pages after ``rounds`` rounds to ``<output>/ranking``; return how far each round moved the scores.
+
+    One row per round: ``round``, ``change`` (the sum over all vertices), ``largest_change``
+    (of a single one) and ``dangling``, the score of sinks and ghosts that it spread.
+    """
+    ranks, changes = R.pagerank_with_changes(graph.crawled, graph.edges, rounds)
+    write_ranking(top_k(ranks, k), f"{output_path}/ranking", "tab")
+    return ranks.sparkSession.createDataFrame([(i, *x) for i, x in enumerate(changes, 1)],
+                                              "round int, change double, largest_change double, dangling double")
+
+
+def rank_rounds_report(spark: SparkSession, folder: str, rounds: int = 20) -> DataFrame:
+    """How much the scores still move in each of ``rounds`` rounds."""
+    return rank_with_report(graph_of(spark, folder, materialize=True), fresh_dir(spark, "rank-report"), rounds)
+
+
 def run_rank_pages(spark: SparkSession, dump_path: str, output_path: str,
                    method: str = "damped", k: int = TOP_K, rounds: int = R.ROUNDS) -> DataFrame:
     """Dump files in, top-k ranking file after ``rounds`` rounds out (``<output>/ranking``)."""
@@ -310,8 +384,19 @@ def main(argv: list[str]) -> int:
         return 2
     spark = build_session("rank-pages")
     rounds = int(argv[3]) if len(argv) == 4 else R.ROUNDS
-    for row in run_rank_pages(spark, argv[1], argv[2], argv[0], rounds=rounds).collect():
-        print(f"{row['name']}\t{row['score']}")
+    method, source, target = argv[:3]
+    if method == "save-bundle":
+        write_text_bundle(graph_of_files(spark, source), target)
+    elif method == "save-state":
+        write_text_state(graph_of_files(spark, source), target, rounds)
+    elif method in ("rank-bundle", "rank-state"):
+        rank = rank_text_bundle if method == "rank-bundle" else rank_text_state
+        write_ranking(top_k(rank(spark, source, rounds=rounds).select("name", "score")), f"{target}/ranking", "tab")
+    elif method == "report":
+        rank_with_report(graph_of_files(spark, source), target, rounds).orderBy("round").show(rounds, truncate=False)
+    else:
+        for row in run_rank_pages(spark, source, target, method, rounds=rounds).collect():
+            print(f"{row['name']}\t{row['score']}")
     return 0
 
 

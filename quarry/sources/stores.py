@@ -2,7 +2,8 @@
 
 Everything is Parquet by default, which keeps names exactly (commas, bars,
 colons, non-ASCII) and empty lists. Text layouts are offered for interchange
-with line-oriented tools; a text writer refuses names it could not restore.
+with line-oriented tools. Signs that would break a line or a list are written as a
+backslash and a letter there, so all names come back as they were.
 
 A versioned table is a folder of numbered snapshots. A writer puts the next
 snapshot in a new folder and marks it committed last, so a reader (or a rerun
@@ -13,7 +14,7 @@ simply redone.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,14 +24,21 @@ GRAPH_STATE_SCHEMA = T.StructType([
     T.StructField("links", T.ArrayType(T.StringType())),
 ])
 
-# Text that cannot appear in a name written as ``name<TAB>score|[a, b]``.
-_STATE_TEXT_UNSAFE = r"[\t\r\n]|, |^$|^\[|\]$"
+# What a backslash and each letter stand for; the backslash itself comes first when written, last when read.
+_ESCAPES = {"b": "\\", "n": "\n", "r": "\r", "t": "\t", "c": ", "}
 
 
-def _refuse_unsafe_names(names: DataFrame, pattern: str, what: str) -> None:
-    bad = names.where(F.col("name").rlike(pattern)).limit(1).collect()
-    if bad:
-        raise ValueError(f"{what}: name {bad[0]['name']!r} cannot be written as text")
+def _escaped(name: Column) -> Column:
+    for letter, sign in _ESCAPES.items():
+        name = F.replace(name, F.lit(sign), F.lit("\\" + letter))
+    return F.when(name == "", F.lit("\\e")).otherwise(name)
+
+
+def _restored(text: Column) -> Column:
+    plain = F.replace(text, F.lit("\\e"), F.lit(""))
+    for letter, sign in reversed(_ESCAPES.items()):
+        plain = F.replace(plain, F.lit("\\" + letter), F.lit(sign))
+    return plain
 
 
 def write_graph_state(state: DataFrame, path: str, layout: str = "parquet") -> None:
@@ -39,10 +47,8 @@ def write_graph_state(state: DataFrame, path: str, layout: str = "parquet") -> N
     if layout == "parquet":
         state.write.mode("overwrite").parquet(path)
     elif layout == "text":
-        names = state.select("name").union(state.select(F.explode("links").alias("name")))
-        _refuse_unsafe_names(names, _STATE_TEXT_UNSAFE, "graph state")
-        line = F.concat(F.col("name"), F.lit("\t"), F.col("score").cast("string"), F.lit("|["),
-                        F.array_join("links", ", "), F.lit("]"))
+        line = F.concat(_escaped(F.col("name")), F.lit("\t"), F.col("score").cast("string"), F.lit("|["),
+                        F.array_join(F.transform("links", _escaped), ", "), F.lit("]"))
         state.select(line.alias("value")).write.mode("overwrite").text(path)
     else:
         raise ValueError(f"unknown layout {layout!r}")
@@ -55,8 +61,8 @@ def read_graph_state(spark: SparkSession, path: str, layout: str = "parquet") ->
     head = F.split(F.col("value"), "\t", 2)
     rest = F.split(head[1], r"\|", 2)
     inner = F.regexp_extract(rest[1], r"(?s)\A\[(.*)\]\z", 1)
-    links = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, ", "))
-    return spark.read.text(path).select(head[0].alias("name"),
+    links = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.transform(F.split(inner, ", "), _restored))
+    return spark.read.text(path).select(_restored(head[0]).alias("name"),
                                         rest[0].cast("double").alias("score"),
                                         links.alias("links"))
 
@@ -89,8 +95,7 @@ def matrix_bundle_text(dictionary: DataFrame, grouped: DataFrame, vector: DataFr
     Every grouped row is written with its colon, an empty list included, so
     a reader can parse dangling columns too.
     """
-    _refuse_unsafe_names(dictionary, r"[\r\n]", "dictionary")
-    dictionary.select(F.concat(F.col("id").cast("string"), F.lit(":"), "name").alias("value")) \
+    dictionary.select(F.concat(F.col("id").cast("string"), F.lit(":"), _escaped(F.col("name"))).alias("value")) \
         .write.mode("overwrite").text(f"{path}/dictionary")
     entries = F.array_join(F.transform("entries", lambda e: F.concat(
         e[other].cast("string"), F.lit(","), e["w"].cast("string"))), "|")
@@ -112,7 +117,7 @@ def read_matrix_bundle_text(spark: SparkSession, path: str, key: str = "i", othe
         return F.struct(pair[0].cast("long").alias(other), pair[1].cast("double").alias("w"))
 
     entries = F.transform(F.filter(F.split("rest", r"\|"), lambda x: x != ""), entry)
-    return (parts("dictionary").withColumnRenamed("rest", "name"),
+    return (parts("dictionary").select("id", _restored(F.col("rest")).alias("name")),
             parts("matrix").select(F.col("id").alias(key), entries.alias("entries")),
             parts("vector").select("id", F.col("rest").cast("double").alias("score")))
 

@@ -53,6 +53,19 @@ def test_page_edges_match_plain_python(spark, case):
     assert {r[0] for r in L.crawled_pages(spark, folder).collect()} == crawled
 
 
+def test_raw_links_and_unnormalized_ranking(spark, case):
+    folder, crawled, edges = case
+    want = []
+    for line in dump_lines(folder):
+        name, colon, html = line.partition(":")
+        if colon and name and "~" not in name:
+            want += [(name, i, h) for i, h in enumerate(bf.page_hrefs(html)[1])]
+    assert sorted(map(tuple, L.raw_page_links(spark, folder).collect())) == sorted(want)
+    top = sorted(bf.pagerank_unnormalized(crawled, edges).items(), key=lambda x: (-round(x[1], 10), x[0].encode()))[:100]
+    got = RK.rank_pages_unnormalized(spark, folder).collect()
+    assert [r["score"] for r in got] == pytest.approx([x for _, x in top]) and {r["name"] for r in got[:50]} <= {v for v, _ in top}
+
+
 def test_link_targets_law(spark, case):
     folder, _, edges = case
     targets = L.link_targets(spark, folder)
@@ -73,15 +86,37 @@ def test_graph_tables(spark, case):
     for name, links in adjacency.items():
         assert links == [d for s, _, d in sorted(edges) if s == name]
     inl = {r["name"]: r["sources"] for r in L.inlink_lists(spark, folder).collect()}
-    assert sum(len(v) for v in inl.values()) == len(edges)
-    assert all(v == sorted(v, key=lambda s: s.encode()) for v in inl.values())
+    assert inl == {v: sorted((s for s, _, d in edges if d == v), key=lambda s: s.encode()) for v in {d for _, _, d in edges}}
 
 
 def test_vertex_dictionary(spark, case):
     folder, crawled, edges = case
     got = {r["name"]: r["id"] for r in L.vertex_dictionary(spark, folder).collect()}
     assert got == bf.vertex_dictionary(crawled, edges)
-    assert L.encoded_edges(spark, folder).count() == len(edges)
+    assert sorted(map(tuple, L.encoded_edges(spark, folder).collect())) == sorted((got[s], got[d]) for s, _, d in edges)
+
+
+def test_transition_matrix_and_products_equal_plain_python(spark, case):
+    from collections import Counter
+    folder, crawled, edges = case
+    ids, out = bf.vertex_dictionary(crawled, edges), Counter(s for s, _, _ in edges)
+    want = {(ids[d], ids[s]): n / out[s] for (s, d), n in Counter((s, d) for s, _, d in edges).items()}
+    assert {(r["i"], r["j"]): r["w"] for r in L.transition_matrix(spark, folder).collect()} == pytest.approx(want)
+
+    def product(vector):
+        found = dict.fromkeys(ids.values(), 0.0)
+        for (i, j), w in want.items():
+            found[i] += w * vector[j]
+        return found
+
+    uniform = dict.fromkeys(ids.values(), 1 / max(1, len(ids)))
+    one = {ids[v]: x for v, x in bf.pagerank(crawled, edges, rounds=1).items()}
+    for query, vector in ((RK.matvec_by_row, uniform), (RK.matvec_by_column, one)):
+        assert {r["id"]: r["value"] for r in query(spark, folder).collect()} == pytest.approx(product(vector), abs=1e-12)
+    names = {i: v for v, i in ids.items()}
+    bundle = {(r["dst"], r["src"]): (r["w"], r["start"]) for r in RK.matrix_bundle_roundtrip(spark, folder).collect()}
+    assert {k: w for k, (w, _) in bundle.items()} == pytest.approx({(names[i], names[j]): w for (i, j), w in want.items()})
+    assert {x for _, x in bundle.values()} == {1 / len(ids)}
 
 
 def test_transition_matrix_columns_sum_to_one(spark, small_dir):
@@ -147,9 +182,11 @@ def test_graph_state_roundtrip(spark, small_dir):
     stores.write_graph_state(plain, path, layout="text")
     assert sorted(map(tuple, stores.read_graph_state(spark, path, "text").collect())) == \
         sorted(map(tuple, plain.collect()))
-    bad = spark.createDataFrame([("a, b", 0.5, [])], "name string, score double, links array<string>")
-    with pytest.raises(ValueError):
-        stores.write_graph_state(bad, path + "2", layout="text")
+    odd = ["a, b", "", "[x]", "x\ty|z", "two\nlines\r", "back\\n", "\\", ",", " "]
+    unusual = spark.createDataFrame([(n, 1 / 3, odd[i:]) for i, n in enumerate(odd)] + [("none", 0.1, []), ("empty", 0.1, [""])],
+                                    "name string, score double, links array<string>")
+    stores.write_graph_state(unusual, path + "2", layout="text")
+    assert sorted(map(tuple, stores.read_graph_state(spark, path + "2", "text").collect())) == sorted(map(tuple, unusual.collect()))
 
 
 def test_matvec_laws(spark, small_dir):
