@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -148,3 +149,43 @@ def test_described_trees_have_one_leaf_more_than_splits(spark, small_dir):
     assert {row["tree"] for row in trees} == set(range(128))
     assert all(row["nodes"] == 2 * row["leaves"] - 1 for row in trees)
     assert PT.describe_forest(spark, small_dir).count() == sum(row["nodes"] for row in trees)
+
+
+def test_chosen_model_is_the_better_one(spark, small_dir, scratch):
+    rows = spark.read.parquet(f"{small_dir}/patches.parquet")
+    got = {r["form"]: r for r in PT.choose_model(rows, f"{scratch}/choice", numTrees=8).collect()}
+    chosen, other = sorted(got.values(), key=lambda r: not r["chosen"])
+    assert got.keys() == {"plain", "expanded"} and chosen["chosen"] and not other["chosen"]
+    assert chosen["errors_validate"] <= other["errors_validate"] and chosen["n_validate"] == other["n_validate"]
+    usable = PT.assign_split(VO.usable(rows)).where("split = 'test'").count()
+    assert chosen["n_test"] == usable and chosen["errors_test"] <= usable and other["n_test"] is None
+
+
+def test_soft_votes_are_the_mean_of_leaf_shares(spark, tiny_dir, scratch):
+    rows = spark.read.parquet(f"{tiny_dir}/patches.parquet")
+    model = FO.train_forest(VO.usable(rows), numTrees=5)
+    samples = VO.valid_patches(rows)
+    got = {r["patch_id"]: (r["probability"], r["prediction"]) for r in FO.predict(model, samples, "soft").collect()}
+    FO.save_model(model, f"{scratch}/forest")
+    nodes = {(r["tree"], r["node"]): r for r in FO.describe_forest(spark, f"{scratch}/forest").collect()}
+    stats = {(r["treeID"], r["id"]): list(r["impurityStats"]) for r in
+             spark.read.parquet(f"{scratch}/forest/data").selectExpr("treeID", "nodeData.id", "nodeData.impurityStats").collect()}
+    for r in samples.collect():
+        shares = []
+        for tree in range(5):
+            at = 0
+            while not nodes[tree, at]["is_leaf"]:
+                node = nodes[tree, at]
+                at = node["left"] if r["features"][node["feature"]] <= node["threshold"] else node["right"]
+            shares.append(stats[tree, at][1] / sum(stats[tree, at]))
+        assert got[r["patch_id"]] == (pytest.approx(np.mean(shares)), float(np.mean(shares) > 0.5))
+
+
+def test_tables_without_sound_patches(spark, tiny_dir, scratch):
+    rows = spark.read.parquet(f"{tiny_dir}/patches.parquet")
+    rows.limit(0).write.parquet(f"{scratch}/empty/patches.parquet")
+    rows.limit(3).withColumn("features", F.array(F.lit(1.0))).write.parquet(f"{scratch}/short/patches.parquet")
+    assert PT.prepare_patch_sets(spark, f"{scratch}/empty").count() == 0
+    assert {r["destination"] for r in PT.prepare_patch_sets(spark, f"{scratch}/short").collect()} == {"quarantine"}
+    with pytest.raises(ValueError, match="no labelled patches"):
+        PT.classify_patches(spark, f"{scratch}/short")
