@@ -22,8 +22,8 @@ ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DOTTED_DATE = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\.?\d)"
 SLASHED_DATE = r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7})(?![\d-])"
-PHONE = r"(?<![\d+])(?:\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-])|\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\d-])"
+CARD = r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])"
+PHONE = r"(?<![\d+])(?:\+1[2-9]\d{2}[2-9]\d{6}(?!\d)|(?:\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-])|\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\d-]))"
 ABROAD = r"(?<![\d+])\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,5}\)?){2,5}(?!\d)"
 FORMS = [EMAIL, IP, ISO_DATE, DOTTED_DATE, SLASHED_DATE, SOCIAL, CARD.replace(r"\1", r"[ -]").replace("([ -])", "[ -]"), PHONE, ABROAD]
 ANY = "|".join(FORMS)
@@ -162,13 +162,45 @@ def _date(text: Column, key: str, pattern: str, invalid: Column) -> Column:
     return _with(F.concat_ws("-", *parts).try_cast("date"), mix)
 
 
+def _is_day_first(text: Column) -> Column:
+    return F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)).try_cast("date").isNotNull() & (F.substring(text, 7, 1) != "0")
+
+
+def _day_first(text: Column, key: str) -> Column:
+    """A slashed date that can only be read day first moves among such dates of its century, so it never meets one read month first.
+
+    Days up to 28 occur in every month and are permuted with it; the 29th to 31st stay
+    and get another month that has them, but for leap days, which get another leap year.
+    """
+    day, month, year = (F.substring(text, i, n).cast("int") for i, n in ((1, 2), (4, 2), (7, 4)))
+    short, century = year % 100, F.floor(year / 100).cast("int")
+    months = F.when(day == 31, F.array(*map(F.lit, (1, 3, 5, 7, 8, 10, 12)))).otherwise(F.array(*map(F.lit, (1, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12))))
+    every_fourth = century % 4 == 0
+    leap = F.floor(short / 4).cast("int") - F.when(every_fourth, 0).otherwise(1)
+    columns = F.when(every_fourth, 5).otherwise(4)
+
+    def written(d: Column, m: Column, y: Column) -> Column:
+        return F.format_string("%02d/%02d/%04d", d, m, century * 100 + y)
+
+    def mix(symbols: list[Column], choices: list[Column | int], form: str, use) -> Column:
+        counts = F.array(*[x if isinstance(x, Column) else F.lit(x) for x in choices])
+        return _with(permute(F.array(*symbols), counts, key, form), lambda m: use(*[F.get(m, F.lit(i)) for i in range(len(symbols))]))
+
+    return (F.when(day <= 28, mix([day - 13, month - 1, short], [16, 12, 100], "day first", lambda d, m, y: written(d + 13, m + 1, y)))
+            .when(month == 2, mix([F.floor(leap / columns).cast("int"), leap % columns], [F.when(every_fourth, 5).otherwise(6), columns], "leap day",
+                                  lambda a, b: written(day, month, (a * columns + b + F.when(every_fourth, 0).otherwise(1)) * 4)))
+            .otherwise(mix([F.array_position(months, month).cast("int") - 1, short], [F.size(months), 100], "late day",
+                           lambda m, y: written(day, F.get(months, m), y))))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value in one of the known forms; an invalid value stays."""
     return (F.when(value.contains("@"), F.concat(_replace_characters(F.substring_index(value, "@", 1), key, "email"), F.lit("@"), F.substring_index(value, "@", -1)))
             .when(value.rlike(_whole(IP)), _ip(value, key))
             .when(value.rlike(_whole(ISO_DATE)), _date(value, key, "yyyy-MM-dd", value))
             .when(value.rlike(_whole(DOTTED_DATE)), _date(value, key, "dd.MM.yyyy", value))
-            .when(value.rlike(_whole(SLASHED_DATE)), _date(value, key, "MM/dd/yyyy", _date(value, key, "dd/MM/yyyy", value)))
+            .when(value.rlike(_whole(SLASHED_DATE)), _date(
+                value, key, "MM/dd/yyyy", F.when(_is_day_first(value), _day_first(value, key)).otherwise(value)))
             .when(value.rlike(_whole(SOCIAL)), _social(value, key))
             .when(value.rlike(_whole(PHONE)), _phone(value, key, False))
             .when(value.startswith("+"), _phone(value, key, True))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,30 +22,52 @@ from xxhash import xxh3_64_intdigest
 from quarry.llm.files import slices
 from quarry.session import materialize
 
-#: Comments, elements whose content isn't markup, other tags, declarations.
+#: What stands between a tag's name and its end. A quote counts only after an equals sign, and an open one goes on to the page's end.
+INSIDE = r"""(?:[^>=]|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+"""
+#: Comments, elements whose content isn't markup, other tags, declarations. Each runs to the page's end if nothing ends it, so no part is read twice.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|iframe|svg|textarea|title|select|button|math|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>", re.S | re.I)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+    rf"|<(script|style|noscript|iframe|textarea|title)(?![^\s/>]){INSIDE}(?:>.*?(?:</\1(?![^\s/>])[^>]*(?:>|\Z)|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({INSIDE})(?:>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s>]+))?""")
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tr ul""".split())
 #: Elements that end where another of their kind, or a block within a paragraph, begins.
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-UNWANTED = frozenset("nav footer aside form menu head dialog".split())
+UNWANTED = frozenset("nav footer aside form menu head dialog template svg select button math object".split())
 #: Elements that hold a page or its article, so they are never part of a template or furniture.
 WHOLE = frozenset("html body main article".split())
 UNWANTED_NAMES = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav
     navbar navigation breadcrumb breadcrumbs cookie cookies consent notice gdpr popup modal overlay newsletter subscribe signup login
     comment comments respond disqus share sharing social related recommended masthead footer header toolbar pagination pager search
     contentinfo complementary dialog alert""".split())
+#: Words that such names are joined with; others, as in no-sidebar or has-comments, change what a name says.
+PLAIN_PARTS = frozenset("site page top bottom left right inner outer box bar block list item items area section container wrapper wrap widget links form".split())
 BREAK = "\0"
 
 
+@lru_cache(100_000)
+def names_furniture(name: str) -> bool:
+    """Whether a whole class name, id or role is one that sites give to furniture."""
+    parts = [x for x in re.split(r"[-_]+", name.lower()) if x]
+    return not UNWANTED_NAMES.isdisjoint(parts) and all(x in UNWANTED_NAMES or x in PLAIN_PARTS or x.isdigit() for x in parts)
+
+
+def is_furniture(attributes: str, may_be_named: bool) -> bool:
+    """Whether a tag's ``attributes`` hide it or, if ``may_be_named``, name it as furniture."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), value.strip("\"'")
+        if name == "hidden" or name == "style" and NOT_SHOWN.search(value):
+            return True
+        if may_be_named and name in ("class", "id", "role") and any(map(names_furniture, value.split())):
+            return True
+    return False
+
+
 def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page and the hashes of its elements that hold text.
 
@@ -53,9 +77,11 @@ def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple
     out, hashes, articles = [BREAK], set(), []
     #: Of each open element: name, whether it's left out, where its text begins, hashes of its parts.
     stack: list[tuple[str, bool, int, list[int]]] = [("", False, 0, [])]
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         name, unwanted, start, parts = stack.pop()
+        opened[name] -= 1
         if parts:
             own = xxh3_64_intdigest(name.encode() + np.array(parts, "<u8").tobytes())
             if name not in WHOLE:
@@ -89,7 +115,7 @@ def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple
         if not name:
             continue
         if end:
-            if any(x[0] == name for x in stack):
+            if opened[name]:
                 while stack[-1][0] != name:
                     close()
                 close()
@@ -110,11 +136,11 @@ def read_page(page: str | None, template: frozenset[int] = frozenset()) -> tuple
         else:
             if name in ("td", "th"):
                 out.append(" ")
-            in_article = any(x[0] in ("article", "main") for x in stack)
-            named = {w for x in NAMES.findall(rest) for w in re.split(r"[^a-z0-9]+", x.lower())} if rest else ()
-            unwanted = (name in UNWANTED or name == "header" and not in_article or bool(rest and HIDDEN.search(rest))
-                        or name not in WHOLE and not UNWANTED_NAMES.isdisjoint(named))
+            in_article = opened["article"] or opened["main"]
+            unwanted = (name in UNWANTED or name == "header" and not in_article
+                        or bool(rest) and is_furniture(rest, name not in WHOLE))
             stack.append((name, unwanted, len(out), []))
+            opened[name] += 1
     text(page[at:])
     while len(stack) > 1:
         close()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from datetime import date
 
 import numpy as np
 import pytest
@@ -257,7 +258,7 @@ def test_cumulative_model_orders_its_thresholds():
 #: Made-up personal data, each with its pattern after replacement.
 PERSONAL = {"name.29@mail.example.com": r"[a-z]{4}\.\d\d@mail\.example\.com", "+1 (988) 555-2485": r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}",
             "4111111111111111": r"4\d{15}", "4111 1111 1111 1111": r"4\d{3} \d{4} \d{4} \d{4}", "10.0.0.255": r"\d+\.\d+\.\d+\.\d+",
-            "2020-02-29": r"20\d\d-\d\d-\d\d", "31.12.1999": r"\d\d\.\d\d\.19\d\d", "078-05-1120": r"\d{3}-\d\d-\d{4}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}"}
+            "+19885552485": r"\+1[2-9]\d\d[2-9]\d{6}", "3782 822463 10005": r"3\d{3} \d{6} \d{5}", "2020-02-29": r"20\d\d-\d\d-\d\d", "31.12.1999": r"\d\d\.\d\d\.19\d\d", "078-05-1120": r"\d{3}-\d\d-\d{4}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}"}
 
 
 def test_personal_data_gets_valid_linked_pseudonyms(spark, odd, none):
@@ -293,6 +294,17 @@ def test_good_documents_need_a_rating(odd, none):
         assert quality.select_good(none, unknown).count() == 0
 
 
+def test_different_dates_get_different_pseudonyms(spark):
+    days = "SELECT explode(sequence(DATE'1999-01-01', DATE'2004-12-31')) AS day UNION ALL SELECT make_date(1900 + 4 * id, 2, 29) FROM range(1, 25)"
+    texts = spark.sql(days).select(F.explode(F.array(F.date_format("day", "MM/dd/yyyy"), F.date_format("day", "dd/MM/yyyy"))).alias("text")).distinct()
+    got = pseudonyms.pseudonymize(texts.withColumn("before", F.col("text")), "key", "found").toPandas()
+    assert got.text.nunique() == len(got) and (got.text == got.before).mean() < 0.1
+    for before, after in zip(got.before, got.text):
+        first, second, year = map(int, after.split("/"))
+        month, day = (first, second) if int(before[:2]) <= 12 else (second, first)
+        assert str(date(year, month, day)) and before[6:8] == after[6:8] and (first > 12) == (int(before[:2]) > 12)
+
+
 def test_unassigned_area_codes_get_pseudonyms(spark):
     """The numbers are made up."""
     docs = spark.createDataFrame([(0, "+1 (017) 555-7713"), (1, "+1 117-555-7713"), (2, "(017) 555-7713")], "doc_id long, text string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import time
 
 import numpy as np
 import pytest
@@ -41,6 +42,26 @@ def test_odd_markup_is_read():
         assert templates.read_page(page)[0] == text, page
 
 
+def test_names_and_attributes_of_articles_do_no_harm():
+    for tag in ('<div class="content no-sidebar">', '<div class="post has-comments">', '<div title="a hidden gem">', "<p data-x='class=ad'>", '<div id="menus" lang=en>'):
+        assert templates.read_page(f"{tag}kept</div>")[0] == "kept", tag
+    for tag in ('<div class="x site-footer">', "<div id=cookie_notice>", "<div hidden>", '<div style="Display : none">', '<div role="navigation">'):
+        assert templates.read_page(f"{tag}gone</div>kept")[0] == "kept", tag
+
+
+def test_long_broken_markup_is_read_once():
+    for part in ("<a ", "<!", "<p x='", '<p x="\'', "<script", "</a ", "<!--", "<b>", "<b></i>", "<p><b>", "<li>", "<tr><p>", "< <"):
+        started = time.process_time()
+        templates.read_page(part * 50_000)
+        assert time.process_time() - started < 10, part
+
+
+def test_templates_go_from_pages_without_articles(spark):
+    page = "<body><div><b>Site name</b> since 1999</div><div><h2>Title {0}</h2><p>Text {0}</div><div><p>All rights kept.</div></body>"
+    pages = spark.createDataFrame([(i, "http://site.example/", page.format(i)) for i in range(20)], "page_id long, url string, html string")
+    assert {r.text for r in templates.main_text(pages).collect()} == {f"Title {i}\n\nText {i}" for i in range(20)}
+
+
 def test_archives_return_every_page(spark):
     body = "made-up page " * 20
     rows = [(5, "u", body), (3, "u\r\nv", body), (9, None, body), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", ""), (7, "é", "é" * 300)]
