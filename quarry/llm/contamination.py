@@ -229,10 +229,11 @@ class Finder:
         most = self.most_edits(length)
         # texts that repeat themselves or one another have many windows alike
         rows, same = np.unique(rows, axis=0, return_inverse=True)
-        likely = self._likely(length, rows[:, 2 * most:2 * most + length])
+        cores = rows[:, 2 * most:2 * most + length]
+        likely = np.concatenate([self._likely(length, cores[i:i + 1000]) + i for i in range(0, len(cores), 1000)] or [np.zeros(0, "int64")])
         order = np.argsort(same, kind="stable")
         alike = np.split(order, np.cumsum(np.bincount(same))[:-1]) if len(order) else []
-        keys = embedding.keys(rows[likely, 2 * most:2 * most + length])
+        keys = embedding.keys(cores[likely])
         some = np.isin(keys, np.array([key for _, key in buckets], "uint64"))
         pairs = {(int(likely[w]), i) for repeat, w in np.argwhere(some).tolist() for i in buckets.get((repeat, int(keys[repeat, w])), ())}
         for w, i in sorted(pairs):
