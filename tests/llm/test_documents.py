@@ -175,6 +175,35 @@ def test_passages_with_blank_lines_go_whole(spark):
     assert {r.doc_id: r.gone for r in got if r.doc_id >= 100} == {100: 0, 101: 6}
 
 
+def without_repeats(texts):
+    """Texts without the neighbouring lines that stood together before, found one after the other."""
+    firsts, got = {}, []
+    for i, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for start in range(len(lines) - 1):
+            doc, stop = firsts.setdefault((lines[start], lines[start + 1]), (i, start + 2))
+            if (doc, stop) != (i, start + 2):
+                gone |= set(range(max(start, min(stop, start + 2)) if doc == i else start, start + 2))
+        got.append("\n".join(x for k, x in enumerate(lines) if k not in gone))
+    return got
+
+
+def test_repeats_in_random_lines_equal_plain_python(spark):
+    pick = random.Random(8)
+    blocks = [[f"line {pick.randrange(400)}" for _ in range(pick.choice((1, 2, 5, 30)))] for _ in range(60)]
+    texts = ["\n".join(sum(pick.choices(blocks, k=pick.randint(1, 6)), [])) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_passages(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == without_repeats(texts)
+
+
+def test_long_copies_go_by_chunks():
+    passage = [f"line {i}" for i in range(200)]
+    cuts = [{x[2]: x[1] - x[0] for x in repeated_lines._chunks("\n".join([*[f"own {i}"] * i, *passage, "end"]))} for i in (0, 1, 5)]
+    shared = cuts[0].keys() & cuts[1].keys() & cuts[2].keys()
+    assert len(shared) > 10 and sum(cuts[0][x] for x in shared) > 150
+
+
 def test_unlike_passages_with_one_hash_stay(spark):
     texts = ["a\nb", "c\nd", "c\nd", "a\nb"]
     rows = [((x,), i, i, [(0, 2, 7, i == 0)]) for i, x in enumerate(texts)]
