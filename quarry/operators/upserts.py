@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.observations import (LATEST_COLUMNS, add_summaries, latest_readings,
+from quarry.operators.observations import (LATEST_COLUMNS, OBSERVATION_KEY, add_summaries, latest_readings,
                                            select_temperatures, station_summary)
 from quarry.session import materialize
 from quarry.sources.stores import commit_version, latest_version, read_version
@@ -112,6 +112,16 @@ def _stored_months(spark: SparkSession, store: str, months: DataFrame) -> DataFr
     return rows.join(months, [MONTH, "merge"], "left_semi").select(*LATEST_COLUMNS)
 
 
+def stored_versions_of(spark: SparkSession, store: str, rows: DataFrame) -> DataFrame:
+    """The current readings that have the station, day and element of one of ``rows``; only their months are read."""
+    months = read_version(spark, store, "months", schema=MONTHS_SCHEMA)
+    if months is None:
+        return spark.createDataFrame([], LATEST_SCHEMA)
+    stored = _stored_months(spark, store, months.join(rows.select(_month().alias(MONTH)).distinct(), MONTH, "left_semi"))
+    keys = rows.select(*[F.col(x).alias(f"{x}_") for x in OBSERVATION_KEY]).distinct()
+    return stored.join(keys, [F.col(x).eqNullSafe(F.col(f"{x}_")) for x in OBSERVATION_KEY], "left_semi")
+
+
 def merge_readings(spark: SparkSession, rows: DataFrame, store: str, version: int,
                    parts: dict[str, DataFrame] | None = None) -> None:
     """Fold raw rows into the current-reading table and commit it as ``version``.

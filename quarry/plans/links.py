@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as G
 from quarry.operators import pages as P
-from quarry.operators import distances, related
+from quarry.operators import distances, groups, related
 from quarry.sources.readers import read_page_dump as read_dump_files
 from quarry.sources.readers import read_table, split_dump_lines
 
@@ -124,3 +124,9 @@ def click_distances(spark: SparkSession, folder: str) -> DataFrame:
 def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The ten pages most often linked together with each page."""
     return related.related_pages(graph_of(spark, folder, materialize=True).edges)
+
+
+def link_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that can all reach each other, and whether they trap ranking score."""
+    g = graph_of(spark, folder, materialize=True)
+    return groups.link_groups(g.crawled, g.edges)

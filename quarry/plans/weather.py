@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import strict_long
 from quarry.operators import observations as obs
 from quarry.operators.feed_tables import load_feed, loaded_table
+from quarry.operators.ranges import RANGES_SCHEMA, temperature_ranges, upsert_temperature_summaries
 from quarry.operators.upserts import (SUMMARY_SCHEMA, current_readings, merge_all,
                                       stored_table, upsert_latest_observations,
                                       upsert_station_summaries)
@@ -283,6 +284,13 @@ def station_summary_upsert(spark: SparkSession, folder: str,
     return stored_table(spark, store, SUMMARY_SCHEMA)
 
 
+def station_temperature_ranges(spark: SparkSession, folder: str, files_per_commit: int | None = 1000) -> DataFrame:
+    """Each station's usual temperatures by year and over all years, from stored summaries of its feed files."""
+    store = fresh_dir(spark, "temperature-summaries")
+    merge_all(upsert_temperature_summaries, spark, _raw(spark, folder), store, files_per_commit)
+    return temperature_ranges(stored_table(spark, store, RANGES_SCHEMA))
+
+
 # -------------------------------------------------------------------- jobs
 
 def run_station_means(spark: SparkSession, input_path: str, output_path: str) -> int:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
-from quarry.operators import distances, related, search
+from quarry.operators import distances, groups, related, search
 from quarry.plans import links as L
 from quarry.plans.search import build_index, page_search_index
 
@@ -129,3 +129,43 @@ def test_lookup_reads_one_shelf(spark, scratch):
     assert search.find_pages(index, ["zebra"]).count() == 0
     plan = search.find_pages(index, ["red"])._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*shelf#\d+ = \d+", plan) and re.search(r"PushedFilters: \[[^\]]*EqualTo\(word,red\)", plan)
+
+
+def groups_of(vertices, edges):
+    """Group name, size and trap of each vertex, from the sets that each one reaches."""
+    links = defaultdict(set)
+    for s, _, d in edges:
+        links[s].add(d)
+    reach = {}
+    for v in vertices:
+        seen, todo = {v}, [v]
+        while todo:
+            new = links[todo.pop()] - seen
+            seen |= new
+            todo += new
+        reach[v] = seen
+    want = {}
+    for v in vertices:
+        group = {x for x in reach[v] if v in reach[x]}
+        want[v] = (min(group, key=str.encode), len(group), len(group) > 1 and reach[v] == group)
+    return want
+
+
+def as_groups(rows):
+    return {r["name"]: (r["group_name"], r["group_size"], r["trap"]) for r in rows.collect()}
+
+
+def test_link_groups_equal_plain_python(spark, case):
+    folder, crawled, edges = case
+    assert as_groups(L.link_groups(spark, folder)) == groups_of(crawled | {d for _, _, d in edges}, edges)
+
+
+def test_link_groups_with_long_chains_and_rings(spark):
+    ring = [f"r{i}" for i in range(15)]
+    links = [*zip(ring, ring[1:] + ring[:1]), ("a", "b"), ("b", "a"), ("b", "r3"), ("r0", "r5"), ("c", "d"), ("d", "c"), ("d", "a"), ("d", "a")]
+    links += [(f"c{i}", f"c{i + 1}") for i in range(12)]
+    edges = [(s, i, d) for i, (s, d) in enumerate(links)]
+    crawled = {s for s, _ in links} | {"alone"}
+    got = groups.link_groups(spark.createDataFrame([(x,) for x in crawled], "name string"), spark.createDataFrame(edges, "src string, pos int, dst string"))
+    want = groups_of(crawled | {d for _, d in links}, edges)
+    assert as_groups(got) == want and want["r0"] == ("r0", 15, True) and want["a"] == ("a", 2, False)
