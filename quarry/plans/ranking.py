@@ -17,6 +17,11 @@ one that reads only these::
     python -m quarry.plans.ranking rank-bundle <bundle folder> <output folder> [rounds]
     python -m quarry.plans.ranking save-state <dump folder> <state folder> [rounds]
     python -m quarry.plans.ranking rank-state <state folder> <output folder> [more rounds]
+
+A ranking kept over many dumps is brought up to date from what changed since the last
+one, and its final scores are saved in the ranking folder::
+
+    python -m quarry.plans.ranking update <dump folder> <ranking folder>
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from quarry.operators import matrix as M
 from quarry.operators import pagerank as R
 from quarry.operators.hubs import join_with_hubs
 from quarry.operators.pages import LinkGraph, adjacency_from_targets
+from quarry.operators.rank_updates import update_ranking
 from quarry.plans.links import graph_of, graph_of_files
 from quarry.session import build_session, fresh_dir, materialize
 from quarry.sources import stores
@@ -392,6 +398,9 @@ def main(argv: list[str]) -> int:
     elif method in ("rank-bundle", "rank-state"):
         rank = rank_text_bundle if method == "rank-bundle" else rank_text_state
         write_ranking(top_k(rank(spark, source, rounds=rounds).select("name", "score")), f"{target}/ranking", "tab")
+    elif method == "update":
+        for row in top_k(update_ranking(graph_of_files(spark, source), target)).collect():
+            print(f"{row['name']}\t{row['score']}")
     elif method == "report":
         rank_with_report(graph_of_files(spark, source), target, rounds).orderBy("round").show(rounds, truncate=False)
     else:
