@@ -234,3 +234,16 @@ def test_station_series_lines_are_written_in_the_shortest_digits(spark, small_di
 
     got = [row["line"] for row in W.station_series_report_text(spark, small_dir).collect()]
     assert sorted(got) == sorted(map(line, W.station_series_report(spark, small_dir).collect()))
+
+
+def test_windows_leave_out_rows_that_arrive_too_late(spark, scratch):
+    from quarry.streaming import feeds as S
+    #: Made-up readings, one list for each time that the feed is read.
+    arrivals = [[("20200201", "TMAX", "10"), ("20200201", "TMIN", "-4")], [("20200131", "TMAX", "20"), ("20200101", "TMAX", "99")]]
+    for i, rows in enumerate(arrivals):
+        readings = spark.createDataFrame([("X", *x) for x in rows], "station string, obs_date string, element string, value string")
+        readings.select(*[F.col(x.name) if x.name in readings.columns else F.lit(None).cast(x.dataType).alias(x.name)
+                          for x in OBSERVATION_SCHEMA]).coalesce(1).write.parquet(os.path.join(scratch, "feed", str(i)))
+        S.windowed_station_means_stream(spark, f"{scratch}/feed/*", f"{scratch}/table", f"{scratch}/progress")
+    got = S.stored(spark, f"{scratch}/table", S.WINDOW_SCHEMA).selectExpr("station", "string(date(window_start))", "mean_tmin", "mean_tmax").collect()
+    assert [tuple(r) for r in got] == [("X", "2020-01-30", -4.0, 15.0)]
