@@ -10,7 +10,9 @@ every join on the target sets the hubs apart.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -69,6 +71,23 @@ def dangling_vertices(crawled: DataFrame, edges: DataFrame) -> DataFrame:
     return vertex_table(crawled, edges).where(F.col("kind") != "page").select("name", "kind")
 
 
+def missing_pages(crawled: DataFrame, edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``(name, n_links, n_pages, score, meant)`` of every ghost, with its score in ``ranks``.
+
+    ``meant`` is the crawled page whose name differs only in the case of A to Z and in
+    spaces for underscores, the first one in binary order if there are several.
+    """
+    def spelling(name: str) -> Column:
+        return F.translate(name, f"{ascii_uppercase} ", f"{ascii_lowercase}_").alias("spelling")
+
+    links = edges.groupBy(F.col("dst").alias("name"), "src").agg(F.count("*").alias("n"))
+    ghosts = (links.groupBy("name").agg(F.sum("n").alias("n_links"), F.count("*").alias("n_pages"))
+              .join(crawled, "name", "left_anti").join(ranks.select("name", "score"), "name"))
+    pages = crawled.groupBy(spelling("name")).agg(F.min("name").alias("meant"))
+    return (ghosts.withColumn("spelling", spelling("name")).join(pages, "spelling", "left")
+            .select("name", "n_links", "n_pages", "score", "meant"))
+
+
 def graph_counts(crawled: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: ``(n_pages, n_sinks, n_vertices)``."""
     return vertex_table(crawled, edges).agg(

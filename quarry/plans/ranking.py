@@ -117,6 +117,12 @@ def pagerank_until_converged(spark: SparkSession, folder: str,
     return ranks.withColumn("rounds", F.lit(k).cast("int"))
 
 
+def missing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked pages that were never crawled, how much they matter, and the page a misspelt link probably meant."""
+    g = graph_of(spark, folder, materialize=True)
+    return G.missing_pages(g.crawled, g.edges, R.pagerank(g.crawled, g.edges))
+
+
 def dangling_mass(spark: SparkSession, folder: str) -> DataFrame:
     """Score held by sinks and ghosts after ten rounds."""
     g = graph_of(spark, folder, materialize=True)

@@ -83,3 +83,19 @@ def test_no_task_gets_a_whole_hub(spark):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.join(names, "key").collect()))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_missing_pages_equal_plain_python(spark, case):
+    folder, crawled, edges = case
+    ranks, want = bf.pagerank(crawled, edges), {}
+
+    def spelling(name):
+        return "".join(x.lower() if "A" <= x <= "Z" else x for x in name).replace(" ", "_")
+
+    for name in {d for _, _, d in edges} - crawled:
+        sources = [s for s, _, d in edges if d == name]
+        meant = sorted((x for x in crawled if spelling(x) == spelling(name)), key=str.encode)
+        want[name] = (len(sources), len(set(sources)), meant[0] if meant else None)
+    rows = RK.missing_pages(spark, folder).collect()
+    assert {r["name"]: (r["n_links"], r["n_pages"], r["meant"]) for r in rows} == want and len(rows) == len(want)
+    assert {r["name"]: r["score"] for r in rows} == pytest.approx({x: ranks[x] for x in want}, abs=1e-12)
