@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from quarry.llm.files import slices
 from quarry.llm.tokens import encoder, tokenizer_text
 
+#: Words whose ids a worker keeps. Blocks of documents need the memory that more of them would take.
+CACHED_WORDS = 150_000
+
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "cost double, token_ids binary")
 
@@ -86,7 +89,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, end_id: int = 1, quadr
             "token_ids": pa.array([texts[i][4 * a:4 * (a + n)] for i, a, n in zip(doc, start, length)], pa.binary())}), used
 
     def pack(batches):
-        encode = encoder(content).encode
+        encode = encoder(content, CACHED_WORDS).encode
         sequence = TaskContext.get().partitionId() << 38
         ids, texts, held = [], [], 0
         for batch in slices(batches):

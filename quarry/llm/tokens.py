@@ -90,13 +90,13 @@ class TextEncoder:
         return self.words.encode(first) + b"".join(map(self.words.__getitem__, rest))
 
 
-_encoders: dict[int, TextEncoder] = {}
+_encoders: dict[tuple[int, int], TextEncoder] = {}
 
 
-def encoder(content: str) -> TextEncoder:
-    """The worker's encoder for this tokenizer, kept from task to task."""
-    key = hash(content)
+def encoder(content: str, cached_words: int = 500_000) -> TextEncoder:
+    """The worker's encoder for this tokenizer, kept from task to task with the ids of up to ``cached_words`` words."""
+    key = hash(content), cached_words
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = TextEncoder(content)
+        _encoders[key] = TextEncoder(content, cached_words)
     return _encoders[key]
