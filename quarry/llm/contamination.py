@@ -233,9 +233,11 @@ class Finder:
         likely = np.concatenate([self._likely(length, cores[i:i + 1000]) + i for i in range(0, len(cores), 1000)] or [np.zeros(0, "int64")])
         order = np.argsort(same, kind="stable")
         alike = np.split(order, np.cumsum(np.bincount(same))[:-1]) if len(order) else []
-        keys = embedding.keys(cores[likely])
-        some = np.isin(keys, np.array([key for _, key in buckets], "uint64"))
-        pairs = {(int(likely[w]), i) for repeat, w in np.argwhere(some).tolist() for i in buckets.get((repeat, int(keys[repeat, w])), ())}
+        known, pairs = np.unique(np.array([key for _, key in buckets], "uint64")), set()
+        for part in np.split(likely, range(2000, len(likely), 2000)):  # each window has many keys
+            keys = embedding.keys(cores[part])
+            some = np.isin(keys, known)
+            pairs |= {(int(part[w]), i) for repeat, w in np.argwhere(some).tolist() for i in buckets.get((repeat, int(keys[repeat, w])), ())}
         for w, i in sorted(pairs):
             item, words = self.by_length[length][i]
             inside = np.flatnonzero(rows[w] != END)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+import pyarrow as pa
 from pyarrow import fs
 
 
@@ -30,7 +31,13 @@ def new_file(folder: str, suffix: str) -> str:
 
 
 def slices(batches, rows: int = 256):
-    """Record batches cut to at most ``rows`` rows, to bound what a task holds at once."""
+    """Record batches cut to at most ``rows`` rows, to bound what a task holds at once.
+
+    Memory of batches that are done goes back to the system: workers live on between
+    tasks, and what each keeps for later adds up in an executor.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
