@@ -217,6 +217,17 @@ def latest_readings(rows: DataFrame) -> DataFrame:
                     F.col("_b.received_at").alias("received_at")))
 
 
+def daily_temperatures(raw: DataFrame) -> DataFrame:
+    """``(station, obs_date, element, value)``: the latest minimum and maximum temperature per station and day.
+
+    Rows whose date isn't a real day or whose latest value isn't an integer are left out.
+    """
+    date = F.col("obs_date")
+    real_day = date.rlike(r"\A[0-9]{8}\z") & F.try_to_timestamp(date, F.lit("yyyyMMdd")).isNotNull()
+    return (latest_readings(raw.where(F.col("element").isin(*TEMPERATURE_ELEMENTS) & real_day))
+            .select(*OBSERVATION_KEY, strict_long(F.col("value")).alias("value")).where(F.col("value").isNotNull()))
+
+
 def monthly_anomalies(raw: DataFrame) -> DataFrame:
     """``(year, month, element, n_stations, anomaly)``: departures from what is usual, over all stations.
 
@@ -226,12 +237,9 @@ def monthly_anomalies(raw: DataFrame) -> DataFrame:
     Rows whose date isn't a real day or whose value isn't an integer are left out.
     """
     date = F.col("obs_date")
-    real_day = date.rlike(r"\A[0-9]{8}\z") & F.try_to_timestamp(date, F.lit("yyyyMMdd")).isNotNull()
-    readings = (latest_readings(raw.where(F.col("element").isin(*TEMPERATURE_ELEMENTS) & real_day))
-                .select("station", "element", F.substring(date, 1, 4).try_cast("int").alias("year"),
-                        F.substring(date, 5, 2).try_cast("int").alias("month"),
-                        strict_long(F.col("value")).cast("double").alias("value"))
-                .where(F.col("value").isNotNull()))
+    readings = daily_temperatures(raw).select(
+        "station", "element", F.substring(date, 1, 4).try_cast("int").alias("year"),
+        F.substring(date, 5, 2).try_cast("int").alias("month"), F.col("value").cast("double").alias("value"))
     months = readings.groupBy("station", "element", "year", "month").agg(
         F.sum("value").alias("total"), F.count("*").alias("n"))
     years = Window.partitionBy("station", "element", "month")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as G
 from quarry.operators import pages as P
-from quarry.operators import distances, groups, related
+from quarry.operators import distances, groups, next_pages, related
+from quarry.operators.dump_tables import dump_table, load_dump
+from quarry.session import fresh_dir
 from quarry.sources.readers import read_page_dump as read_dump_files
 from quarry.sources.readers import read_table, split_dump_lines
 
@@ -126,6 +128,19 @@ def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     return related.related_pages(graph_of(spark, folder, materialize=True).edges)
 
 
+def likely_next_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages where a reader who starts at each page most likely ends up."""
+    g = graph_of(spark, folder, materialize=True)
+    return next_pages.likely_next_pages(g.crawled, g.edges)
+
+
+def load_page_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump loaded into tables of pages, links and lines left out; the number of lines and names by outcome."""
+    store = fresh_dir(spark, "page-dump")
+    load_dump(spark, read_table(spark, folder, TABLE), store)
+    return dump_table(spark, store, "outcomes")
+
+
 def link_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of pages that can all reach each other, and whether they trap ranking score."""
     g = graph_of(spark, folder, materialize=True)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import forest as FO
 from quarry.operators import volumes as VO
+from quarry.operators.graph import dense_ids
 from quarry.session import build_session, fresh_dir
 from quarry.sources.readers import labeled_vector_lines, read_labeled_vectors, read_table
 
@@ -282,6 +283,33 @@ def choose_patch_model(spark: SparkSession, folder: str) -> DataFrame:
     return choose_model(_patches(spark, folder), fresh_dir(spark, "model-choice"))
 
 
+def validate_by_scan(patches: DataFrame, path: str, folds: int = 5, **params) -> DataFrame:
+    """Errors of forests on scans that they haven't seen: one row per fold of scans.
+
+    Patches of one scan are alike, so a random split tells too little of new scans. Scans
+    go to the folds in turn, in ascending order. For each fold, a forest trained on all others
+    scores it; the forests are saved below ``path``. Fewer than two scans give no rows.
+    """
+    spark = patches.sparkSession
+    rows = VO.usable(patches).dropDuplicates(["patch_id"])
+    scans = dense_ids(rows.select("scan_id").distinct(), "scan_id", "place").select("scan_id", (F.col("place") % folds + 1).cast("int").alias("fold"))
+    rows.join(scans, "scan_id").write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    sizes = rows.groupBy("fold").agg(F.count_distinct("scan_id").alias("n_scans")).orderBy("fold").collect()
+    found = []
+    for fold, n_scans in sizes if len(sizes) > 1 else []:
+        model = FO.train_forest(rows.where(F.col("fold") != fold), **params)
+        FO.save_model(model, f"{path}/fold={fold}")
+        scored = FO.predict(model, rows.where(F.col("fold") == fold), "hard", FO.leaf_votes(spark, f"{path}/fold={fold}"))
+        found.append((fold, n_scans, *VO.evaluate(scored).first()))
+    return spark.createDataFrame(found, "fold int, n_scans long, n long, errors long, tp long, tn long, fp long, fn long")
+
+
+def cross_validate_by_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the classifier errs on scans it has never seen."""
+    return validate_by_scan(_patches(spark, folder), fresh_dir(spark, "scan-folds"))
+
+
 def train_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Per tree of the trained forest: its node and leaf counts."""
     _, path = _saved_forest(spark, folder)

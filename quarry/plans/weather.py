@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import strict_long
 from quarry.operators import observations as obs
 from quarry.operators.feed_tables import load_feed, loaded_table
+from quarry.operators.plausibility import write_checked
 from quarry.operators.ranges import RANGES_SCHEMA, temperature_ranges, upsert_temperature_summaries
 from quarry.operators.upserts import (SUMMARY_SCHEMA, current_readings, merge_all,
                                       stored_table, upsert_latest_observations,
@@ -150,6 +151,25 @@ SELECT year, month, element, count(*) AS n_stations, median(mean - usual) AS ano
 FROM monthly JOIN usual USING (station, element, month) GROUP BY year, month, element
 """
 
+IMPLAUSIBLE_READINGS_SQL = f"""
+WITH latest AS ({LATEST_OBSERVATIONS_SQL}),
+readings AS (
+  SELECT station, obs_date, element, substr(obs_date, 5, 2) AS month, TRY_CAST(value AS BIGINT) AS value
+  FROM latest
+  WHERE element IN ('TMIN', 'TMAX') AND regexp_full_match(value, '-?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL
+    AND regexp_full_match(obs_date, '[0-9]{{8}}') AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL),
+medians AS (SELECT station, element, month, median(value::DOUBLE) AS usual FROM readings GROUP BY ALL),
+spreads AS (SELECT station, element, month, median(abs(value::DOUBLE - usual)) AS spread
+            FROM readings JOIN medians USING (station, element, month) GROUP BY ALL),
+days AS (SELECT station, obs_date, max(value) FILTER (element = 'TMIN') > max(value) FILTER (element = 'TMAX') AS crossed
+         FROM readings GROUP BY ALL),
+checked AS (
+  SELECT station, obs_date, element, value, usual,
+         abs(value::DOUBLE - usual) > 10 * spread AND abs(value::DOUBLE - usual) > 100 AS far_off, coalesce(crossed, false) AS crossed
+  FROM readings JOIN medians USING (station, element, month) JOIN spreads USING (station, element, month) JOIN days USING (station, obs_date))
+SELECT * FROM checked WHERE far_off OR crossed
+"""
+
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TABLE)
@@ -227,6 +247,13 @@ def temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return obs.monthly_anomalies(_raw(spark, folder))
 
 
+def implausible_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperatures that can hardly be right; all others are written to a table of their own."""
+    path = fresh_dir(spark, "checked-readings")
+    write_checked(_raw(spark, folder), path)
+    return spark.read.parquet(f"{path}/doubtful")
+
+
 def load_observation_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed loaded into tables of readings and of rows set aside; counts per feed file."""
     store = fresh_dir(spark, "observation-feed")

@@ -9,7 +9,8 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
-from quarry.operators import distances, groups, related, search
+from quarry.operators import distances, groups, next_pages, related, search
+from quarry.operators.dump_tables import dump_table, load_dump
 from quarry.plans import links as L
 from quarry.plans.search import build_index, page_search_index
 
@@ -169,3 +170,73 @@ def test_link_groups_with_long_chains_and_rings(spark):
     got = groups.link_groups(spark.createDataFrame([(x,) for x in crawled], "name string"), spark.createDataFrame(edges, "src string, pos int, dst string"))
     want = groups_of(crawled | {d for _, d in links}, edges)
     assert as_groups(got) == want and want["r0"] == ("r0", 15, True) and want["a"] == ("a", 2, False)
+
+
+def scores_from(start, vertices, edges):
+    """Exact scores of a reader who goes back to ``start`` after every jump and dead end."""
+    targets = defaultdict(list)
+    for s, _, d in edges:
+        targets[s].append(d)
+    visits, now = Counter(), {start: 1.0}
+    for _ in range(150):
+        following = Counter()
+        for v, amount in now.items():
+            visits[v] += amount
+            for d in targets[v]:
+                following[d] += 0.85 * amount / len(targets[v])
+        now = following
+    total = sum(visits.values())
+    return {v: visits[v] / total for v in vertices}
+
+
+def check_next_pages(rows, crawled, edges, starts):
+    found = defaultdict(dict)
+    for r in sorted(rows, key=lambda r: (r["start"], r["position"])):
+        found[r["start"]][r["name"]] = r["score"]
+    assert set(found) == {s for s, _, _ in edges}
+    for start in starts:
+        exact, listed = scores_from(start, crawled | {d for _, _, d in edges}, edges), found[start]
+        assert start not in listed and len(listed) <= 10
+        assert list(listed.values()) == sorted(listed.values(), reverse=True)
+        assert all(abs(score - exact[name]) <= 0.005 for name, score in listed.items())
+        limit = 0.005 + (min(listed.values()) if len(listed) == 10 else 0)
+        assert all(score <= limit for name, score in exact.items() if name not in listed and name != start)
+
+
+def test_likely_next_pages_are_near_exact_scores(spark, case):
+    folder, crawled, edges = case
+    starts = sorted({s for s, _, _ in edges})[::5]
+    check_next_pages(L.likely_next_pages(spark, folder).collect(), crawled, edges, starts)
+
+
+def test_links_to_hubs_are_followed_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(next_pages, "GROUP_LINKS", 5)
+    edges = [(f"p{i}", 0, "hub") for i in range(40)] + [("hub", i, f"p{i}") for i in range(3)] + [("p1", 1, "end"), ("p1", 2, "end")]
+    names = {s for s, _, _ in edges}
+    got = next_pages.likely_next_pages(spark.createDataFrame([(x,) for x in names], "name string"),
+                                       spark.createDataFrame(edges, "src string, pos int, dst string"))
+    check_next_pages(got.collect(), names, edges, names)
+
+
+def test_loading_a_dump_accounts_for_every_line(spark, case, scratch):
+    folder, crawled, _ = case
+    lines = dump_lines(folder)
+    want = Counter()
+    names = defaultdict(set)
+    for line in lines:
+        name, colon, html = line.partition(":")
+        kind = ("no_colon" if not colon else "empty_name" if not name else "excluded_name" if "~" in name
+                else "valid" if bf.page_hrefs(html)[0] else "ill_formed")
+        want[kind] += 1
+        names[kind].add(name)
+    raw = spark.read.parquet(f"{folder}/page_dump.parquet")
+    for _ in range(2):  # loading again changes nothing
+        load_dump(spark, raw, scratch)
+        got = {r["outcome"]: (r["n_lines"], r["n_names"]) for r in dump_table(spark, scratch, "outcomes").collect()}
+        assert got["used"] == (len(crawled), len(crawled)) and len(got) == 6
+        assert got["other_version"][0] == want["valid"] - len(crawled) and got["no_colon"] == (want["no_colon"], 0)
+        assert all(got[x] == (want[x], len(names[x])) for x in ("empty_name", "excluded_name", "ill_formed"))
+        assert {r["name"] for r in dump_table(spark, scratch, "pages").collect()} == crawled
+        assert dump_table(spark, scratch, "links").count() == L.page_edges(spark, folder).count()
+        kept = Counter(r["line"] for r in dump_table(spark, scratch, "quarantine").collect())
+        assert kept.total() == len(lines) - len(crawled) and not kept - Counter(lines)

@@ -189,3 +189,17 @@ def test_tables_without_sound_patches(spark, tiny_dir, scratch):
     assert {r["destination"] for r in PT.prepare_patch_sets(spark, f"{scratch}/short").collect()} == {"quarantine"}
     with pytest.raises(ValueError, match="no labelled patches"):
         PT.classify_patches(spark, f"{scratch}/short")
+
+
+def test_scans_are_left_out_in_turn(spark, tiny_dir, scratch):
+    rows = spark.read.parquet(f"{tiny_dir}/patches.parquet")
+    usable = VO.usable(rows).dropDuplicates(["patch_id"]).select("scan_id", "label").collect()
+    fold = {scan: i % 5 + 1 for i, scan in enumerate(sorted({r["scan_id"] for r in usable}))}
+    got = {r["fold"]: r for r in PT.validate_by_scan(rows, f"{scratch}/folds", numTrees=8).collect()}
+    assert got.keys() == set(fold.values())
+    for k, r in got.items():
+        labels = [x["label"] for x in usable if fold[x["scan_id"]] == k]
+        assert (r["n_scans"], r["n"], r["tp"] + r["fn"]) == (list(fold.values()).count(k), len(labels), labels.count(1.0))
+        assert r["errors"] == r["fp"] + r["fn"] and r["tp"] + r["tn"] + r["errors"] == r["n"]
+    one = rows.where(F.col("scan_id") == usable[0]["scan_id"])
+    assert PT.validate_by_scan(one, f"{scratch}/one", numTrees=2).count() == 0
