@@ -218,6 +218,17 @@ def test_links_to_hubs_are_followed_in_groups(spark, monkeypatch):
     check_next_pages(got.collect(), names, edges, names)
 
 
+def test_amounts_at_rest_are_not_stored_in_every_step(spark, monkeypatch, scratch):
+    monkeypatch.setattr(next_pages, "fresh_dir", lambda _, label: f"{scratch}/{label}")
+    # readers go to and fro between two pages for many steps; all other amounts rest at once
+    edges = [("a", 0, "b"), ("b", 0, "a")] + [(f"p{i}", j, f"end{j}") for i in range(5) for j in range(500)]
+    names = {s for s, _, _ in edges}
+    got = next_pages.likely_next_pages(spark.createDataFrame([(x,) for x in names], "name string"),
+                                       spark.createDataFrame(edges, "src string, pos int, dst string"))
+    check_next_pages(got.collect(), names, edges, names)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/next-pages/amounts").count() < 6 * len(edges)
+
+
 def test_loading_a_dump_accounts_for_every_line(spark, case, scratch):
     folder, crawled, _ = case
     lines = dump_lines(folder)
