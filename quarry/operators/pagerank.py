@@ -15,7 +15,7 @@ at most one round.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -81,34 +81,34 @@ def start_ranks(graph: RankGraph) -> DataFrame:
     return graph.vertices.select("name", "spread", F.col("start").alias("score"))
 
 
-def received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(name, s)``: the sum each vertex receives from ``ranks`` along edges."""
-    scores = ranks.select(F.col("name").alias("src"), "score")
-    contrib = (graph.weights.join(scores, "src")
-               .select(F.col("dst").alias("name"), (F.col("w") * F.col("score")).alias("c")))
-    return contrib.groupBy("name").agg(F.sum("c").alias("s"))
+def received(graph: RankGraph, ranks: DataFrame, scores: Sequence[str] = ("score",)) -> DataFrame:
+    """``name`` and, for each column of ``scores``, the sum each vertex receives from ``ranks`` along edges."""
+    return (graph.weights.join(ranks.select(F.col("name").alias("src"), *scores), "src")
+            .groupBy(F.col("dst").alias("name")).agg(*[F.sum(F.col("w") * F.col(x)).alias(x) for x in scores]))
 
 
-def damped_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA, keep_before: bool = False) -> DataFrame:
+def damped_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA, keep_before: bool = False,
+                 scores: Sequence[str] = ("score",)) -> DataFrame:
     """One damped update of ranks; every vertex keeps a row.
 
     Takes ``(name, score)`` or ``(name, spread, score)`` ranks and returns
     ``(name, spread, score)``. The dangling mass is one scalar aggregate over
     the (stored) ranks, read before the round is planned. ``keep_before`` adds each
     vertex's score from before the round as ``before``; the ranks need ``spread`` then.
+    Several rankings of one graph can go forward together, with a column of ``scores`` each.
     """
     n = graph.n
     if "spread" in ranks.columns:
         held = ranks.where("spread")
     else:
         held = ranks.join(graph.vertices.where("spread").select("name"), "name")
-    mass = held.agg(F.sum("score").alias("d")).first()["d"] or 0.0
+    masses = held.agg(*[F.sum(x) for x in scores]).first()
     vertices = ranks.select("name", "spread", F.col("score").alias("before")) if keep_before \
         else graph.vertices.select("name", "spread")
-    return (vertices.join(received(graph, ranks), "name", "left")
+    return (vertices.join(received(graph, ranks, scores), "name", "left")
             .select(*vertices.columns,
-                    (F.lit(alpha / n + (1.0 - alpha) * mass / n) +
-                     F.lit(1.0 - alpha) * F.coalesce("s", F.lit(0.0))).alias("score")))
+                    *[(F.lit(alpha / n + (1.0 - alpha) * (mass or 0.0) / n) +
+                       F.lit(1.0 - alpha) * F.coalesce(x, F.lit(0.0))).alias(x) for x, mass in zip(scores, masses)]))
 
 
 def run_rounds(graph: RankGraph, ranks: DataFrame, rounds: int,
@@ -192,7 +192,7 @@ def pagerank_until_converged(crawled: DataFrame, edges: DataFrame, alpha: float
 def undivided_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """One round of ``alpha + (1-alpha) * received``; non-receivers drop out."""
     return received(graph, ranks).select(
-        "name", (F.lit(alpha) + F.lit(1.0 - alpha) * F.col("s")).alias("score"))
+        "name", (F.lit(alpha) + F.lit(1.0 - alpha) * F.col("score")).alias("score"))
 
 
 def pagerank_unnormalized(crawled: DataFrame, edges: DataFrame, alpha: float = ALPHA,

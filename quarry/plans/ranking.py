@@ -27,7 +27,7 @@ one, and its final scores are saved in the ranking folder::
 from __future__ import annotations
 
 import sys
-from functools import reduce
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,28 +157,50 @@ def graph_state_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return stores.read_graph_state(spark, path)
 
 
+def _saved_graph(spark: SparkSession, state_path: str) -> R.RankGraph:
+    links = stores.read_version(spark, state_path, "links", 0, "name string, links array<string>")
+    return R.prepare(*state_graph(links)[:2])
+
+
 def resume_pagerank(spark: SparkSession, state_path: str, total_rounds: int = R.ROUNDS,
-                    alpha: float = R.ALPHA, from_round: int | None = None) -> DataFrame:
-    """Continue damped rounds from a saved state, the last complete one by default.
+                    alpha: float = R.ALPHA) -> DataFrame:
+    """Continue damped rounds from the last complete state saved.
 
     Every further round is saved the same way, so a stop at any point loses at most
-    the round in progress. With ``from_round`` the rounds after it are run again, and
-    what is saved stays as it is.
+    the round in progress.
     """
-    done = stores.latest_version(spark, state_path) if from_round is None else from_round
+    done = stores.latest_version(spark, state_path)
     if done is None:
         raise ValueError(f"no saved state under {state_path}")
     scores = stores.read_version(spark, state_path, "scores", done, "name string, score double")
     if done >= total_rounds:
         return scores
-    links = stores.read_version(spark, state_path, "links", 0, "name string, links array<string>")
-    graph = R.prepare(*state_graph(links)[:2])
+    graph = _saved_graph(spark, state_path)
 
     def save(k: int, r: DataFrame) -> None:
         stores.commit_version(spark, state_path, k, {"scores": r.select("name", "score")})
 
     return R.run_rounds(graph, scores, total_rounds - done, lambda gr, r: R.damped_round(gr, r, alpha),
-                        save if from_round is None else None, first_round=done + 1).select("name", "score")
+                        save, first_round=done + 1).select("name", "score")
+
+
+def resume_from_rounds(spark: SparkSession, state_path: str, stops: Iterable[int], total_rounds: int = R.ROUNDS,
+                       alpha: float = R.ALPHA) -> DataFrame:
+    """The ranking finished again from the state saved after each round of ``stops``: ``(stop_round, name, score)``.
+
+    What is saved stays as it is. Each run begins with its own saved scores; from then on
+    all runs do their rounds together, so that the links are read once a round.
+    """
+    graph, ranks, runs = _saved_graph(spark, state_path), None, {}
+    stops = set(stops)
+    for done in range(min(stops), total_rounds):
+        if done in stops:
+            runs[f"from_{done}"] = done
+            saved = stores.read_version(spark, state_path, "scores", done, "name string, score double").withColumnRenamed("score", f"from_{done}")
+            ranks = saved if ranks is None else ranks.join(saved, "name")
+        ranks = R.store_round(graph, R.damped_round(graph, ranks, alpha, scores=list(runs)), done + 1)
+    scores = F.array(*[F.struct(F.lit(done).alias("stop_round"), F.col(x).alias("score")) for x, done in runs.items()])
+    return ranks.select("name", F.inline(scores)).select("stop_round", "name", "score")
 
 
 def start_pagerank(spark: SparkSession, graph: LinkGraph, state_path: str,
@@ -200,9 +222,7 @@ def pagerank_resume_any_round(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking finished from the state saved after each round but the last: ``(stop_round, name, score)``."""
     path = fresh_dir(spark, "pagerank-state")
     start_pagerank(spark, graph_of(spark, folder, materialize=True), path, R.ROUNDS - 1)
-    finished = [resume_pagerank(spark, path, from_round=k).select(F.lit(k).alias("stop_round"), "name", "score")
-                for k in range(1, R.ROUNDS)]
-    return reduce(DataFrame.unionByName, finished)
+    return resume_from_rounds(spark, path, range(1, R.ROUNDS))
 
 
 def write_text_state(graph: LinkGraph, path: str, rounds: int = R.ROUNDS) -> None:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import pagerank as R
 from quarry.operators.hubs import join_with_hubs
 from quarry.operators.pages import LinkGraph
 from quarry.plans import ranking as RK
+from quarry.plans.links import graph_of
+from quarry.session import fresh_dir
 
 from . import bruteforce as bf
 from .test_links import dump_lines
@@ -70,6 +73,14 @@ def test_ranking_goes_on_from_any_round(spark, tiny_dir):
         assert dict(zip(own.name, own.score)) == pytest.approx(want, abs=1e-12)
 
 
+def test_runs_from_all_rounds_go_forward_together(spark, tiny_dir, monkeypatch):
+    path, stored, store = fresh_dir(spark, "state"), [], R.store_round
+    RK.start_pagerank(spark, graph_of(spark, tiny_dir, materialize=True), path, 3)
+    monkeypatch.setattr(R, "store_round", lambda graph, ranks, k: stored.append(k) or store(graph, ranks, k))
+    got = RK.resume_from_rounds(spark, path, [1, 3], total_rounds=5)
+    assert stored == [2, 3, 4, 5] and {r[0] for r in got.select("stop_round").distinct().collect()} == {1, 3}
+
+
 def test_no_task_gets_a_whole_hub(spark):
     key = F.when(F.col("id") % 2 == 0, F.lit("hub")).when(F.col("id") % 101 == 0, None).otherwise(F.concat(F.lit("k"), F.col("id") % 1000))
     rows = spark.range(20000).repartition(8).select(key.alias("key"), "id")
