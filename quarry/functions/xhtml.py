@@ -78,6 +78,20 @@ def page_hrefs(html: str | None, text: list[str] | None = None) -> tuple[bool, l
     return True, hrefs
 
 
+def page_batches(batches, rows: int = 200):
+    """Record batches cut to at most ``rows`` pages, to bound what a task holds at once.
+
+    Memory of batches that are done goes back to the system, as workers live on between tasks.
+    """
+    import pyarrow as pa
+
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def extract_links_batches(batches):
     """mapInArrow body: (name, html) -> (name, ok, hrefs)."""
     import pyarrow as pa
@@ -106,7 +120,7 @@ def extract_words_batches(batches):
     import pyarrow as pa
 
     words_type = pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))
-    for batch in batches:
+    for batch in page_batches(batches):
         rows = []
         for name, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             text: list[str] = []

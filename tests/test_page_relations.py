@@ -7,8 +7,10 @@ import re
 import xml.etree.ElementTree as ET
 from collections import Counter, defaultdict, deque
 
+import pyarrow as pa
 import pytest
 
+from quarry.functions import xhtml
 from quarry.operators import distances, groups, next_pages, related, search
 from quarry.operators.dump_tables import dump_table, load_dump
 from quarry.plans import links as L
@@ -43,6 +45,14 @@ def as_found(rows):
     return {(r["name"], r["position"]): (r["related"], r["shared"], r["similarity"]) for r in rows.collect()}
 
 
+def test_parsers_hold_few_pages_at_once():
+    pages = pa.record_batch({"name": [f"p{i}" for i in range(1000)], "html": [f"<p>word {i}</p>" for i in range(1000)]})
+    for parse in (xhtml.extract_words_batches,):
+        parts = list(parse([pages]))
+        assert max(x.num_rows for x in parts) <= 200
+        assert [n for x in parts for n in x.column("name").to_pylist()] == pages.column("name").to_pylist()
+
+
 def test_related_pages_equal_plain_python(spark, case):
     folder, _, edges = case
     assert as_found(L.related_pages(spark, folder)) == most_related(edges)
