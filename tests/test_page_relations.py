@@ -47,7 +47,7 @@ def as_found(rows):
 
 def test_parsers_hold_few_pages_at_once():
     pages = pa.record_batch({"name": [f"p{i}" for i in range(1000)], "html": [f"<p>word {i}</p>" for i in range(1000)]})
-    for parse in (xhtml.extract_words_batches,):
+    for parse in (xhtml.extract_links_batches, xhtml.extract_words_batches):
         parts = list(parse([pages]))
         assert max(x.num_rows for x in parts) <= 200
         assert [n for x in parts for n in x.column("name").to_pylist()] == pages.column("name").to_pylist()
