@@ -3,8 +3,8 @@
 A patch of dims ``(n, n, d)`` is stored flat with index ``i = n*d*x + d*y + z``.
 A symmetry is described by where each output cell reads from: a function from
 output coordinates to source coordinates. Composing these functions gives every
-mirror/rotation image as a single ``transform`` over the array, evaluated in the
-JVM with no per-row Python.
+mirror/rotation image as a list of source indexes, worked out once for all rows;
+a ``transform`` over that list picks the values in the JVM, with no per-row Python.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_DIMS = (21, 21, 7)
 
-Coords = tuple[Column, Column, Column]
+Coords = tuple[int, int, int] | tuple[Column, Column, Column]
 SourceMap = Callable[[Coords, int], Coords]
 
 
@@ -28,7 +28,7 @@ def coords(i: Column, dims: tuple[int, int, int]) -> Coords:
             (i % d).cast("int"))
 
 
-def flat(c: Coords, dims: tuple[int, int, int]) -> Column:
+def flat(c: Coords, dims: tuple[int, int, int]) -> int | Column:
     n, m, d = dims
     x, y, z = c
     return x * (m * d) + y * d + z
@@ -37,13 +37,13 @@ def flat(c: Coords, dims: tuple[int, int, int]) -> Column:
 def mirror_source(c: Coords, n: int) -> Coords:
     """M: out[x, y, z] = in[n-1-x, y, z]."""
     x, y, z = c
-    return (F.lit(n - 1) - x, y, z)
+    return (n - 1 - x, y, z)
 
 
 def rotate_source(c: Coords, n: int) -> Coords:
     """R, a quarter turn about z: out[x, y, z] = in[y, n-1-x, z]."""
     x, y, z = c
-    return (y, F.lit(n - 1) - x, z)
+    return (y, n - 1 - x, z)
 
 
 def compose(*steps: SourceMap) -> SourceMap:
@@ -65,16 +65,13 @@ def image(features: Column, dims: tuple[int, int, int], source: SourceMap,
     n, m, d = dims
     if n != m:
         raise ValueError("mirrors and rotations need a square x-y plane")
-    size = n * m * d
-
-    def cell(i: Column) -> Column:
-        c = coords(i, dims)
-        value = F.get(features, flat(source(c, n), dims))
-        if zero_plane is not None:
-            value = F.when(c[0] == zero_plane, F.lit(0.0)).otherwise(value)
-        return value
-
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), cell)
+    cells = [(x, y, z) for x in range(n) for y in range(m) for z in range(d)]
+    # a constant; -1 stands for a cell that is set to 0.0
+    sources = ",".join("-1" if c[0] == zero_plane else str(flat(source(c, n), dims)) for c in cells)
+    indexes = F.split(F.lit(sources), ",").cast("array<int>")
+    if zero_plane is None:
+        return F.transform(indexes, lambda i: F.get(features, i))
+    return F.transform(indexes, lambda i: F.when(i < 0, F.lit(0.0)).otherwise(F.get(features, i)))
 
 
 def identity_source(c: Coords, n: int) -> Coords:

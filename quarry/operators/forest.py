@@ -13,12 +13,15 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FOREST_PARAMS = dict(numTrees=128, maxDepth=16, maxBins=128, impurity="gini",
                      featureSubsetStrategy="sqrt", seed=42)
 
+#: Tells Spark ML the label's classes, which it would otherwise look for in all rows.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
 #: Parts that the training rows are dealt into by default.
 PARTITIONS = 16
 
@@ -28,11 +31,14 @@ def as_vectors(samples: DataFrame) -> DataFrame:
     return samples.withColumn("vec", array_to_vector("features"))
 
 
-def train_forest(samples: DataFrame, partitions: int = PARTITIONS, **params) -> RandomForestClassificationModel:
+def train_forest(samples: DataFrame, partitions: int = PARTITIONS, features: Column | None = None,
+                 **params) -> RandomForestClassificationModel:
     """Two-class forest on ``(features array<double>, label double)`` rows.
 
     ``partitions`` is part of the model's definition, like its seed. It bounds the
     number of tasks, so choose it by the size of the data and the cluster.
+    ``features`` is what the trees see of a row, by default its ``features`` as they are.
+    It is worked out where the rows have been dealt to, so that only the rows are shuffled.
     """
     if samples.isEmpty():
         raise ValueError("there are no labelled patches of the right shape to train on")
@@ -40,9 +46,10 @@ def train_forest(samples: DataFrame, partitions: int = PARTITIONS, **params) ->
     clf = RandomForestClassifier(featuresCol="vec", labelCol="label", **settings)
     # Trees sample their rows by partition, so rows are dealt out and ordered by
     # a hash: the same samples give the same forest on any number of cores.
-    place = F.xxhash64("features", "label")
-    rows = (samples.select("features", "label").repartition(partitions, place)
-            .sortWithinPartitions(place))
+    seen = F.col("features") if features is None else features
+    rows = (samples.select("features", "label", F.xxhash64(seen, "label").alias("place"))
+            .repartition(partitions, "place").sortWithinPartitions("place")
+            .select(seen.alias("features"), F.col("label").alias("label", metadata=TWO_CLASSES)))
     return clf.fit(as_vectors(rows))
 
 

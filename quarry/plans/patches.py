@@ -210,15 +210,19 @@ def evaluate_threshold_predictions(spark: SparkSession, folder: str) -> DataFram
 
 # ---------------------------------------------------------------- forests
 
+def _seen(expand: bool) -> Column:
+    """What a forest sees of a patch: its values, or those of all its symmetry images."""
+    return VO.expand_symmetries(F.col("features")) if expand else F.col("features")
+
+
 def _expanded(df: DataFrame, expand: bool) -> DataFrame:
-    return df.withColumn("features", VO.expand_symmetries(F.col("features"))) if expand else df
+    return df.withColumn("features", _seen(expand)) if expand else df
 
 
 def train_on_split(spark: SparkSession, folder: str, expand: bool = False, **params):
     """Forest trained on the usable rows of the train set (repeats included)."""
     rows = assign_split(VO.usable(_patches(spark, folder)))
-    train = _expanded(rows.where(F.col("split") == "train"), expand)
-    return FO.train_forest(train, **params)
+    return FO.train_forest(rows.where(F.col("split") == "train"), features=_seen(expand), **params)
 
 
 def _saved_forest(spark: SparkSession, folder: str, expand: bool = False):
@@ -258,18 +262,17 @@ def choose_model(patches: DataFrame, path: str, **params) -> DataFrame:
     spark = patches.sparkSession
     assign_split(VO.usable(patches)).write.partitionBy("split").parquet(f"{path}/sets")
 
-    def rows(name: str, expand: bool) -> DataFrame:
-        found = spark.read.schema(VO.usable(patches).schema).parquet(f"{path}/sets/split={name}")
-        return _expanded(found, expand)
+    def rows(name: str) -> DataFrame:
+        return spark.read.schema(VO.usable(patches).schema).parquet(f"{path}/sets/split={name}")
 
     def errors(form: str, model, name: str) -> tuple[int, int]:
         votes = FO.leaf_votes(spark, f"{path}/{form}")
-        scored = VO.evaluate(FO.predict(model, rows(name, form == "expanded"), "hard", votes, keep=("patch_id", "label"))).first()
+        scored = VO.evaluate(FO.predict(model, _expanded(rows(name), form == "expanded"), "hard", votes, keep=("patch_id", "label"))).first()
         return scored["n"], scored["errors"]
 
     models, found = {}, {}
     for form in ("plain", "expanded"):
-        models[form] = FO.train_forest(rows("train", form == "expanded"), **params)
+        models[form] = FO.train_forest(rows("train"), features=_seen(form == "expanded"), **params)
         FO.save_model(models[form], f"{path}/{form}")
         found[form] = errors(form, models[form], "validate")
     chosen = min(found, key=lambda form: found[form][1])
@@ -373,12 +376,12 @@ def run_classify(spark: SparkSession, data_path: str, output_path: str,
     """Train on ``<data>/train`` in ``partitions`` parts, evaluate on ``<data>/validate``, save the model."""
     def load(name):
         rows = read_labeled_vectors(spark, f"{data_path}/{name}")
-        return _expanded(VO.usable(rows.withColumn("patch_id", F.lit(None).cast("long"))), expand)
+        return VO.usable(rows.withColumn("patch_id", F.lit(None).cast("long")))
 
-    model = FO.train_forest(load("train"), partitions)
+    model = FO.train_forest(load("train"), partitions, _seen(expand))
     FO.save_model(model, f"{output_path}/model")
     votes = FO.leaf_votes(spark, f"{output_path}/model")
-    metrics = VO.evaluate(FO.predict(model, load("validate"), "hard", votes))
+    metrics = VO.evaluate(FO.predict(model, _expanded(load("validate"), expand), "hard", votes))
     row = metrics.first()
     print("validation rows", row["n"], "errors", row["errors"], "tp", row["tp"], "tn", row["tn"],
           "fp", row["fp"], "fn", row["fn"])

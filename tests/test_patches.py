@@ -161,6 +161,14 @@ def test_chosen_model_is_the_better_one(spark, small_dir, scratch):
     assert chosen["n_test"] == usable and chosen["errors_test"] <= usable and other["n_test"] is None
 
 
+def test_features_made_while_training_give_the_same_forest(spark):
+    rows = spark.range(60).select(F.array(*[(F.col("id") * i % 17).cast("double") for i in (3, 5, 7)]).alias("features"),
+                                  (F.col("id") % 2).cast("double").alias("label"))
+    both = F.concat("features", F.reverse("features"))
+    before, later = (FO.train_forest(samples, features=x, numTrees=5) for samples, x in ((rows.withColumn("features", both), None), (rows, both)))
+    assert later.numFeatures == 6 and later.toDebugString.split("\n")[1:] == before.toDebugString.split("\n")[1:]
+
+
 def test_soft_votes_are_the_mean_of_leaf_shares(spark, tiny_dir, scratch):
     rows = spark.read.parquet(f"{tiny_dir}/patches.parquet")
     model = FO.train_forest(VO.usable(rows), numTrees=5)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from quarry.operators import pagerank as R
+from quarry.operators import volumes as VO
 from quarry.plans import links as L
 from quarry.plans import text as TX
 from quarry.plans import weather as W
@@ -59,3 +62,10 @@ def test_rank_join_does_not_move_the_edges(spark, small_dir):
         assert plan.count("Bucketed: true") == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_symmetry_images_look_up_constant_places(spark):
+    patches = spark.range(1).select(F.array(F.col("id").cast("double")).alias("features"))
+    plan = patches.select(VO.expand_symmetries(F.col("features")).alias("images"))._jdf.queryExecution().optimizedPlan().toString()
+    # where each value comes from isn't worked out again for every patch
+    assert "FLOOR" not in plan and "split(" not in plan
