@@ -15,9 +15,11 @@ expands every patch to its eight symmetry images first.
 from __future__ import annotations
 
 import sys
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from quarry.operators import forest as FO
 from quarry.operators import volumes as VO
@@ -286,12 +288,15 @@ def choose_patch_model(spark: SparkSession, folder: str) -> DataFrame:
     return choose_model(_patches(spark, folder), fresh_dir(spark, "model-choice"))
 
 
-def validate_by_scan(patches: DataFrame, path: str, folds: int = 5, **params) -> DataFrame:
+def validate_by_scan(patches: DataFrame, path: str, folds: int = 5, partitions: int = 4, **params) -> DataFrame:
     """Errors of forests on scans that they haven't seen: one row per fold of scans.
 
     Patches of one scan are alike, so a random split tells too little of new scans. Scans
     go to the folds in turn, in ascending order. For each fold, a forest trained on all others
     scores it; the forests are saved below ``path``. Fewer than two scans give no rows.
+
+    The forests grow side by side, each from rows in only ``partitions`` parts: every part
+    sends sums for all nodes of all trees, so many parts cost more than they save.
     """
     spark = patches.sparkSession
     rows = VO.usable(patches).dropDuplicates(["patch_id"])
@@ -299,12 +304,15 @@ def validate_by_scan(patches: DataFrame, path: str, folds: int = 5, **params) ->
     rows.join(scans, "scan_id").write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     sizes = rows.groupBy("fold").agg(F.count_distinct("scan_id").alias("n_scans")).orderBy("fold").collect()
-    found = []
-    for fold, n_scans in sizes if len(sizes) > 1 else []:
-        model = FO.train_forest(rows.where(F.col("fold") != fold), **params)
+
+    def score(fold: int, n_scans: int) -> tuple:
+        model = FO.train_forest(rows.where(F.col("fold") != fold), partitions, **params)
         FO.save_model(model, f"{path}/fold={fold}")
         scored = FO.predict(model, rows.where(F.col("fold") == fold), "hard", FO.leaf_votes(spark, f"{path}/fold={fold}"))
-        found.append((fold, n_scans, *VO.evaluate(scored).first()))
+        return (fold, n_scans, *VO.evaluate(scored).first())
+
+    with ThreadPool(folds) as pool:
+        found = pool.starmap(inheritable_thread_target(spark)(score), sizes if len(sizes) > 1 else [])
     return spark.createDataFrame(found, "fold int, n_scans long, n long, errors long, tp long, tn long, fp long, fn long")
 
 

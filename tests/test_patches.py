@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -25,6 +26,16 @@ def image(spark, values, dims, fn):
     return [x for x in df.select(fn(F.col("features"), dims)).first()[0]]
 
 
+def together(n, train):
+    """``train``, which only goes ahead when ``n`` forests are being trained at once."""
+    barrier = Barrier(n, timeout=60)
+
+    def wait_and_train(*args, **params):
+        barrier.wait()
+        return train(*args, **params)
+    return wait_and_train
+
+
 def test_small_images(spark):
     v = list(range(1, 10))
     dims = (3, 3, 1)
@@ -211,3 +222,10 @@ def test_scans_are_left_out_in_turn(spark, tiny_dir, scratch):
         assert r["errors"] == r["fp"] + r["fn"] and r["tp"] + r["tn"] + r["errors"] == r["n"]
     one = rows.where(F.col("scan_id") == usable[0]["scan_id"])
     assert PT.validate_by_scan(one, f"{scratch}/one", numTrees=2).count() == 0
+
+
+def test_forests_of_all_folds_grow_side_by_side(spark, tiny_dir, scratch, monkeypatch):
+    rows = spark.read.parquet(f"{tiny_dir}/patches.parquet")
+    scans = VO.usable(rows).select("scan_id").distinct().count()
+    monkeypatch.setattr(FO, "train_forest", together(min(scans, 5), FO.train_forest))
+    assert PT.validate_by_scan(rows, f"{scratch}/folds", numTrees=2, maxDepth=2).count() == min(scans, 5)
