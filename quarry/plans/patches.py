@@ -252,14 +252,14 @@ def classify_patches_expanded(spark: SparkSession, folder: str) -> DataFrame:
     return classify(spark, folder, expand=True)
 
 
-def choose_model(patches: DataFrame, path: str, **params) -> DataFrame:
+def choose_model(patches: DataFrame, path: str, partitions: int = 8, **params) -> DataFrame:
     """Choose between forests on plain and on symmetry-expanded patches; report the chosen one's errors on the test set.
 
     The three sets are written to folders of their own below ``path``. Both forests are
     trained on the train set and score the validate set; fewer errors decide, a tie
     goes to the plain form. The test set is read only then, by the chosen forest alone,
     so its error is that of data which nothing was decided on. That forest is saved
-    at ``<path>/<form>``.
+    at ``<path>/<form>``. Both grow side by side, each from rows in ``partitions`` parts.
     """
     spark = patches.sparkSession
     assign_split(VO.usable(patches)).write.partitionBy("split").parquet(f"{path}/sets")
@@ -272,11 +272,14 @@ def choose_model(patches: DataFrame, path: str, **params) -> DataFrame:
         scored = VO.evaluate(FO.predict(model, _expanded(rows(name), form == "expanded"), "hard", votes, keep=("patch_id", "label"))).first()
         return scored["n"], scored["errors"]
 
-    models, found = {}, {}
-    for form in ("plain", "expanded"):
-        models[form] = FO.train_forest(rows("train"), features=_seen(form == "expanded"), **params)
-        FO.save_model(models[form], f"{path}/{form}")
-        found[form] = errors(form, models[form], "validate")
+    def grow(form: str) -> tuple[int, int]:
+        model = FO.train_forest(rows("train"), partitions, _seen(form == "expanded"), **params)
+        FO.save_model(model, f"{path}/{form}")
+        return errors(form, model, "validate")
+
+    forms = ("plain", "expanded")
+    with ThreadPool(len(forms)) as pool:
+        found = dict(zip(forms, pool.map(inheritable_thread_target(spark)(grow), forms)))
     chosen = min(found, key=lambda form: found[form][1])
     test = errors(chosen, FO.load_model(f"{path}/{chosen}"), "test")
     return spark.createDataFrame([(form, *found[form], form == chosen, *(test if form == chosen else (None, None))) for form in found],

@@ -229,3 +229,9 @@ def test_forests_of_all_folds_grow_side_by_side(spark, tiny_dir, scratch, monkey
     scans = VO.usable(rows).select("scan_id").distinct().count()
     monkeypatch.setattr(FO, "train_forest", together(min(scans, 5), FO.train_forest))
     assert PT.validate_by_scan(rows, f"{scratch}/folds", numTrees=2, maxDepth=2).count() == min(scans, 5)
+
+
+def test_both_forms_of_forest_grow_side_by_side(spark, small_dir, scratch, monkeypatch):
+    rows = spark.read.parquet(f"{small_dir}/patches.parquet")
+    monkeypatch.setattr(FO, "train_forest", together(2, FO.train_forest))
+    assert PT.choose_model(rows, f"{scratch}/choice", numTrees=2, maxDepth=2).where("chosen").count() == 1
