@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import dense_ids, encode_edges
 from quarry.operators.hubs import join_with_hubs
 from quarry.session import materialize
 
@@ -23,8 +24,11 @@ def _pairs(items: Column, *columns: str) -> list[Column]:
 def _shared_short(links: DataFrame, long_sets: DataFrame) -> DataFrame:
     """``(a, b, shared)``, each a struct of name and size, for pages that some page with few links has."""
     lists = links.groupBy("page").agg(F.sort_array(F.collect_list(F.struct("name", "n", "on_long"))).alias("items"))
+    # plain columns take less room in a shuffle than structs
+    parts = ("name", "n", "on_long")
     pairs = (lists.select("items", F.posexplode("items").alias("at", "item")).select(*_pairs(F.col("items")))
-             .groupBy("a", "b").agg(F.count("*").alias("shared")))
+             .groupBy(*[F.col(f"{x}.{part}").alias(f"{x}_{part}") for x in "ab" for part in parts]).agg(F.count("*").alias("shared"))
+             .select(*[F.struct(*[F.col(f"{x}_{part}").alias(part) for part in parts]).alias(x) for x in "ab"], "shared"))
     pairs = materialize(pairs, "page-pairs")
     # pages with very many links count too where both are on some
     both = F.col("a.on_long") & F.col("b.on_long")
@@ -64,8 +68,13 @@ def related_pages(edges: DataFrame, k: int = 10, most_links: int = 500) -> DataF
     Ties go to the name that is first in binary order; a page without a related one
     has no row. Pairs are made of the links of pages with at most ``most_links`` different
     ones. For longer pages, whole sets of them are compared instead; the result is the same.
+
+    Every pair of links is shuffled, so pairs hold ids instead of names. Ids are in the order of the names.
     """
-    links = materialize(edges.select(F.col("src").alias("page"), F.col("dst").alias("name")).distinct(), "links")
+    edges = materialize(edges.select("src", "dst").distinct(), "distinct-edges")
+    names = edges.select(F.col("src").alias("name")).union(edges.select("dst")).distinct()
+    names = materialize(dense_ids(names, "name").select("id", "name"), "ordered-ids")
+    links = materialize(encode_edges(edges, names).toDF("page", "name"), "links")
     long_pages = materialize(links.groupBy("page").agg(F.count("*").alias("links")).where(F.col("links") > most_links).select("page"), "long-pages")
     long_sets = links.join(long_pages, "page", "left_semi").groupBy("name").agg(F.sort_array(F.collect_list("page")).alias("pages"))
     sizes = links.groupBy("name").agg(F.count("*").alias("n"))
@@ -75,9 +84,11 @@ def related_pages(edges: DataFrame, k: int = 10, most_links: int = 500) -> DataF
     long_sets = sizes.where("pages IS NOT NULL")
     short = materialize(_shared_short(sized, long_sets), "shared-pages")
     found = short.unionByName(short.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared")).unionByName(_shared_long(long_sets, k))
-    similarity = F.col("shared") / (F.col("a.n") + F.col("b.n") - F.col("shared"))
+    similarity = F.col("shared") / (F.col("n") + F.col("related_n") - F.col("shared"))
     place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("similarity"), "related"))
-    return (found.groupBy("a", "b").agg(F.max("shared").alias("shared"))
-            .select(F.col("a.name").alias("name"), F.col("b.name").alias("related"), "shared", similarity.alias("similarity"))
-            .withColumn("position", place).where(F.col("position") <= k)
+    best = (found.groupBy("a.name", "a.n", F.col("b.name").alias("related"), F.col("b.n").alias("related_n")).agg(F.max("shared").alias("shared"))
+            .select("name", "related", "shared", similarity.alias("similarity"))
+            .withColumn("position", place).where(F.col("position") <= k))
+    return (best.withColumnsRenamed({"name": "id", "related": "related_id"}).join(names, "id")
+            .join(names.toDF("related_id", "related"), "related_id")
             .select("name", "position", "related", "shared", "similarity"))

@@ -261,3 +261,11 @@ def test_loading_a_dump_accounts_for_every_line(spark, case, scratch):
         assert dump_table(spark, scratch, "links").count() == L.page_edges(spark, folder).count()
         kept = Counter(r["line"] for r in dump_table(spark, scratch, "quarantine").collect())
         assert kept.total() == len(lines) - len(crawled) and not kept - Counter(lines)
+
+
+def test_pairs_of_pages_hold_ids_instead_of_names(spark, monkeypatch):
+    stored, keep = {}, related.materialize
+    monkeypatch.setattr(related, "materialize", lambda df, label: stored.setdefault(label, keep(df, label)))
+    edges = [("p", 0, "a"), ("p", 1, "b"), ("q", 0, "b")]
+    assert as_found(related.related_pages(spark.createDataFrame(edges, "src string, pos int, dst string"))) == most_related(edges)
+    assert stored["page-pairs"].selectExpr("a.name", "b.name AS other").dtypes == [("name", "bigint"), ("other", "bigint")]
