@@ -141,6 +141,16 @@ def encode_edges(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     return join_with_hubs(edges.select("src", "dst"), dst, "dst").join(src, "src").select("src_id", "dst_id")
 
 
+def number_vertices(crawled: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(name, id)`` of every vertex, and ``(src, dst)`` of every edge by these ids, repeats kept; both are stored.
+
+    For work that goes over all edges many times: ids are much cheaper to compare and to
+    shuffle than names. They are in no order and have gaps, unlike those of ``vertex_dictionary``.
+    """
+    names = materialize(graph_vertices(crawled, edges).withColumn("id", F.monotonically_increasing_id()), "vertex-ids")
+    return names, materialize(encode_edges(edges, names).toDF("src", "dst"), "edges-by-id")
+
+
 def edge_weights(edges: DataFrame) -> DataFrame:
     """``(src, dst, w)``: share of src's edges that go to dst (repeats add up)."""
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("_c"))

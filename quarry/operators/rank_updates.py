@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import adjacency_lists, graph_vertices
+from quarry.operators.graph import adjacency_lists, number_vertices
 from quarry.operators.pagerank import ALPHA, bucket_count
 from quarry.operators.pages import LinkGraph, adjacency_from_targets
 from quarry.session import bucketed, fresh_dir, materialize
@@ -45,19 +45,22 @@ def _owed(before: DataFrame, links: DataFrame, weights: DataFrame, new: DataFram
 def _pass_on(owed: DataFrame, lists: DataFrame, tolerance: float, alpha: float) -> DataFrame:
     """One step: who is owed more than ``tolerance`` takes it, and owes its share to the vertices it links to.
 
-    Link lists are stored by name, as the sums of the step before are, so only these sums are shuffled.
+    Link lists are stored by id, as the sums of the step before are, so only these sums are shuffled.
+    The lists are never sent to all tasks, however small: the few sums would then meet them in one task.
     """
-    large, links = F.abs("owed") > tolerance, F.coalesce("links", F.array().cast("array<string>"))
-    own = F.struct("name", F.when(large, 0.0).otherwise(F.col("owed")).alias("owed"),
-                   (F.col("gained") + F.when(large, F.col("owed")).otherwise(0.0)).alias("gained"))
-    share = F.lit(1 - alpha) * F.col("owed") / F.greatest(F.size(links), F.lit(1))
-    sent = F.transform(F.filter(links, lambda _: large), lambda x: F.struct(x.alias("name"), share.alias("owed"), F.lit(0.0).alias("gained")))
-    return (owed.join(lists, "name", "left").select(F.inline(F.concat(F.array(own), sent)))
-            .groupBy("name").agg(F.sum("owed").alias("owed"), F.sum("gained").alias("gained")))
+    large, own = F.abs("owed") > tolerance, F.col("at") == 0
+    share = F.lit(1 - alpha) * F.col("owed") / F.size("links")
+    # each vertex comes first among those that it sends to
+    receivers = F.when(large & F.col("links").isNotNull(), F.concat(F.array("id"), "links")).otherwise(F.array("id"))
+    return (owed.join(lists.hint("merge"), "id", "left")
+            .select("owed", "gained", share.alias("share"), F.posexplode(receivers).alias("at", "id"))
+            .select("id", F.when(~own, F.col("share")).when(large, 0.0).otherwise(F.col("owed")).alias("owed"),
+                    F.when(~own, 0.0).when(large, F.col("gained") + F.col("owed")).otherwise(F.col("gained")).alias("gained"))
+            .groupBy("id").agg(F.sum("owed").alias("owed"), F.sum("gained").alias("gained")))
 
 
 def _settle(lists: DataFrame, owed: DataFrame, tolerance: float, alpha: float, steps: int = 5) -> DataFrame:
-    """Pass on what is owed until no vertex is owed more than ``tolerance``: ``(name, owed, gained)``.
+    """Pass on what is owed until no vertex is owed more than ``tolerance``: ``(id, owed, gained)``.
 
     There are rows only for vertices that were owed something. Every ``steps`` steps they are stored.
     """
@@ -83,18 +86,20 @@ def update_ranking(graph: LinkGraph, store: str, tolerance: float = TOLERANCE, a
         return spark.createDataFrame([], schema) if version is None else read_version(spark, store, part, version, schema)
 
     links = adjacency_lists(graph.crawled, graph.edges) if graph.targets is None else adjacency_from_targets(graph.targets)
-    vertices = materialize(graph_vertices(graph.crawled, graph.edges), "vertices")
+    links = materialize(links, "link-lists")
+    vertices, edges = number_vertices(graph.crawled, graph.edges)
     weights = saved("scores", SCORES_SCHEMA).select("name", "weight")
     owed = _owed(saved("links", LINKS_SCHEMA), links, weights, vertices.join(weights, "name", "left_anti"),
                  saved("owed", OWED_SCHEMA), alpha)
-    lists = bucketed(links, fresh_dir(spark, "link-lists"), "name", bucket_count(links, None))
-    settled = _settle(lists, owed, tolerance, alpha)
-    weights = materialize(vertices.join(weights, "name", "left").join(settled, "name", "left").select(
+    lists = bucketed(edges.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("links")),
+                     fresh_dir(spark, "links-by-id"), "id", bucket_count(links, None))
+    settled = _settle(lists, owed.join(vertices, "name").select("id", "owed"), tolerance, alpha)
+    weights = materialize(vertices.join(weights, "name", "left").join(settled, "id", "left").select(
         "name", (F.coalesce("weight", F.lit(0.0)) + F.coalesce("gained", F.lit(0.0))).alias("weight")), "weights")
     total = weights.agg(F.sum("weight")).first()[0] or 1.0
     commit_version(spark, store, (version or 0) + 1, {
-        "links": lists, "scores": weights.withColumn("score", F.col("weight") / total),
-        "owed": settled.select("name", "owed").join(vertices, "name", "left_semi")})
+        "links": links, "scores": weights.withColumn("score", F.col("weight") / total),
+        "owed": settled.join(vertices, "id").select("name", "owed")})
     return read_version(spark, store, "scores", (version or 0) + 1, SCORES_SCHEMA)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ranges
 from quarry.operators.pages import LinkGraph
-from quarry.operators.rank_updates import last_changes, update_ranking
+from quarry.operators.rank_updates import _pass_on, last_changes, update_ranking
 from quarry.operators.upserts import stored_table
 from quarry.plans import streams, weather
 from quarry.streaming import feeds
@@ -39,6 +39,16 @@ def test_updated_ranking_equals_one_from_scratch(spark, scratch):
         last = want
 
 
+def test_few_amounts_do_not_meet_all_links_in_one_task(spark, capsys):
+    owed = spark.createDataFrame([(1, 1.0, 0.5), (2, 0.01, 0.0), (4, -2.0, 0.0)], "id long, owed double, gained double")
+    lists = spark.createDataFrame([(1, [2, 3]), (2, [1])], "id long, links array<long>")
+    step = _pass_on(owed, lists, 0.1, 0.5)
+    assert {r["id"]: (r["owed"], r["gained"]) for r in step.collect()} == {
+        1: (0.0, 1.5), 2: (pytest.approx(0.26), 0.0), 3: (0.25, 0.0), 4: (0.0, -2.0)}
+    step.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 def within(values, estimate, share):
     return (estimate in values and sum(x < estimate for x in values) <= (share + 0.01) * len(values)
             and sum(x <= estimate for x in values) >= (share - 0.01) * len(values))
