@@ -21,7 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import edge_weights, vertex_table
+from quarry.operators.graph import edge_weights, number_vertices, vertex_table
 from quarry.session import bucketed, fresh_dir
 
 ALPHA = 0.15
@@ -179,14 +179,16 @@ def pagerank_until_converged(crawled: DataFrame, edges: DataFrame, alpha: float
 
     Returns the ranks and the number of rounds run (at most ``max_rounds``).
     Each round's rows carry the score from before, so its change is one aggregate.
+    Rounds run on ids instead of names, as there can be many.
     """
-    graph = prepare(crawled, edges, "all", "all", partitions)
+    names, links = number_vertices(crawled, edges)
+    graph = prepare(crawled.join(names, "name").select(F.col("id").alias("name")), links, "all", "all", partitions)
     ranks = start_ranks(graph)
     for k in range(1, max_rounds + 1):
         ranks = store_round(graph, damped_round(graph, ranks, alpha, keep_before=True), k)
         if round_change(ranks).change < tolerance:
-            return ranks.select("name", "score"), k
-    return ranks.select("name", "score"), max_rounds
+            break
+    return names.join(ranks.select(F.col("name").alias("id"), "score"), "id").select("name", "score"), k
 
 
 def undivided_round(graph: RankGraph, ranks: DataFrame, alpha: float = ALPHA) -> DataFrame:

@@ -110,3 +110,11 @@ def test_missing_pages_equal_plain_python(spark, case):
     rows = RK.missing_pages(spark, folder).collect()
     assert {r["name"]: (r["n_links"], r["n_pages"], r["meant"]) for r in rows} == want and len(rows) == len(want)
     assert {r["name"]: r["score"] for r in rows} == pytest.approx({x: ranks[x] for x in want}, abs=1e-12)
+
+
+def test_ranking_until_converged_runs_on_ids(spark, odd_graph, monkeypatch):
+    types, store = set(), R.store_round
+    monkeypatch.setattr(R, "store_round", lambda graph, ranks, k: types.add(dict(ranks.dtypes)["name"]) or store(graph, ranks, k))
+    ranks, rounds = R.pagerank_until_converged(odd_graph.crawled, odd_graph.edges)
+    assert types == {"bigint"}
+    assert scores(ranks) == pytest.approx(scores(R.pagerank(odd_graph.crawled, odd_graph.edges, rounds=rounds)))
