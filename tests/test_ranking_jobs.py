@@ -115,6 +115,7 @@ def test_missing_pages_equal_plain_python(spark, case):
 def test_ranking_until_converged_runs_on_ids(spark, odd_graph, monkeypatch):
     types, store = set(), R.store_round
     monkeypatch.setattr(R, "store_round", lambda graph, ranks, k: types.add(dict(ranks.dtypes)["name"]) or store(graph, ranks, k))
-    ranks, rounds = R.pagerank_until_converged(odd_graph.crawled, odd_graph.edges)
+    graph, _ = odd_graph
+    ranks, rounds = R.pagerank_until_converged(graph.crawled, graph.edges)
     assert types == {"bigint"}
-    assert scores(ranks) == pytest.approx(scores(R.pagerank(odd_graph.crawled, odd_graph.edges, rounds=rounds)))
+    assert scores(ranks) == pytest.approx(scores(R.pagerank(graph.crawled, graph.edges, rounds=rounds)))
