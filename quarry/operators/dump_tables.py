@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions import xhtml
 from quarry.functions.columns import link_targets
 from quarry.operators.pages import PARSED_SCHEMA, drop_self_links, link_targets_table
-from quarry.session import materialize
+from quarry.session import materialize, materialize_in_small_batches
 from quarry.sources.stores import commit_version, latest_version, read_version
 
 OUTCOMES = ("no_colon", "empty_name", "excluded_name", "ill_formed", "used", "other_version")
@@ -32,8 +32,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     found = (lines.where("reason IS NULL").select(F.concat_ws(":", "row", "name").alias("name"), page.alias("html"))
              .mapInArrow(xhtml.extract_links_batches, PARSED_SCHEMA))
     parts = F.split("name", ":", 2)
-    return materialize(found.select(parts[0].cast("long").alias("row"), parts[1].alias("name"), "ok",
-                                    link_targets(F.col("hrefs")).alias("targets")), "parsed-lines")
+    return materialize_in_small_batches(found.select(parts[0].cast("long").alias("row"), parts[1].alias("name"), "ok",
+                                                     link_targets(F.col("hrefs")).alias("targets")), "parsed-lines")
 
 
 def load_dump(spark: SparkSession, lines: DataFrame, store: str) -> None:

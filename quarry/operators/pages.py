@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quarry.functions import xhtml
 from quarry.functions.columns import link_targets
-from quarry.session import materialize as checkpoint_df
+from quarry.session import materialize_in_small_batches
 
 PARSED_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -100,7 +100,7 @@ def link_graph(dump: DataFrame, materialize: bool = False) -> LinkGraph:
     """
     chosen = chosen_targets(valid_records(dump))
     if materialize:
-        chosen = checkpoint_df(chosen)
+        chosen = materialize_in_small_batches(chosen)
     return LinkGraph(chosen.select("name"), drop_self_links(link_targets_table(chosen)), chosen)
 
 

@@ -16,13 +16,13 @@ from quarry.operators import pagerank as R
 from quarry.operators import search as S
 from quarry.operators.pages import chosen_targets, drop_self_links, link_targets_table
 from quarry.plans.links import dump_records
-from quarry.session import build_session, fresh_dir, materialize
+from quarry.session import build_session, fresh_dir, materialize, materialize_in_small_batches
 from quarry.sources.readers import read_page_dump
 
 
 def build_index(dump: DataFrame, path: str) -> None:
     """Rank the pages of ``dump`` (name, html) and write the index of their words; each page is parsed once."""
-    records = materialize(S.parse_pages(dump), "parsed-pages")
+    records = materialize_in_small_batches(S.parse_pages(dump), "parsed-pages")
     targets = materialize(chosen_targets(records), "targets")
     ranks = R.pagerank(targets.select("name"), drop_self_links(link_targets_table(targets)))
     S.write_index(S.index_rows(records, S.chosen_records(records, dump), ranks), path)

@@ -13,6 +13,7 @@ import pytest
 from quarry.functions import xhtml
 from quarry.operators import distances, groups, next_pages, related, search
 from quarry.operators.dump_tables import dump_table, load_dump
+from quarry.operators.pages import link_graph
 from quarry.plans import links as L
 from quarry.plans.search import build_index, page_search_index
 
@@ -53,6 +54,28 @@ def test_parsers_hold_few_pages_at_once():
         assert [n for x in parts for n in x.column("name").to_pylist()] == pages.column("name").to_pylist()
 
 
+def test_pages_reach_the_parser_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([str(batch.nbytes)]), pa.array([True]), pa.array([[]], pa.list_(pa.string()))],
+                                             names=["name", "ok", "hrefs"])
+
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    pages = spark.range(0, 8000, 1, 1).selectExpr("concat('p', id) AS name", "repeat('x', 2000) AS html")
+    monkeypatch.setattr(xhtml, "extract_links_batches", sizes)
+    found = link_graph(pages, materialize=True).crawled
+    assert max(int(r["name"]) for r in found.collect()) < 2 << 20
+    assert spark.conf.get(key, None) == before
+
+
+def test_pages_longer_than_a_batch_keep_their_links(spark):
+    html = "concat('<div id=\"bodyContent\">', repeat('x', 3000000), '<a href=\"../articles/b/B.html\"/></div>') AS html"
+    pages = spark.range(0, 5, 1, 1).selectExpr("concat('p', id) AS name", html)
+    graph = link_graph(pages, materialize=True)
+    assert sorted((r["src"], r["dst"]) for r in graph.edges.collect()) == [(f"p{i}", "B") for i in range(5)]
+
+
 def test_related_pages_equal_plain_python(spark, case):
     folder, _, edges = case
     assert as_found(L.related_pages(spark, folder)) == most_related(edges)
